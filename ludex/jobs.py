@@ -12,12 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.plans import adhoc, cleaning, marts, publishing
+from ludex.runtime import shared_frame
 from ludex.sources import tables
 
 
+def _inputs(tables_dir: str, *names: str) -> list[str]:
+    return [tables.table_path(tables_dir, n) for n in names]
+
+
 def clean_catalog_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean catalogue computed from the raw tables (lazy, not stored)."""
-    return cleaning.clean_catalog(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
+    """The clean catalogue computed from the raw tables.
+
+    Shared and persisted within the application, so the marts and queries
+    run in one session clean the feeds once.
+    """
+    return shared_frame(
+        spark,
+        "clean_catalog",
+        _inputs(tables_dir, "listing_rows", "feed_files"),
+        lambda: cleaning.clean_catalog(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir)),
+    )
 
 
 # ---------------------------------------------------------------- cleaning

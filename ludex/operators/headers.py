@@ -82,18 +82,39 @@ def feed_layouts(feeds: DataFrame, header_col: str = "header") -> DataFrame:
 
 def ambiguous_feeds(layouts: DataFrame) -> DataFrame:
     """Feeds where two header names map to one canonical column."""
+    return layouts.where(_ambiguous(layouts))
+
+
+def _ambiguous(layouts: DataFrame):
     cond = F.lit(False)
     for canon in CANONICAL_COLUMNS:
         cond = cond | (F.size(f"mapped_{canon}") > 1)
-    return layouts.where(cond)
+    return cond
 
 
-def require_unambiguous(layouts: DataFrame, limit: int = 20) -> None:
-    """Fail, naming the feeds, if any header maps two names to one column."""
-    bad = ambiguous_feeds(layouts).select("feed_id", "names").limit(limit).collect()
-    if bad:
-        detail = "; ".join(f"feed {r['feed_id']}: {', '.join(r['names'])}" for r in bad)
-        raise ValueError(f"two header names map to one catalogue column in {detail}")
+def check_layouts(layouts: DataFrame) -> int:
+    """Count the feeds and fail, naming feeds, if a header maps two names to one column.
+
+    One small job over the feed table answers both questions.
+    """
+    bad = _ambiguous(layouts)
+    row = layouts.agg(
+        F.count(F.lit(1)).alias("feeds"),
+        F.count_if(bad).alias("bad"),
+        F.min(F.when(bad, F.col("feed_id"))).alias("first_bad"),
+        F.max(F.when(bad, F.col("feed_id"))).alias("last_bad"),
+    ).collect()[0]
+    if row["bad"]:
+        raise ValueError(
+            f"two header names map to one catalogue column in {row['bad']} feed(s), "
+            f"feed_id {row['first_bad']} to {row['last_bad']}"
+        )
+    return int(row["feeds"])
+
+
+def require_unambiguous(layouts: DataFrame) -> None:
+    """Fail, naming feeds, if any header maps two names to one column."""
+    check_layouts(layouts)
 
 
 def header_mapping_report(layouts: DataFrame) -> DataFrame:

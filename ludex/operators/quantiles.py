@@ -1,19 +1,20 @@
-"""Exact per-group quantiles that stay distributed when one group is huge.
+"""Exact per-group quantiles without holding a group in memory.
 
 Spark's ``median``/``percentile`` aggregates keep every distinct value of a
 group in one task's memory.  A genre that holds two thirds of all games would
-then sit in one task.  This operator instead:
-
-1. counts rows per (group, value) with a map-side combined aggregate, so a
-   group shrinks to its distinct values;
-2. range-partitions those pairs by (group, value) into a fixed number of
-   partitions, so a large group spans many partitions and tasks;
-3. sums each partition's share of each group (a table of at most
-   partitions + groups rows) and turns it into per-partition rank offsets;
-4. computes running ranks inside each partition and picks, per group, the
-   values at the ranks a quantile needs.
-
-No step holds a whole group in one task.
+then have to fit in one task.  Both strategies here start by counting rows
+per (group, value) with a map-side combined aggregate, so a group shrinks to
+its distinct values, and then rank those values:
+
+* default: a running sum over the group's distinct values ordered by value
+  (a sorted window that spills to disk), then the values at the needed ranks
+  are picked.  One task per group, bounded memory; fine when values repeat
+  (prices, review counts).
+* ``split_groups=True``: the (group, value) pairs are range-partitioned into
+  a fixed number of partitions so a large group spans many tasks; each
+  partition's share of each group becomes a rank offset and ranks are
+  computed inside each partition.  No task sees a whole group; use it for
+  values with unbounded variety (review ratios).
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     medians: Sequence[str] = (),
+    split_groups: bool = False,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` (nulls ignored).
 
@@ -45,29 +48,12 @@ def exact_quantiles(
     Names in ``medians`` are computed as the mean of the two middle values
     for an even count (the textbook median), written ``(a + b) / 2``.
     Groups with no non-null value are absent from the result.
+    ``few_groups`` promises a small, bounded number of groups (for example a
+    top-n cut), which lets the split strategy broadcast its offsets.
     """
     keys = list(keys)
     pairs = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
-    # A user-specified partition count keeps adaptive execution from merging
-    # partitions, so the partition id below is a stable range index.
-    ranged = pairs.repartitionByRange(_range_partitions(df), *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    shares = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_pw"))
-    by_key = Window.partitionBy(*keys)
-    before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shares.select(
-        "_pid",
-        *keys,
-        F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off"),
-        F.sum("_pw").over(by_key).alias("_n"),
-    )
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        ranged.join(offsets, ["_pid", *keys])
-        .withColumn("_hi", F.col("_off") + F.sum("_w").over(running))
-        .withColumn("_lo", F.col("_hi") - F.col("_w") + 1)
-    )
+    ranked = _split_ranks(pairs, keys, value, few_groups) if split_groups else _group_ranks(pairs, keys, value)
 
     # Ranks each quantile needs, as expressions of n.
     wanted = []
@@ -106,9 +92,51 @@ def exact_quantiles(
     return picked.select(*keys, *out)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def _group_ranks(pairs: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Rank range [_lo, _hi] of every distinct value within its group, and the group size _n."""
+    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    return (
+        pairs.withColumn("_hi", F.sum("_w").over(running))
+        .withColumn("_n", F.sum("_w").over(whole))
+        .withColumn("_lo", F.col("_hi") - F.col("_w") + 1)
+    )
+
+
+def _split_ranks(pairs: DataFrame, keys: list[str], value: str, few_groups: bool) -> DataFrame:
+    """As ``_group_ranks``, with each group's values spread over range partitions."""
+    # A user-specified partition count keeps adaptive execution from merging
+    # partitions, so the partition id below is a stable range index.
+    ranged = pairs.repartitionByRange(_range_partitions(pairs), *[F.col(k) for k in keys], F.col(value)).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    shares = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_pw"))
+    by_key = Window.partitionBy(*keys)
+    before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shares.select(
+        "_pid",
+        *keys,
+        F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off"),
+        F.sum("_pw").over(by_key).alias("_n"),
+    )
+    # With few groups the offsets table has at most partitions x groups rows.
+    if few_groups:
+        offsets = F.broadcast(offsets)
+    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(offsets, ["_pid", *keys])
+        .withColumn("_hi", F.col("_off") + F.sum("_w").over(running))
+        .withColumn("_lo", F.col("_hi") - F.col("_w") + 1)
+    )
+
+
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, name: str, split_groups: bool = False, few_groups: bool = False
+) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
-    return exact_quantiles(df, keys, value, {name: 0.5}, medians=(name,))
+    return exact_quantiles(
+        df, keys, value, {name: 0.5}, medians=(name,), split_groups=split_groups, few_groups=few_groups
+    )
 
 
 def rank_tolerance(n: int, share: float) -> int:

@@ -77,7 +77,14 @@ def _ratio_summary(rows: DataFrame, key: str, top_n: int) -> DataFrame:
     # The median is only needed for the groups that make the cut.
     top = top_groups(base, "games_count", key, clamp(top_n, 5, 100))
     # ``top`` holds at most 100 rows, so broadcasting it is bounded.
-    med = exact_median(rows.join(F.broadcast(top.select(key)), key, "left_semi"), [key], "ReviewRatio", "median_review_ratio")
+    med = exact_median(
+        rows.join(F.broadcast(top.select(key)), key, "left_semi"),
+        [key],
+        "ReviewRatio",
+        "median_review_ratio",
+        split_groups=True,
+        few_groups=True,
+    )
     return (
         top.join(med, key, "left")
         .select(

@@ -36,8 +36,8 @@ from ludex.functions import (
     review_ratio,
 )
 from ludex.operators.dedupe import keep_first
-from ludex.operators.headers import CANONICAL_COLUMNS, feed_layouts, pos_col, require_unambiguous
-from ludex.runtime import broadcast_if_small
+from ludex.operators.headers import CANONICAL_COLUMNS, check_layouts, feed_layouts, pos_col
+from ludex.runtime import BROADCAST_ROW_LIMIT
 from ludex.sources.tables import RECORD_FIELDS
 
 # Columns of the clean catalogue, in order.
@@ -90,14 +90,16 @@ def shift_statistics(records: DataFrame) -> DataFrame:
     )
 
 
-def feed_decisions(feeds: DataFrame, records: DataFrame, header_col: str = "header") -> DataFrame:
+def feed_decisions(feeds: DataFrame, records: DataFrame, header_col: str = "header") -> tuple[DataFrame, int]:
     """Per feed: header layout, shift statistics, the shift decision and the
     field position that feeds each canonical column once the decision is applied.
 
     ``feeds`` holds feed_id, source, delivered_at and the header text.
+    Returns the decisions and the number of feeds (checked with the header
+    mapping in one small job; it decides whether the table is broadcast).
     """
     layouts = feed_layouts(feeds, header_col)
-    require_unambiguous(layouts)
+    n_feeds = check_layouts(layouts)
     stats = shift_statistics(records)
     d = layouts.join(stats, "feed_id", "left")
     shifted = (
@@ -114,10 +116,11 @@ def feed_decisions(feeds: DataFrame, records: DataFrame, header_col: str = "head
     eff["src_EstimatedOwners"] = F.when(F.col("shifted"), F.col("pos_ReleaseHeader")).otherwise(
         F.col(pos_col("EstimatedOwners"))
     )
-    return d.withColumns({k: v.cast("int") for k, v in eff.items()}).withColumn(
+    decisions = d.withColumns({k: v.cast("int") for k, v in eff.items()}).withColumn(
         "unmapped_columns",
         sum(F.col(pos_col(c)).isNull().cast("int") for c in CANONICAL_COLUMNS),
     )
+    return decisions, n_feeds
 
 
 # The free-text description (position 6) never feeds a catalogue column, so
@@ -166,11 +169,14 @@ def clean_fields(df: DataFrame) -> DataFrame:
     ).drop("_release")
 
 
-def cleaned_records(records: DataFrame, decisions: DataFrame, n_feeds: int | None = None) -> DataFrame:
+def cleaned_records(records: DataFrame, decisions: DataFrame, n_feeds: int) -> DataFrame:
     """Every record with its feed's decision applied and its fields cleaned.
 
     ``records`` carries feed_id, row_no, the ten positional fields and
     loaded_at.  Keeps the raw canonical texts (``raw_<Canonical>``) for audits.
+    The feed table (``n_feeds`` rows, one per delivered file) is broadcast
+    when it is within ``BROADCAST_ROW_LIMIT``; otherwise it is joined by
+    shuffle on feed_id.
     """
     keep = [
         "feed_id",
@@ -181,7 +187,8 @@ def cleaned_records(records: DataFrame, decisions: DataFrame, n_feeds: int | Non
         *[f"src_{c}" for c in CANONICAL_COLUMNS],
     ]
     d = decisions.select(*keep)
-    d = broadcast_if_small(d) if n_feeds is None else (F.broadcast(d) if n_feeds <= 2_000_000 else d)
+    if n_feeds <= BROADCAST_ROW_LIMIT:
+        d = F.broadcast(d)
     joined = records.join(d, "feed_id")
     joined = joined.withColumns({f"raw_{c}": field_at(F.col(f"src_{c}")) for c in CANONICAL_COLUMNS})
     return clean_fields(joined).drop(*[f"src_{c}" for c in CANONICAL_COLUMNS])
@@ -200,8 +207,7 @@ def cleaned_listings(listing_rows: DataFrame, feed_files: DataFrame) -> DataFram
     Records without a title are kept; ``Name`` is then empty.
     """
     records, feeds = listing_records(listing_rows, feed_files)
-    n_feeds = feeds.count()
-    decisions = feed_decisions(feeds, records)
+    decisions, n_feeds = feed_decisions(feeds, records)
     return cleaned_records(records, decisions, n_feeds)
 
 

@@ -95,7 +95,7 @@ def genre_reviews_mart(clean: DataFrame, min_total_reviews: int = 10) -> DataFra
         exact_mean(F.col("Price")).alias("avg_price"),
         exact_mean(F.col("TotalReviews")).alias("avg_total_reviews"),
     )
-    med_ratio = exact_median(rows, ["Genre"], "ReviewRatio", "median_review_ratio")
+    med_ratio = exact_median(rows, ["Genre"], "ReviewRatio", "median_review_ratio", split_groups=True)
     med_price = exact_median(rows, ["Genre"], "Price", "median_price")
     out = base.join(med_ratio, "Genre", "left").join(med_price, "Genre", "left")
     return out.select(

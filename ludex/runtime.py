@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,3 +75,54 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def input_signature(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """Sizes and modification times of every file under ``paths``.
+
+    Changes whenever an input is rewritten or a file is added, so it can key
+    a cache of plans built over those inputs.
+    """
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(hconf)
+        if not fs.exists(path):
+            sig.append((p, None))
+            continue
+        files = fs.listFiles(path, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        sig.append((p, tuple(sorted(entries))))
+    return tuple(sig)
+
+
+_SHARED: dict = {}
+_SHARED_LOCK = threading.Lock()
+
+
+def shared_frame(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """A persisted frame shared by every job of this Spark application.
+
+    ``build`` runs once per application and input signature; the result is
+    persisted (memory, spilling to disk; lost blocks are recomputed from
+    lineage), so jobs that all start from it (the clean catalogue feeds every
+    mart) compute it once.  A change to any input rebuilds it.
+    """
+    from pyspark import StorageLevel
+
+    key = (spark.sparkContext.applicationId, name, tuple(inputs))
+    sig = input_signature(spark, inputs)
+    with _SHARED_LOCK:
+        hit = _SHARED.get(key)
+        if hit is not None and hit[0] == sig:
+            return hit[1]
+        if hit is not None:
+            hit[1].unpersist()
+        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _SHARED[key] = (sig, df)
+        return df

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import adhoc, cleaning, marts, publishing
-from ludex.runtime import shared_frame
-from ludex.sources import tables
+from ludex.plans import adhoc, analytics, approx, audits, cleaning, history, identity, marts, publishing
+from ludex.runtime import output_root, shared_frame
+from ludex.sources import tables, text_feeds
 
 
 def _inputs(tables_dir: str, *names: str) -> list[str]:
@@ -34,6 +34,53 @@ def clean_catalog_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _feed_decisions(spark: SparkSession, tables_dir: str):
+    records, feeds = cleaning.listing_records(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
+    return cleaning.feed_decisions(feeds, records)
+
+
+def cleaned_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct record of split-field feeds, mapped, repaired and cleaned.
+
+    Exact repeats are counted once; the shift decision of each feed is taken
+    over all its records, as the clean catalogue takes it.  Shared within the
+    application.
+    """
+
+    def build() -> DataFrame:
+        decisions, n_feeds = _feed_decisions(spark, tables_dir)
+        distinct = cleaning.distinct_records(tables.listing_rows(spark, tables_dir))
+        return cleaning.cleaned_records(distinct, decisions, n_feeds)
+
+    return shared_frame(spark, "cleaned_records", _inputs(tables_dir, "listing_rows", "feed_files"), build)
+
+
+def listings_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned listings: distinct titled records."""
+    return cleaned_records_plan(spark, tables_dir).where(F.col("Name") != "")
+
+
+def all_cleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every titled record with repeats counted each time."""
+    decisions, n_feeds = _feed_decisions(spark, tables_dir)
+    rows = cleaning.cleaned_records(tables.listing_rows(spark, tables_dir), decisions, n_feeds)
+    return rows.where(F.col("Name") != "")
+
+
+def text_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept records of text feeds (tolerant CSV scan), shared within the application."""
+    return shared_frame(
+        spark,
+        "text_records",
+        _inputs(tables_dir, "feed_lines", "feed_files"),
+        lambda: text_feeds.scan_text_feeds(
+            tables.feed_files(spark, tables_dir),
+            tables.feed_lines(spark, tables_dir),
+            f"{output_root(spark, tables_dir)}/text_feed_files",
+        ),
+    )
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -141,4 +188,210 @@ def avg_price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adhoc.avg_price_by_genre(clean_catalog_plan(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- text feeds
+
+
+def scan_text_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of raw CSV text feeds with ten positional text fields."""
+    return text_records_plan(spark, tables_dir)
+
+
+def clean_catalog_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean catalogue from split-field and text feeds together, published."""
+    ff = tables.feed_files(spark, tables_dir)
+    clean = cleaning.clean_catalog_all_feeds(
+        tables.listing_rows(spark, tables_dir), ff, text_records_plan(spark, tables_dir), tables.feed_lines(spark, tables_dir)
+    )
+    stored = publishing.publish_clean_table(spark, tables_dir, clean, publishing.ALL_FEEDS_TABLE)
+    return stored.select(*cleaning.CLEAN_COLUMNS, *cleaning.LINEAGE_COLUMNS)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def price_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_trend_by_year(clean_catalog_plan(spark, tables_dir))
+
+
+def pricing_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.pricing_by_year_month(clean_catalog_plan(spark, tables_dir))
+
+
+def owners_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.owners_by_price_band(clean_catalog_plan(spark, tables_dir))
+
+
+def review_density_by_price_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.review_density_by_price_band(clean_catalog_plan(spark, tables_dir))
+
+
+def genre_price_band_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_price_band_matrix(clean_catalog_plan(spark, tables_dir))
+
+
+def genre_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_pair_cooccurrence(clean_catalog_plan(spark, tables_dir))
+
+
+def season_genre_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.season_genre_pricing(clean_catalog_plan(spark, tables_dir))
+
+
+def top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_rated_per_genre(clean_catalog_plan(spark, tables_dir))
+
+
+def genre_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_price_quartiles(clean_catalog_plan(spark, tables_dir))
+
+
+def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_histogram(clean_catalog_plan(spark, tables_dir))
+
+
+def estimated_reach_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.estimated_reach_by_genre(clean_catalog_plan(spark, tables_dir))
+
+
+def publisher_price_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.publisher_price_segments(clean_catalog_plan(spark, tables_dir))
+
+
+def publisher_release_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.publisher_release_activity(clean_catalog_plan(spark, tables_dir))
+
+
+def genre_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_year_counts(clean_catalog_plan(spark, tables_dir))
+
+
+def genre_season_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_season_cube(clean_catalog_plan(spark, tables_dir))
+
+
+def reviews_by_owner_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.reviews_by_owner_range(clean_catalog_plan(spark, tables_dir))
+
+
+def top_publishers_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_publishers_by_reviews(clean_catalog_plan(spark, tables_dir))
+
+
+def price_review_correlation_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_review_correlation_by_genre(clean_catalog_plan(spark, tables_dir))
+
+
+def catalog_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.catalog_quality_summary(clean_catalog_plan(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estimates and samples
+
+
+def approx_median_price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_median_price_by_genre(clean_catalog_plan(spark, tables_dir))
+
+
+def approx_distinct_titles_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_titles_by_publisher(all_cleaned_rows(spark, tables_dir))
+
+
+def approx_top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_genres(all_cleaned_rows(spark, tables_dir))
+
+
+def approx_price_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_price_deciles(clean_catalog_plan(spark, tables_dir))
+
+
+def sample_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sample_catalog(clean_catalog_plan(spark, tables_dir), cleaning.CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- listing history
+
+
+def current_catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.current_catalog_latest(listings_plan(spark, tables_dir))
+
+
+def catalog_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.catalog_history_scd2(listings_plan(spark, tables_dir))
+
+
+def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_change_history(listings_plan(spark, tables_dir))
+
+
+def free_to_play_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.free_to_play_conversions(listings_plan(spark, tables_dir))
+
+
+def feed_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = tables.feed_files(spark, tables_dir).where(F.col("format") == "fields").select("feed_id", "source", "delivered_at")
+    return history.feed_snapshot_diff(listings_plan(spark, tables_dir), feeds)
+
+
+def source_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.source_price_comparison(listings_plan(spark, tables_dir))
+
+
+def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.source_coverage(listings_plan(spark, tables_dir))
+
+
+def duplicate_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.duplicate_name_report(listings_plan(spark, tables_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.near_duplicate_titles(clean_catalog_plan(spark, tables_dir))
+
+
+def resolve_game_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.resolve_game_identity(listings_plan(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- feed audits
+
+
+def profile_feed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decisions, _ = _feed_decisions(spark, tables_dir)
+    return audits.profile_feed_columns(decisions)
+
+
+def map_feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feeds = audits.feed_headers(tables.feed_files(spark, tables_dir), tables.feed_lines(spark, tables_dir))
+    return audits.map_feed_headers(feeds)
+
+
+def feed_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.feed_row_count_check(
+        tables.feed_files(spark, tables_dir), tables.listing_rows(spark, tables_dir), text_records_plan(spark, tables_dir)
+    )
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decisions, _ = _feed_decisions(spark, tables_dir)
+    return audits.feed_quality_report(cleaned_records_plan(spark, tables_dir), decisions)
+
+
+def quarantine_rejected_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set rejected records aside in their own published table and return them."""
+    rejected = audits.quarantine_rejected_listings(cleaned_records_plan(spark, tables_dir), clean_catalog_plan(spark, tables_dir))
+    return publishing.publish_table(spark, tables_dir, publishing.QUARANTINE_TABLE, rejected)
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_row_report(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
+
+
+def release_date_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.release_date_parse_audit(cleaned_records_plan(spark, tables_dir))
+
+
+def price_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.price_parse_audit(cleaned_records_plan(spark, tables_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]

@@ -250,3 +250,34 @@ def distinct_records(listing_rows: DataFrame) -> DataFrame:
     )
     cols = [c for c in listing_rows.columns if c != "about"] + ["_about_h1", "_about_h2", "_about_len"]
     return keyed.dropDuplicates(cols).drop("_about_h1", "_about_h2", "_about_len")
+
+
+def clean_catalog_all_feeds(
+    listing_rows: DataFrame, feed_files: DataFrame, text_records: DataFrame, feed_lines: DataFrame
+) -> DataFrame:
+    """The clean catalogue from split-field feeds and text feeds together.
+
+    Text records (``record_no`` as their position, the file's line 0 as their
+    header, delivery time as their load time) go through exactly the same
+    mapping, per-feed shift repair, cleaning and keep-first as split-field
+    records.
+    """
+    fields_feeds = feed_files.where(F.col("format") == "fields").select("feed_id", "source", "delivered_at", "header")
+    line0 = (
+        feed_lines.where(F.col("line_no") == 0)
+        .groupBy("feed_id")
+        .agg(F.first("line").alias("header"))
+    )
+    text_feeds = feed_files.where(F.col("format") == "text").select("feed_id", "source", "delivered_at").join(
+        line0, "feed_id", "left"
+    )
+    feeds = fields_feeds.unionByName(text_feeds)
+    text_rows = text_records.join(F.broadcast(feed_files.select("feed_id", "delivered_at")), "feed_id").select(
+        F.col("feed_id").cast("long").alias("feed_id"),
+        F.col("record_no").alias("row_no"),
+        *RECORD_FIELDS,
+        F.col("delivered_at").alias("loaded_at"),
+    )
+    records = listing_rows.unionByName(text_rows)
+    decisions, n_feeds = feed_decisions(feeds, records)
+    return clean_catalog_from_records(cleaned_records(records, decisions, n_feeds))

@@ -18,6 +18,8 @@ from ludex.runtime import output_root
 from ludex.sources.publish import latest_version, publish, read_published
 
 CLEAN_TABLE = "games_clean"
+ALL_FEEDS_TABLE = "games_clean_all_feeds"
+QUARANTINE_TABLE = "quarantined_listings"
 
 # The stored clean table: the fourteen clean columns, the kept record's
 # feed and position, and the feed's delivery time (catalogue order).
@@ -74,9 +76,16 @@ def require_clean_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
     return df
 
 
-def publish_clean_table(spark: SparkSession, tables_dir: str, clean: DataFrame) -> DataFrame:
+def publish_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish a table as Parquet under the output folder and read it back."""
+    target = f"{output_root(spark, tables_dir)}/{name}"
+    publish(df, target, "parquet")
+    return read_published(spark, target, "parquet", df.schema)
+
+
+def publish_clean_table(spark: SparkSession, tables_dir: str, clean: DataFrame, name: str = CLEAN_TABLE) -> DataFrame:
     """Store the clean catalogue as Parquet (sorted in catalogue order) and read it back."""
-    target = clean_table_path(spark, tables_dir)
+    target = f"{output_root(spark, tables_dir)}/{name}"
     ordered = clean.select(*[f.name for f in CLEAN_SCHEMA.fields]).orderBy(*cleaning.catalogue_order())
     publish(ordered, target, "parquet")
     return read_published(spark, target, "parquet", CLEAN_SCHEMA)

@@ -72,7 +72,7 @@ def round_even(expr: str, places: int) -> str:
     return f"(round_even(({expr}) * {10 ** places}, 0) / {10 ** places})"
 
 
-_CLEAN_BODY = f"""
+_BODY_TEMPLATE = f"""
 feeds AS (
   SELECT feed_id, source, delivered_at,
          list_transform(string_split(coalesce(header, ''), ','), lambda n: {_strip('n')}) AS names
@@ -105,6 +105,10 @@ decided AS (
 ),
 eff AS (
   SELECT feed_id, source, delivered_at, shifted,
+    (CASE WHEN p_name IS NULL THEN 1 ELSE 0 END + CASE WHEN p_release IS NULL THEN 1 ELSE 0 END
+     + CASE WHEN p_price IS NULL THEN 1 ELSE 0 END + CASE WHEN p_owners IS NULL THEN 1 ELSE 0 END
+     + CASE WHEN p_genres IS NULL THEN 1 ELSE 0 END + CASE WHEN p_publisher IS NULL THEN 1 ELSE 0 END
+     + CASE WHEN p_pos IS NULL THEN 1 ELSE 0 END + CASE WHEN p_neg IS NULL THEN 1 ELSE 0 END) AS unmapped,
     CASE WHEN shifted THEN h_appid ELSE p_name END AS e_name,
     CASE WHEN shifted THEN h_name ELSE p_release END AS e_release,
     CASE WHEN shifted THEN h_release ELSE p_owners END AS e_owners,
@@ -112,14 +116,15 @@ eff AS (
   FROM decided
 ),
 raw AS (
-  SELECT r.feed_id, r.row_no, r.loaded_at, e.source, e.delivered_at,
+  SELECT r.feed_id, r.row_no, r.loaded_at, r.app_id, e.source, e.delivered_at, e.shifted, r.price AS src_price,
     {_pick('e.e_name')} AS raw_name, {_pick('e.e_release')} AS raw_release, {_pick('e.e_price')} AS raw_price,
     {_pick('e.e_owners')} AS raw_owners, {_pick('e.e_genres')} AS raw_genres,
     {_pick('e.e_publisher')} AS raw_publisher, {_pick('e.e_pos')} AS raw_pos, {_pick('e.e_neg')} AS raw_neg
-  FROM listing_rows r JOIN eff e USING (feed_id)
+  FROM __RECORDS__ r JOIN eff e USING (feed_id)
 ),
 typed AS (
-  SELECT feed_id, row_no, loaded_at, source, delivered_at,
+  SELECT feed_id, row_no, loaded_at, app_id, source, delivered_at, shifted,
+    raw_name, raw_price, raw_release, raw_pos, raw_neg,
     {_norm('raw_name')} AS Name,
     {_norm('raw_release')} AS ReleaseDate,
     {_num("replace(replace(replace(replace(" + _strip('raw_price') + ", '$', ''), 'Free to Play', '0'), 'Free', '0'), ',', '')")} AS Price,
@@ -148,6 +153,10 @@ clean AS (
   ) WHERE rn = 1
 )"""
 
+_CLEAN_BODY = _BODY_TEMPLATE.replace("__RECORDS__", "listing_rows")
+# Exact repeats (equal in every column) counted once.
+_DISTINCT_BODY = _BODY_TEMPLATE.replace("__RECORDS__", "(SELECT DISTINCT * FROM listing_rows)")
+
 CLEAN_COLUMNS_SQL = (
     "Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
     "IsFree, ReleaseYear, ReleaseMonth, ReleaseSeason, TotalReviews, ReviewRatio"
@@ -159,6 +168,13 @@ def with_clean(select: str) -> str:
     return f"WITH {_CLEAN_BODY}\n{select}"
 
 
+def with_distinct(select: str) -> str:
+    """A statement whose ``cleaned`` CTE holds every distinct record, cleaned,
+    and ``listings`` the titled ones; ``clean`` is still the clean catalogue
+    (keep-first over distinct records picks the same rows)."""
+    return f"WITH {_DISTINCT_BODY},\nlistings AS (SELECT * FROM cleaned WHERE Name <> '')\n{select}"
+
+
 def _median_cte(name: str, source: str, key: str, value: str) -> str:
     return f"""{name} AS (
   SELECT {key}, (min({value}) FILTER (WHERE rn = (n + 1) // 2) + min({value}) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
@@ -302,6 +318,386 @@ SELECT t.Genre, CAST(t.games_count AS BIGINT) AS games_count, t.avg_price, {roun
 FROM top t JOIN m USING (Genre)"""
 )
 
+_BAND = (
+    "CASE WHEN Price <= 0 THEN 'Free' WHEN Price < 10 THEN 'Cheap (<$10)' WHEN Price < 30 THEN 'Mid ($10-$29.99)' "
+    "ELSE 'Premium ($30+)' END"
+)
+_PAID = "Price IS NOT NULL AND Price > 0"
+_VALID = "Price IS NOT NULL AND Price >= 0"
+_KEPT_LABEL = "g <> '' AND lower(g) <> 'unknown'"
+
+
+def _labels(col: str = "Genres") -> str:
+    return f"list_filter(list_transform(string_split({col}, ','), lambda t: {_strip('t')}), lambda g: {_KEPT_LABEL})"
+
+
+PRICE_TREND_BY_YEAR_SQL = _price_stats(f"{_PAID} AND ReleaseYear IS NOT NULL", "ReleaseYear", "releases_count")
+
+PRICING_BY_YEAR_MONTH_SQL = with_clean(
+    f""", src AS (SELECT ReleaseYear, ReleaseMonth, Price FROM clean
+             WHERE {_PAID} AND ReleaseYear IS NOT NULL AND ReleaseMonth IS NOT NULL),
+m AS (SELECT ReleaseYear, ReleaseMonth, (min(Price) FILTER (WHERE rn = (n + 1) // 2) + min(Price) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
+      FROM (SELECT *, row_number() OVER (PARTITION BY ReleaseYear, ReleaseMonth ORDER BY Price) AS rn,
+                  count(*) OVER (PARTITION BY ReleaseYear, ReleaseMonth) AS n FROM src)
+      GROUP BY ReleaseYear, ReleaseMonth)
+SELECT s.ReleaseYear, s.ReleaseMonth, CAST(count(*) AS BIGINT) AS releases_count, {exact_round('s.Price', 2)} AS avg_price,
+  {round_even('any_value(m.med)', 2)} AS median_price
+FROM src s JOIN m USING (ReleaseYear, ReleaseMonth) GROUP BY s.ReleaseYear, s.ReleaseMonth"""
+)
+
+OWNERS_BY_PRICE_BAND_SQL = with_clean(
+    f"""SELECT PriceBand, EstimatedOwners, games_count, games_count * 100.0 / sum(games_count) OVER (PARTITION BY PriceBand) AS band_pct
+FROM (SELECT {_BAND} AS PriceBand, EstimatedOwners, CAST(count(*) AS BIGINT) AS games_count FROM clean WHERE {_VALID}
+      GROUP BY ALL)"""
+)
+
+REVIEW_DENSITY_BY_PRICE_BAND_SQL = with_clean(
+    f""", src AS (SELECT {_BAND} AS PriceBand, TotalReviews, ReviewRatio FROM clean WHERE {_VALID}),
+{_median_cte('m', 'src', 'PriceBand', 'TotalReviews')}
+SELECT s.PriceBand, CAST(count(*) AS BIGINT) AS games_count, avg(s.TotalReviews) AS avg_total_reviews,
+  CAST(any_value(m.med) AS DOUBLE) AS median_total_reviews, CAST(count(s.ReviewRatio) AS BIGINT) AS rated_games,
+  avg(s.ReviewRatio) AS avg_review_ratio
+FROM src s JOIN m USING (PriceBand) GROUP BY s.PriceBand"""
+)
+
+GENRE_PRICE_BAND_MATRIX_SQL = with_clean(
+    f"""SELECT Genre, {_BAND} AS PriceBand, CAST(count(*) AS BIGINT) AS games_count
+FROM ({_genre_rows(_VALID, True, 'Price')}) GROUP BY ALL"""
+)
+
+GENRE_PAIR_COOCCURRENCE_SQL = with_clean(
+    f""", games AS (SELECT list_distinct({_labels()}) AS labels FROM clean),
+labelled AS (SELECT labels FROM games WHERE len(labels) > 0),
+singles AS (SELECT unnest(labels) AS g FROM labelled),
+per_label AS (SELECT g, count(*) AS n FROM singles GROUP BY g),
+pairs AS (SELECT a.g AS genre_a, b.g AS genre_b, count(*) AS games
+          FROM (SELECT row_number() OVER () AS id, labels FROM labelled) l,
+               unnest(l.labels) AS a(g), unnest(l.labels) AS b(g)
+          WHERE a.g < b.g GROUP BY ALL)
+SELECT genre_a, genre_b, CAST(games AS BIGINT) AS games,
+  CAST(games AS DOUBLE) * (SELECT count(*) FROM labelled) / (CAST(pa.n AS DOUBLE) * pb.n) AS lift
+FROM pairs JOIN per_label pa ON pa.g = genre_a JOIN per_label pb ON pb.g = genre_b"""
+)
+
+SEASON_GENRE_PRICING_SQL = with_clean(
+    f""", src AS ({_genre_rows(f'{_PAID} AND ReleaseMonth IS NOT NULL', True, 'ReleaseSeason, Price')}),
+m AS (SELECT ReleaseSeason, Genre, (min(Price) FILTER (WHERE rn = (n + 1) // 2) + min(Price) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
+      FROM (SELECT *, row_number() OVER (PARTITION BY ReleaseSeason, Genre ORDER BY Price) AS rn,
+                  count(*) OVER (PARTITION BY ReleaseSeason, Genre) AS n FROM src)
+      GROUP BY ReleaseSeason, Genre)
+SELECT s.ReleaseSeason, s.Genre, CAST(count(*) AS BIGINT) AS releases_count, {exact_round('s.Price', 2)} AS avg_price,
+  {round_even('any_value(m.med)', 2)} AS median_price
+FROM src s JOIN m USING (ReleaseSeason, Genre) GROUP BY s.ReleaseSeason, s.Genre"""
+)
+
+TOP_RATED_PER_GENRE_SQL = with_clean(
+    f"""SELECT Genre, CAST(rank AS INTEGER) AS rank, Name, ReviewRatio, TotalReviews FROM (
+  SELECT *, row_number() OVER (PARTITION BY Genre ORDER BY ReviewRatio DESC, TotalReviews DESC, Name) AS rank
+  FROM (SELECT DISTINCT Genre, Name, ReviewRatio, TotalReviews FROM ({_genre_rows(_RELIABLE, True, 'Name, ReviewRatio, TotalReviews')})))
+WHERE rank <= 10"""
+)
+
+
+def _quantile_cte(source: str, key: str, value: str, q: float, name: str) -> str:
+    return f"""{name} AS (
+  SELECT {key}, CASE WHEN pos = floor(pos) THEN min({value}) FILTER (WHERE rn = floor(pos))
+    ELSE min({value}) FILTER (WHERE rn = floor(pos)) + (min({value}) FILTER (WHERE rn = ceil(pos)) - min({value}) FILTER (WHERE rn = floor(pos))) * (pos - floor(pos)) END AS v
+  FROM (SELECT {key}, {value}, row_number() OVER (PARTITION BY {key} ORDER BY {value}) AS rn,
+               1 + {q} * (count(*) OVER (PARTITION BY {key}) - 1) AS pos FROM {source})
+  GROUP BY {key}, pos)"""
+
+
+GENRE_PRICE_QUARTILES_SQL = with_clean(
+    f""", ex AS ({_genre_rows(_VALID, True, 'Price')}),
+{_quantile_cte('ex', 'Genre', 'Price', 0.25, 'q1')},
+{_median_cte('q2', 'ex', 'Genre', 'Price')},
+{_quantile_cte('ex', 'Genre', 'Price', 0.75, 'q3')}
+SELECT Genre, CAST(count(*) AS BIGINT) AS games_count, any_value(q1.v) AS p25, any_value(q2.med) AS p50, any_value(q3.v) AS p75
+FROM ex JOIN q1 USING (Genre) JOIN q2 USING (Genre) JOIN q3 USING (Genre) GROUP BY Genre"""
+)
+
+PRICE_HISTOGRAM_SQL = with_clean(
+    f"""SELECT bucket_low, games_count, games_count * 100.0 / sum(games_count) OVER () AS share_pct FROM (
+  SELECT CAST(CASE WHEN Price >= 100 THEN 100 ELSE floor(Price / 5) * 5 END AS INTEGER) AS bucket_low,
+         CAST(count(*) AS BIGINT) AS games_count
+  FROM clean WHERE {_PAID} GROUP BY ALL)"""
+)
+
+ESTIMATED_REACH_BY_GENRE_SQL = with_clean(
+    f"""SELECT Genre, CAST(count(*) AS BIGINT) AS games_count, CAST(count(lo) AS BIGINT) AS ranged_games,
+  CAST(coalesce(sum(lo), 0) AS BIGINT) AS owners_low, CAST(coalesce(sum(hi), 0) AS BIGINT) AS owners_high
+FROM (SELECT Genre,
+        CASE WHEN regexp_matches(EstimatedOwners, '^\\s*\\d+\\s*-\\s*\\d+\\s*$') THEN CAST(regexp_extract(EstimatedOwners, '^\\s*(\\d+)', 1) AS BIGINT) END AS lo,
+        CASE WHEN regexp_matches(EstimatedOwners, '^\\s*\\d+\\s*-\\s*\\d+\\s*$') THEN CAST(regexp_extract(EstimatedOwners, '(\\d+)\\s*$', 1) AS BIGINT) END AS hi
+      FROM ({_genre_rows('TRUE', True, 'EstimatedOwners')}))
+GROUP BY Genre"""
+)
+
+PUBLISHER_PRICE_SEGMENTS_SQL = with_clean(
+    f""", ex AS (SELECT Publisher, Price, IsFree FROM clean WHERE {_VALID}),
+paid AS (SELECT Publisher, Price FROM ex WHERE Price > 0),
+{_median_cte('mp', 'paid', 'Publisher', 'Price')},
+agg AS (
+  SELECT Publisher, count(*) AS games_count, count(*) FILTER (WHERE IsFree) AS free_games,
+    count(*) FILTER (WHERE Price > 0) AS paid_n, count(*) FILTER (WHERE Price >= 30) AS premium_n
+  FROM ex GROUP BY Publisher),
+pm AS (SELECT Publisher, {exact_round('Price', 2)} AS avg_paid FROM paid GROUP BY Publisher)
+SELECT a.Publisher, CAST(games_count AS BIGINT) AS games_count, CAST(free_games AS BIGINT) AS free_games,
+  {round_even('CAST(free_games AS DOUBLE) / games_count * 100', 2)} AS free_pct,
+  {round_even('100.0 - ' + round_even('CAST(free_games AS DOUBLE) / games_count * 100', 2), 2)} AS paid_pct,
+  pm.avg_paid AS avg_price_paid, {round_even('mp.med', 2)} AS median_price_paid,
+  CAST(CASE WHEN paid_n > 0 THEN paid_n END AS BIGINT) AS paid_games,
+  CASE WHEN paid_n > 0 THEN {round_even('CAST(premium_n AS DOUBLE) / paid_n * 100', 2)} END AS pct_premium_paid
+FROM agg a LEFT JOIN pm USING (Publisher) LEFT JOIN mp USING (Publisher)
+WHERE games_count >= 50"""
+)
+
+PUBLISHER_RELEASE_ACTIVITY_SQL = with_clean(
+    """SELECT Publisher, ReleaseYear, releases, releases * 100.0 / sum(releases) OVER (PARTITION BY ReleaseYear) AS year_share_pct
+FROM (SELECT Publisher, ReleaseYear, CAST(count(*) AS BIGINT) AS releases FROM clean WHERE ReleaseYear IS NOT NULL GROUP BY ALL)"""
+)
+
+GENRE_YEAR_COUNTS_SQL = with_clean(
+    f""", games AS (SELECT ReleaseYear, {_labels()} AS labels FROM clean WHERE ReleaseYear IS NOT NULL),
+labelled AS (SELECT * FROM games WHERE len(labels) > 0),
+per_year AS (SELECT ReleaseYear, count(*) AS n FROM labelled GROUP BY ReleaseYear),
+counts AS (SELECT g AS Genre, ReleaseYear, count(*) AS releases FROM (SELECT ReleaseYear, unnest(labels) AS g FROM labelled) GROUP BY ALL)
+SELECT Genre, ReleaseYear, CAST(releases AS BIGINT) AS releases, releases * 100.0 / n AS year_share_pct
+FROM counts JOIN per_year USING (ReleaseYear)"""
+)
+
+GENRE_SEASON_CUBE_SQL = with_clean(
+    f""", paid AS (SELECT Genres, ReleaseSeason, Price FROM clean WHERE {_PAID} AND ReleaseSeason IS NOT NULL),
+ex AS (SELECT g AS Genre, ReleaseSeason, Price FROM (SELECT unnest({_labels()}) AS g, ReleaseSeason, Price FROM paid))
+SELECT Genre, ReleaseSeason, CAST(count(*) AS BIGINT) AS releases, {exact_round('Price', 2)} AS avg_price
+FROM ex GROUP BY GROUPING SETS ((Genre, ReleaseSeason), (Genre))
+UNION ALL
+SELECT NULL AS Genre, ReleaseSeason, CAST(count(*) AS BIGINT) AS releases, {exact_round('Price', 2)} AS avg_price
+FROM paid GROUP BY GROUPING SETS ((ReleaseSeason), ())"""
+)
+
+REVIEWS_BY_OWNER_RANGE_SQL = with_clean(
+    f""", src AS (SELECT EstimatedOwners, TotalReviews, ReviewRatio FROM clean),
+{_median_cte('m', 'src', 'EstimatedOwners', 'TotalReviews')}
+SELECT s.EstimatedOwners, CAST(count(*) AS BIGINT) AS games_count, CAST(any_value(m.med) AS DOUBLE) AS median_total_reviews,
+  CAST(count(s.ReviewRatio) AS BIGINT) AS rated_games, avg(s.ReviewRatio) AS avg_review_ratio
+FROM src s JOIN m USING (EstimatedOwners) GROUP BY s.EstimatedOwners"""
+)
+
+TOP_PUBLISHERS_BY_REVIEWS_SQL = with_clean(
+    """SELECT Publisher, CAST(count(*) AS BIGINT) AS games_count, CAST(sum(TotalReviews) AS BIGINT) AS total_reviews,
+  CAST(sum(PositiveReviews) AS BIGINT) AS positive_reviews,
+  CAST(sum(PositiveReviews) AS DOUBLE) / nullif(CAST(sum(TotalReviews) AS DOUBLE), 0) AS pooled_ratio
+FROM clean GROUP BY Publisher ORDER BY total_reviews DESC, Publisher LIMIT 25"""
+)
+
+PRICE_REVIEW_CORRELATION_BY_GENRE_SQL = with_clean(
+    f"""SELECT Genre, CAST(count(*) AS BIGINT) AS games_count,
+  CASE WHEN var_samp(Price) > 0 AND var_samp(ReviewRatio) > 0 THEN covar_samp(Price, ReviewRatio) / sqrt(var_samp(Price) * var_samp(ReviewRatio)) END AS pearson_r,
+  CASE WHEN var_samp(Price) > 0 THEN covar_samp(Price, ReviewRatio) / var_samp(Price) END AS slope
+FROM ({_genre_rows(_RELIABLE, True, 'Price, ReviewRatio')}) GROUP BY Genre HAVING count(*) >= 30"""
+)
+
+
+def _profile(col: str, text: bool) -> str:
+    unknown = f"count(*) FILTER (WHERE {col} = 'Unknown')" if text else "0"
+    return (
+        f"SELECT '{col}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) - count({col}) AS BIGINT) AS nulls, "
+        f"CAST({unknown} AS BIGINT) AS unknowns, CAST(count(DISTINCT {col}) AS BIGINT) AS distinct_values FROM clean"
+    )
+
+
+_TEXT_COLUMNS = {"Name", "ReleaseDate", "EstimatedOwners", "Genres", "Publisher", "ReleaseSeason"}
+CATALOG_QUALITY_SUMMARY_SQL = with_clean(
+    "\nUNION ALL\n".join(_profile(c, c in _TEXT_COLUMNS) for c in CLEAN_COLUMNS_SQL.split(", "))
+)
+
+NEAR_DUPLICATE_TITLES_SQL = with_clean(
+    """SELECT match_key, list_sort(list(DISTINCT Name)) AS names, CAST(count(DISTINCT Name) AS BIGINT) AS name_count
+FROM (SELECT Name, regexp_replace(lower(Name), '[^\\p{L}\\p{N}]', '', 'g') AS match_key FROM clean)
+WHERE match_key <> '' GROUP BY match_key HAVING count(DISTINCT Name) >= 2"""
+)
+
+CURRENT_CATALOG_LATEST_SQL = with_distinct(
+    f"""SELECT {CLEAN_COLUMNS_SQL}, feed_id, row_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY Name ORDER BY delivered_at DESC, feed_id DESC, row_no DESC, loaded_at DESC) AS rn
+  FROM listings) WHERE rn = 1"""
+)
+
+_ORDER = "delivered_at, feed_id, row_no, loaded_at"
+
+CATALOG_HISTORY_SCD2_SQL = with_distinct(
+    f""", marked AS (
+  SELECT *, CASE WHEN lag(Name) OVER w IS NULL
+      OR Price IS DISTINCT FROM lag(Price) OVER w OR ReleaseDate IS DISTINCT FROM lag(ReleaseDate) OVER w
+      OR EstimatedOwners IS DISTINCT FROM lag(EstimatedOwners) OVER w OR Genres IS DISTINCT FROM lag(Genres) OVER w
+      OR Publisher IS DISTINCT FROM lag(Publisher) OVER w THEN 1 ELSE 0 END AS is_new
+  FROM listings WINDOW w AS (PARTITION BY Name ORDER BY {_ORDER})),
+versions AS (
+  SELECT *, CAST(sum(is_new) OVER (PARTITION BY Name ORDER BY {_ORDER} ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM marked)
+SELECT Name, version, Price, ReleaseDate, EstimatedOwners, Genres, Publisher, delivered_at AS valid_from,
+  lead(delivered_at) OVER (PARTITION BY Name ORDER BY version) AS valid_to,
+  lead(delivered_at) OVER (PARTITION BY Name ORDER BY version) IS NULL AS is_current
+FROM versions WHERE is_new = 1"""
+)
+
+PRICE_CHANGE_HISTORY_SQL = with_distinct(
+    f"""SELECT Name, feed_id, row_no, delivered_at AS changed_at, prev AS old_price, Price AS new_price FROM (
+  SELECT *, lag(Price) OVER w AS prev, lag(feed_id) OVER w AS prev_feed
+  FROM listings WINDOW w AS (PARTITION BY Name ORDER BY {_ORDER}))
+WHERE prev_feed IS NOT NULL AND Price IS DISTINCT FROM prev"""
+)
+
+FREE_TO_PLAY_CONVERSIONS_SQL = with_distinct(
+    f"""SELECT Name, feed_id, row_no, delivered_at AS converted_at, last_priced AS last_paid_price FROM (
+  SELECT *, last_value(Price IGNORE NULLS) OVER (PARTITION BY Name ORDER BY {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_priced
+  FROM listings)
+WHERE Price = 0 AND last_priced > 0"""
+)
+
+FEED_SNAPSHOT_DIFF_SQL = with_distinct(
+    """, chain AS (
+  SELECT feed_id, source, lag(feed_id) OVER (PARTITION BY source ORDER BY delivered_at, feed_id) AS prev_feed_id
+  FROM feed_files WHERE format = 'fields'),
+snap AS (SELECT feed_id, Name, Price FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_id, Name ORDER BY row_no, loaded_at) AS rn FROM listings) WHERE rn = 1),
+cmp AS (
+  SELECT c.feed_id, count(s.Name) AS names,
+    count(s.Name) FILTER (WHERE p.Name IS NULL) AS added,
+    count(s.Name) FILTER (WHERE p.Name IS NOT NULL AND s.Price IS DISTINCT FROM p.Price) AS repriced
+  FROM chain c LEFT JOIN snap s ON s.feed_id = c.feed_id
+  LEFT JOIN snap p ON p.feed_id = c.prev_feed_id AND p.Name = s.Name
+  GROUP BY c.feed_id),
+gone AS (
+  SELECT c.feed_id, count(p.Name) AS removed
+  FROM chain c JOIN snap p ON p.feed_id = c.prev_feed_id
+  WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.feed_id = c.feed_id AND s.Name = p.Name)
+  GROUP BY c.feed_id)
+SELECT c.feed_id, c.source, c.prev_feed_id, CAST(coalesce(cmp.names, 0) AS BIGINT) AS names,
+  CAST(coalesce(cmp.added, 0) AS BIGINT) AS added, CAST(coalesce(gone.removed, 0) AS BIGINT) AS removed,
+  CAST(coalesce(cmp.repriced, 0) AS BIGINT) AS repriced
+FROM chain c LEFT JOIN cmp USING (feed_id) LEFT JOIN gone USING (feed_id)"""
+)
+
+SOURCE_PRICE_COMPARISON_SQL = with_distinct(
+    f"""SELECT Name, CAST(count(*) AS BIGINT) AS sources, min(Price) AS min_price, max(Price) AS max_price,
+  max(Price) - min(Price) AS spread
+FROM (SELECT * FROM (
+  SELECT Name, source, Price, row_number() OVER (PARTITION BY Name, source ORDER BY delivered_at DESC, feed_id DESC, row_no DESC, loaded_at DESC) AS rn
+  FROM listings) WHERE rn = 1 AND Price IS NOT NULL)
+GROUP BY Name HAVING count(*) >= 2"""
+)
+
+SOURCE_COVERAGE_SQL = with_distinct(
+    """, pairs AS (SELECT DISTINCT source, Name FROM listings),
+per_title AS (SELECT Name, count(*) AS n FROM pairs GROUP BY Name)
+SELECT p.source, CAST((SELECT count(DISTINCT feed_id) FROM listings l WHERE l.source = p.source) AS BIGINT) AS feeds,
+  CAST(count(*) AS BIGINT) AS titles, CAST(count(*) FILTER (WHERE t.n = 1) AS BIGINT) AS exclusive_titles,
+  count(*) * 100.0 / (SELECT count(*) FROM per_title) AS coverage_pct
+FROM pairs p JOIN per_title t USING (Name) GROUP BY p.source"""
+)
+
+DUPLICATE_NAME_REPORT_SQL = with_distinct(
+    f"""SELECT Name, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT feed_id) AS BIGINT) AS feeds,
+  CAST(count(DISTINCT Price) AS BIGINT) AS distinct_prices,
+  arg_min(feed_id, ({_ORDER})) AS kept_feed_id, arg_min(row_no, ({_ORDER})) AS kept_row_no
+FROM listings GROUP BY Name HAVING count(*) > 1"""
+)
+
+PROFILE_FEED_COLUMNS_SQL = with_clean(
+    """SELECT s.feed_id, CAST(s.rows AS BIGINT) AS rows, s.name_share AS name_date_share, s.appid_share AS appid_letter_share,
+  d.shifted
+FROM (SELECT feed_id, count(*) AS rows, any_value(name_share) AS name_share, any_value(appid_share) AS appid_share
+      FROM listing_rows JOIN stats USING (feed_id) GROUP BY feed_id) s
+JOIN decided d USING (feed_id)"""
+)
+
+MAP_FEED_HEADERS_SQL = f"""
+WITH hdr AS (
+  SELECT f.feed_id, f.source,
+    CASE WHEN f.format = 'text' THEN (SELECT any_value(line) FROM feed_lines l WHERE l.feed_id = f.feed_id AND l.line_no = 0)
+         ELSE f.header END AS header
+  FROM feed_files f),
+named AS (SELECT feed_id, source, list_transform(string_split(coalesce(header, ''), ','), lambda n: {_strip('n')}) AS names FROM hdr),
+canon AS (
+  SELECT * FROM (VALUES
+    ('Name', ['Name']), ('ReleaseDate', ['Release date', 'release_date', 'ReleaseDate']), ('Price', ['Price', 'price']),
+    ('EstimatedOwners', ['Estimated owners', 'Estimated Owners', 'owners', 'Owners', 'EstimatedOwners']),
+    ('Genres', ['Genres', 'genres']), ('Publisher', ['Publisher', 'publisher']),
+    ('PositiveReviews', ['Positive', 'positive', 'Positive reviews', 'PositiveReviews']),
+    ('NegativeReviews', ['Negative', 'negative', 'Negative reviews', 'NegativeReviews'])) AS c(canonical, aliases))
+SELECT feed_id, canonical, source, names[pos] AS source_name, pos AS position FROM (
+  SELECT n.feed_id, c.canonical, n.source, n.names,
+    CAST(list_min(list_filter(range(1, len(n.names) + 1), lambda i: list_contains(c.aliases, n.names[i]))) AS INTEGER) AS pos
+  FROM named n, canon c)"""
+
+_FLAGS = f"""
+  Name = '' AS blank_name,
+  ({_strip('raw_price')} <> '' AND Price IS NULL) AS bad_price,
+  (ReleaseDate <> '' AND ReleaseYear IS NULL) AS bad_date,
+  ({_strip('raw_pos')} <> '' AND NOT regexp_matches(raw_pos, '{_NUM}')) AS bad_positive,
+  ({_strip('raw_neg')} <> '' AND NOT regexp_matches(raw_neg, '{_NUM}')) AS bad_negative"""
+
+FEED_QUALITY_REPORT_SQL = with_distinct(
+    f""", flagged AS (SELECT *, {_FLAGS} FROM cleaned)
+SELECT e.feed_id, e.source, e.delivered_at, CAST(count(*) AS BIGINT) AS rows, e.shifted, CAST(e.unmapped AS INTEGER) AS unmapped_columns,
+  CAST(count(*) FILTER (WHERE blank_name) AS BIGINT) AS blank_names,
+  CAST(count(*) FILTER (WHERE bad_price) AS BIGINT) AS bad_prices,
+  CAST(count(*) FILTER (WHERE Price = 0) AS BIGINT) AS free_prices,
+  CAST(count(*) FILTER (WHERE bad_date) AS BIGINT) AS bad_dates,
+  CAST(count(*) FILTER (WHERE bad_positive OR bad_negative) AS BIGINT) AS bad_counts
+FROM flagged f JOIN eff e USING (feed_id) GROUP BY e.feed_id, e.source, e.delivered_at, e.shifted, e.unmapped"""
+)
+
+QUARANTINE_REJECTED_LISTINGS_SQL = with_distinct(
+    f""", flagged AS (SELECT *, {_FLAGS} FROM cleaned),
+kept AS (SELECT Name, feed_id AS kfeed, row_no AS krow FROM clean)
+SELECT feed_id, row_no, source, raw_name, reasons FROM (
+  SELECT f.feed_id, f.row_no, f.source, f.raw_name,
+    list_filter([CASE WHEN bad_date THEN 'bad_date' END, CASE WHEN bad_negative THEN 'bad_negative' END,
+                 CASE WHEN bad_positive THEN 'bad_positive' END, CASE WHEN bad_price THEN 'bad_price' END,
+                 CASE WHEN blank_name THEN 'blank_name' END,
+                 CASE WHEN NOT blank_name AND NOT (f.feed_id = k.kfeed AND f.row_no = k.krow) THEN 'not_first' END],
+                lambda x: x IS NOT NULL) AS reasons
+  FROM flagged f LEFT JOIN kept k USING (Name))
+WHERE len(reasons) > 0"""
+)
+
+LATE_ROW_REPORT_SQL = """
+SELECT source, month, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE delay_h > 24) AS BIGINT) AS late_rows,
+  count(*) FILTER (WHERE delay_h > 24) * 100.0 / count(*) AS late_pct, max(delay_h) AS max_delay_hours
+FROM (SELECT f.source, CAST(date_trunc('month', f.delivered_at AT TIME ZONE 'UTC') AS DATE) AS month,
+             (epoch_us(r.loaded_at) - epoch_us(f.delivered_at)) / 3600000000.0 AS delay_h
+      FROM listing_rows r JOIN feed_files f USING (feed_id))
+GROUP BY source, month"""
+
+
+def _date_outcome(x: str) -> str:
+    spark_names = [
+        "MMM d, yyyy", "MMMM d, yyyy", "d MMM, yyyy", "d MMM yyyy", "MMM yyyy", "MMMM yyyy",
+        "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy", "d/M/yyyy", "yyyy",
+    ]
+    whens = " ".join(
+        f"WHEN regexp_matches({x}, '{shape}') AND try_strptime({x}, '{fmt}') IS NOT NULL THEN '{name}'"
+        for (fmt, shape), name in zip(_DATE_LAYOUTS, spark_names)
+    )
+    return f"CASE WHEN {x} = '' THEN 'blank' {whens} ELSE 'unparsed' END"
+
+
+RELEASE_DATE_PARSE_AUDIT_SQL = with_distinct(
+    f"""SELECT outcome, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT ReleaseDate) AS BIGINT) AS distinct_texts
+FROM (SELECT ReleaseDate, {_date_outcome('ReleaseDate')} AS outcome FROM cleaned) GROUP BY outcome"""
+)
+
+PRICE_PARSE_AUDIT_SQL = with_distinct(
+    f"""SELECT outcome, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT t) AS BIGINT) AS distinct_texts FROM (
+  SELECT t, CASE WHEN t = '' THEN 'blank' WHEN Price IS NULL THEN 'unparsed'
+    WHEN Price = 0 AND contains(t, 'Free') THEN 'free_word' WHEN Price = 0 THEN 'zero'
+    WHEN Price < 0 THEN 'negative' ELSE 'paid' END AS outcome
+  FROM (SELECT {_strip('raw_price')} AS t, Price FROM cleaned))
+GROUP BY outcome"""
+)
+
 # The exported CSV read back: text never null (an empty field is empty text).
 EXPORT_CLEAN_CSV_SQL = with_clean(
     "SELECT Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
@@ -327,4 +723,39 @@ STATEMENTS = {
     "free_vs_paid": FREE_VS_PAID_SQL,
     "avg_price_by_genre": AVG_PRICE_BY_GENRE_SQL,
     "export_clean_csv": EXPORT_CLEAN_CSV_SQL,
+    "price_trend_by_year": PRICE_TREND_BY_YEAR_SQL,
+    "pricing_by_year_month": PRICING_BY_YEAR_MONTH_SQL,
+    "owners_by_price_band": OWNERS_BY_PRICE_BAND_SQL,
+    "review_density_by_price_band": REVIEW_DENSITY_BY_PRICE_BAND_SQL,
+    "genre_price_band_matrix": GENRE_PRICE_BAND_MATRIX_SQL,
+    "genre_pair_cooccurrence": GENRE_PAIR_COOCCURRENCE_SQL,
+    "season_genre_pricing": SEASON_GENRE_PRICING_SQL,
+    "top_rated_per_genre": TOP_RATED_PER_GENRE_SQL,
+    "genre_price_quartiles": GENRE_PRICE_QUARTILES_SQL,
+    "price_histogram": PRICE_HISTOGRAM_SQL,
+    "estimated_reach_by_genre": ESTIMATED_REACH_BY_GENRE_SQL,
+    "publisher_price_segments": PUBLISHER_PRICE_SEGMENTS_SQL,
+    "publisher_release_activity": PUBLISHER_RELEASE_ACTIVITY_SQL,
+    "genre_year_counts": GENRE_YEAR_COUNTS_SQL,
+    "genre_season_cube": GENRE_SEASON_CUBE_SQL,
+    "reviews_by_owner_range": REVIEWS_BY_OWNER_RANGE_SQL,
+    "top_publishers_by_reviews": TOP_PUBLISHERS_BY_REVIEWS_SQL,
+    "price_review_correlation_by_genre": PRICE_REVIEW_CORRELATION_BY_GENRE_SQL,
+    "catalog_quality_summary": CATALOG_QUALITY_SUMMARY_SQL,
+    "near_duplicate_titles": NEAR_DUPLICATE_TITLES_SQL,
+    "current_catalog_latest": CURRENT_CATALOG_LATEST_SQL,
+    "catalog_history_scd2": CATALOG_HISTORY_SCD2_SQL,
+    "price_change_history": PRICE_CHANGE_HISTORY_SQL,
+    "free_to_play_conversions": FREE_TO_PLAY_CONVERSIONS_SQL,
+    "feed_snapshot_diff": FEED_SNAPSHOT_DIFF_SQL,
+    "source_price_comparison": SOURCE_PRICE_COMPARISON_SQL,
+    "source_coverage": SOURCE_COVERAGE_SQL,
+    "duplicate_name_report": DUPLICATE_NAME_REPORT_SQL,
+    "profile_feed_columns": PROFILE_FEED_COLUMNS_SQL,
+    "map_feed_headers": MAP_FEED_HEADERS_SQL,
+    "feed_quality_report": FEED_QUALITY_REPORT_SQL,
+    "quarantine_rejected_listings": QUARANTINE_REJECTED_LISTINGS_SQL,
+    "late_row_report": LATE_ROW_REPORT_SQL,
+    "release_date_parse_audit": RELEASE_DATE_PARSE_AUDIT_SQL,
+    "price_parse_audit": PRICE_PARSE_AUDIT_SQL,
 }

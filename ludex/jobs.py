@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import adhoc, analytics, approx, audits, cleaning, history, identity, marts, publishing
+from ludex.plans import adhoc, analytics, approx, audits, cleaning, history, identity, marts, models, publishing
 from ludex.runtime import output_root, shared_frame
 from ludex.sources import tables, text_feeds
 
@@ -188,6 +188,74 @@ def avg_price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adhoc.avg_price_by_genre(clean_catalog_plan(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- models
+
+
+def review_ratio_price_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.review_ratio_price_fit(clean_catalog_plan(spark, tables_dir))
+
+
+def kmeans_market_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.kmeans_market_segments(clean_catalog_plan(spark, tables_dir))
+
+
+def free_to_play_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.free_to_play_classifier(clean_catalog_plan(spark, tables_dir))
+
+
+def owners_range_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.owners_range_predictor(clean_catalog_plan(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return f"{output_root(spark, tables_dir)}/streams/{name}"
+
+
+def incremental_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the clean catalogue from the listing stream; resumes from saved progress."""
+    from ludex.streaming.incremental import run_incremental_clean
+
+    table = run_incremental_clean(
+        spark,
+        tables.table_path(tables_dir, "listing_rows"),
+        tables.feed_files(spark, tables_dir),
+        _stream_state(spark, tables_dir, "incremental_clean_catalog"),
+    )
+    return table.select(*cleaning.CLEAN_COLUMNS, *cleaning.LINEAGE_COLUMNS)
+
+
+def streaming_free_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free versus paid split kept current as listing records stream in."""
+    from ludex.sources.publish import publish, read_published
+    from ludex.streaming.incremental import run_incremental_clean
+
+    state = _stream_state(spark, tables_dir, "streaming_free_vs_paid")
+    result_path = f"{state}/free_vs_paid"
+
+    def update(clean: DataFrame, batch_id: int) -> None:
+        publish(adhoc.free_vs_paid(clean), result_path, "parquet", version_tag=f"batch-{batch_id:012d}")
+
+    run_incremental_clean(
+        spark, tables.table_path(tables_dir, "listing_rows"), tables.feed_files(spark, tables_dir), state, on_update=update
+    )
+    return read_published(spark, result_path, "parquet")
+
+
+def streaming_arrivals_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On-time and late listing records per partner and delivery day, from the stream."""
+    from ludex.streaming.arrivals import run_arrival_counts
+
+    return run_arrival_counts(
+        spark,
+        tables.table_path(tables_dir, "listing_rows"),
+        tables.feed_files(spark, tables_dir),
+        _stream_state(spark, tables_dir, "streaming_arrivals_by_source"),
+    )
+
+
 # ---------------------------------------------------------------- text feeds
 
 

@@ -101,7 +101,17 @@ def feed_decisions(feeds: DataFrame, records: DataFrame, header_col: str = "head
     layouts = feed_layouts(feeds, header_col)
     n_feeds = check_layouts(layouts)
     stats = shift_statistics(records)
-    d = layouts.join(stats, "feed_id", "left")
+    return apply_shift_decision(layouts.join(stats, "feed_id", "left")), n_feeds
+
+
+def apply_shift_decision(d: DataFrame) -> DataFrame:
+    """Decide each feed's shift from its layout and shares, and the field
+    position that feeds each canonical column once the decision is applied.
+
+    ``d`` holds a feed layout (``feed_layouts``) with ``rows``,
+    ``name_date_share`` and ``appid_letter_share`` (null for a feed without
+    records).
+    """
     shifted = (
         F.col("probe_ok")
         & (F.coalesce(F.col("name_date_share"), F.lit(0.0)) > SHIFT_THRESHOLD)
@@ -116,11 +126,10 @@ def feed_decisions(feeds: DataFrame, records: DataFrame, header_col: str = "head
     eff["src_EstimatedOwners"] = F.when(F.col("shifted"), F.col("pos_ReleaseHeader")).otherwise(
         F.col(pos_col("EstimatedOwners"))
     )
-    decisions = d.withColumns({k: v.cast("int") for k, v in eff.items()}).withColumn(
+    return d.withColumns({k: v.cast("int") for k, v in eff.items()}).withColumn(
         "unmapped_columns",
         sum(F.col(pos_col(c)).isNull().cast("int") for c in CANONICAL_COLUMNS),
     )
-    return decisions, n_feeds
 
 
 # The free-text description (position 6) never feeds a catalogue column, so
@@ -211,15 +220,8 @@ def cleaned_listings(listing_rows: DataFrame, feed_files: DataFrame) -> DataFram
     return cleaned_records(records, decisions, n_feeds)
 
 
-def clean_catalog_from_records(cleaned: DataFrame) -> DataFrame:
-    """Titles only, first record per title in delivery order.
-
-    Ties on the delivery key (the same record loaded twice) are broken by load
-    time and then the cleaned values, so the result never depends on the
-    physical order of the input.
-    """
-    titled = cleaned.where(F.col("Name") != "")
-    order = catalogue_order() + [
+def _keep_first_order() -> list[Column]:
+    return catalogue_order() + [
         F.col("loaded_at"),
         F.col("Price"),
         F.col("ReleaseDate"),
@@ -229,7 +231,32 @@ def clean_catalog_from_records(cleaned: DataFrame) -> DataFrame:
         F.col("PositiveReviews"),
         F.col("NegativeReviews"),
     ]
-    first = keep_first(titled, ["Name"], order)
+
+
+def clean_catalog_from_records(cleaned: DataFrame) -> DataFrame:
+    """Titles only, first record per title in delivery order.
+
+    Ties on the delivery key (the same record loaded twice) are broken by load
+    time and then the cleaned values, so the result never depends on the
+    physical order of the input.
+    """
+    titled = cleaned.where(F.col("Name") != "")
+    first = keep_first(titled, ["Name"], _keep_first_order())
+    return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
+
+
+def upsert_first(current: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Merge newly cleaned records into a stored clean table.
+
+    A new title is inserted; an existing title is replaced when the new
+    record comes earlier in delivery order.  Equivalent to rebuilding the
+    table from all records seen so far, at the cost of one keep-first over
+    the table plus the batch.
+    """
+    cols = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
+    stored = current.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*cols)
+    fresh = cleaned.where(F.col("Name") != "").select(*cols)
+    first = keep_first(stored.unionByName(fresh), ["Name"], _keep_first_order())
     return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
 
 

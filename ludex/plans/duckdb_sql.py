@@ -698,6 +698,23 @@ PRICE_PARSE_AUDIT_SQL = with_distinct(
 GROUP BY outcome"""
 )
 
+REVIEW_RATIO_PRICE_FIT_SQL = with_clean(
+    f""", ex AS (SELECT Name, Genre, ln(1 + greatest(Price, 0)) AS x, ReviewRatio AS y
+            FROM ({_genre_rows(_RELIABLE, True, 'Name, Price, ReviewRatio')})),
+fits AS (SELECT Genre, covar_pop(x, y) / var_pop(x) AS slope, avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS intercept
+         FROM ex GROUP BY Genre HAVING count(*) >= 30 AND var_pop(x) > 0)
+SELECT Name, Genre, intercept + slope * x AS predicted, y - (intercept + slope * x) AS residual
+FROM (SELECT DISTINCT Name, Genre, x, y FROM ex) JOIN fits USING (Genre)"""
+)
+
+STREAMING_ARRIVALS_BY_SOURCE_SQL = """
+SELECT source, day, CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS on_time_rows,
+  CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows
+FROM (SELECT f.source, CAST(f.delivered_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             epoch_us(r.loaded_at) > (CAST(epoch_us(date_trunc('day', f.delivered_at AT TIME ZONE 'UTC')) AS BIGINT) + 86400000000 + 48 * 3600000000) AS late
+      FROM listing_rows r JOIN feed_files f USING (feed_id))
+GROUP BY source, day"""
+
 # The exported CSV read back: text never null (an empty field is empty text).
 EXPORT_CLEAN_CSV_SQL = with_clean(
     "SELECT Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
@@ -758,4 +775,8 @@ STATEMENTS = {
     "late_row_report": LATE_ROW_REPORT_SQL,
     "release_date_parse_audit": RELEASE_DATE_PARSE_AUDIT_SQL,
     "price_parse_audit": PRICE_PARSE_AUDIT_SQL,
+    "review_ratio_price_fit": REVIEW_RATIO_PRICE_FIT_SQL,
+    "incremental_clean_catalog": CLEAN_CATALOG_SQL,
+    "streaming_free_vs_paid": FREE_VS_PAID_SQL,
+    "streaming_arrivals_by_source": STREAMING_ARRIVALS_BY_SOURCE_SQL,
 }

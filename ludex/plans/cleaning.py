@@ -220,7 +220,10 @@ def cleaned_listings(listing_rows: DataFrame, feed_files: DataFrame) -> DataFram
     return cleaned_records(records, decisions, n_feeds)
 
 
-def _keep_first_order() -> list[Column]:
+def record_order() -> list[Column]:
+    """Total order of records: delivery order, then load time, then the
+    cleaned values, so that even two loads of one record that differ in
+    content are always ordered the same way."""
     return catalogue_order() + [
         F.col("loaded_at"),
         F.col("Price"),
@@ -241,7 +244,7 @@ def clean_catalog_from_records(cleaned: DataFrame) -> DataFrame:
     physical order of the input.
     """
     titled = cleaned.where(F.col("Name") != "")
-    first = keep_first(titled, ["Name"], _keep_first_order())
+    first = keep_first(titled, ["Name"], record_order())
     return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
 
 
@@ -256,7 +259,7 @@ def upsert_first(current: DataFrame, cleaned: DataFrame) -> DataFrame:
     cols = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
     stored = current.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*cols)
     fresh = cleaned.where(F.col("Name") != "").select(*cols)
-    first = keep_first(stored.unionByName(fresh), ["Name"], _keep_first_order())
+    first = keep_first(stored.unionByName(fresh), ["Name"], record_order())
     return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
 
 

@@ -518,13 +518,21 @@ FROM (SELECT Name, regexp_replace(lower(Name), '[^\\p{L}\\p{N}]', '', 'g') AS ma
 WHERE match_key <> '' GROUP BY match_key HAVING count(DISTINCT Name) >= 2"""
 )
 
+_ORDER = (
+    "delivered_at, feed_id, row_no, loaded_at, Price NULLS FIRST, ReleaseDate, EstimatedOwners, Genres, Publisher, "
+    "PositiveReviews, NegativeReviews"
+)
+_ORDER_DESC = (
+    "delivered_at DESC, feed_id DESC, row_no DESC, loaded_at DESC, Price DESC NULLS LAST, ReleaseDate DESC, "
+    "EstimatedOwners DESC, Genres DESC, Publisher DESC, PositiveReviews DESC, NegativeReviews DESC"
+)
+
 CURRENT_CATALOG_LATEST_SQL = with_distinct(
     f"""SELECT {CLEAN_COLUMNS_SQL}, feed_id, row_no FROM (
-  SELECT *, row_number() OVER (PARTITION BY Name ORDER BY delivered_at DESC, feed_id DESC, row_no DESC, loaded_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY Name ORDER BY {_ORDER_DESC}) AS rn
   FROM listings) WHERE rn = 1"""
 )
 
-_ORDER = "delivered_at, feed_id, row_no, loaded_at"
 
 CATALOG_HISTORY_SCD2_SQL = with_distinct(
     f""", marked AS (
@@ -556,11 +564,11 @@ WHERE Price = 0 AND last_priced > 0"""
 )
 
 FEED_SNAPSHOT_DIFF_SQL = with_distinct(
-    """, chain AS (
+    f""", chain AS (
   SELECT feed_id, source, lag(feed_id) OVER (PARTITION BY source ORDER BY delivered_at, feed_id) AS prev_feed_id
   FROM feed_files WHERE format = 'fields'),
 snap AS (SELECT feed_id, Name, Price FROM (
-  SELECT *, row_number() OVER (PARTITION BY feed_id, Name ORDER BY row_no, loaded_at) AS rn FROM listings) WHERE rn = 1),
+  SELECT *, row_number() OVER (PARTITION BY feed_id, Name ORDER BY {_ORDER}) AS rn FROM listings) WHERE rn = 1),
 cmp AS (
   SELECT c.feed_id, count(s.Name) AS names,
     count(s.Name) FILTER (WHERE p.Name IS NULL) AS added,
@@ -583,7 +591,7 @@ SOURCE_PRICE_COMPARISON_SQL = with_distinct(
     f"""SELECT Name, CAST(count(*) AS BIGINT) AS sources, min(Price) AS min_price, max(Price) AS max_price,
   max(Price) - min(Price) AS spread
 FROM (SELECT * FROM (
-  SELECT Name, source, Price, row_number() OVER (PARTITION BY Name, source ORDER BY delivered_at DESC, feed_id DESC, row_no DESC, loaded_at DESC) AS rn
+  SELECT Name, source, Price, row_number() OVER (PARTITION BY Name, source ORDER BY {_ORDER_DESC}) AS rn
   FROM listings) WHERE rn = 1 AND Price IS NOT NULL)
 GROUP BY Name HAVING count(*) >= 2"""
 )
@@ -598,10 +606,12 @@ FROM pairs p JOIN per_title t USING (Name) GROUP BY p.source"""
 )
 
 DUPLICATE_NAME_REPORT_SQL = with_distinct(
-    f"""SELECT Name, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT feed_id) AS BIGINT) AS feeds,
-  CAST(count(DISTINCT Price) AS BIGINT) AS distinct_prices,
-  arg_min(feed_id, ({_ORDER})) AS kept_feed_id, arg_min(row_no, ({_ORDER})) AS kept_row_no
-FROM listings GROUP BY Name HAVING count(*) > 1"""
+    f""", kept AS (SELECT Name, feed_id AS kept_feed_id, row_no AS kept_row_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY Name ORDER BY {_ORDER}) AS rn FROM listings) WHERE rn = 1)
+SELECT Name, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT feed_id) AS BIGINT) AS feeds,
+  CAST(count(DISTINCT Price) AS BIGINT) AS distinct_prices, any_value(kept_feed_id) AS kept_feed_id,
+  any_value(kept_row_no) AS kept_row_no
+FROM listings JOIN kept USING (Name) GROUP BY Name HAVING count(*) > 1"""
 )
 
 PROFILE_FEED_COLUMNS_SQL = with_clean(

@@ -7,28 +7,23 @@ titled records only), in delivery order ``(delivered_at, feed_id, row_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.operators.dedupe import keep_first, keep_last
-from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS, catalogue_order
+from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS, record_order
 
 # Attributes whose change opens a new version of a title.
 VERSIONED_ATTRIBUTES = ("Price", "ReleaseDate", "EstimatedOwners", "Genres", "Publisher")
 
 
 def _by_title() -> Window:
-    return Window.partitionBy("Name").orderBy(*catalogue_order(), F.col("loaded_at"))
-
-
-def _tie_break() -> list[Column]:
-    return [F.col("loaded_at")]
+    return Window.partitionBy("Name").orderBy(*record_order())
 
 
 def current_catalog_latest(listings: DataFrame) -> DataFrame:
     """Each title's most recent listing (later prices and counts replace earlier ones)."""
-    order = catalogue_order() + _tie_break()
-    return keep_last(listings, ["Name"], order).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
+    return keep_last(listings, ["Name"], record_order()).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def merge_latest(current: DataFrame, new_listings: DataFrame) -> DataFrame:
@@ -40,7 +35,7 @@ def merge_latest(current: DataFrame, new_listings: DataFrame) -> DataFrame:
     """
     cols = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
     both = current.select(*cols).unionByName(new_listings.select(*cols))
-    return keep_last(both, ["Name"], catalogue_order() + _tie_break())
+    return keep_last(both, ["Name"], record_order())
 
 
 def catalog_history_scd2(listings: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def feed_snapshot_diff(listings: DataFrame, feeds: DataFrame) -> DataFrame:
         F.lag("feed_id").over(order).alias("prev_feed_id"),
         F.lead("feed_id").over(order).alias("next_feed_id"),
     )
-    snap = keep_first(listings, ["feed_id", "Name"], [F.col("row_no"), F.col("loaded_at")]).select(
+    snap = keep_first(listings, ["feed_id", "Name"], record_order()).select(
         "feed_id", "Name", "Price"
     )
     nxt = F.broadcast(chain.select("feed_id", "next_feed_id"))
@@ -143,7 +138,7 @@ def source_price_comparison(listings: DataFrame) -> DataFrame:
 
     A partner's current price for a title is that of its last listing.
     """
-    current = keep_last(listings, ["Name", "source"], catalogue_order() + _tie_break())
+    current = keep_last(listings, ["Name", "source"], record_order())
     priced = current.where(F.col("Price").isNotNull())
     agg = priced.groupBy("Name").agg(
         F.count(F.lit(1)).alias("sources"), F.min("Price").alias("min_price"), F.max("Price").alias("max_price")
@@ -179,7 +174,7 @@ def source_coverage(listings: DataFrame) -> DataFrame:
 
 def duplicate_name_report(listings: DataFrame) -> DataFrame:
     """Titles delivered more than once, with copies, feeds, prices and the kept copy."""
-    kept = F.min(F.struct(*catalogue_order(), F.col("loaded_at")))
+    kept = F.min(F.struct(*record_order()))
     agg = listings.groupBy("Name").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("feed_id").alias("feeds"),

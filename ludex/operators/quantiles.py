@@ -10,11 +10,11 @@ its distinct values, and then rank those values:
   (a sorted window that spills to disk), then the values at the needed ranks
   are picked.  One task per group, bounded memory; fine when values repeat
   (prices, review counts).
-* ``split_groups=True``: the (group, value) pairs are range-partitioned into
-  a fixed number of partitions so a large group spans many tasks; each
-  partition's share of each group becomes a rank offset and ranks are
-  computed inside each partition.  No task sees a whole group; use it for
-  values with unbounded variety (review ratios).
+* ``split_groups=True``: the (group, value) pairs get a deterministic range
+  bucket (``ludex.operators.ranges``) so a large group spans many buckets
+  and tasks; each bucket's share of each group becomes a rank offset and
+  ranks are computed inside each bucket.  No task sees a whole group; use it
+  for values with unbounded variety (review ratios).
 """
 
 from __future__ import annotations
@@ -25,11 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _range_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(n, 1)
+from ludex.operators.ranges import range_bucket
 
 
 def exact_quantiles(
@@ -105,11 +101,9 @@ def _group_ranks(pairs: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 def _split_ranks(pairs: DataFrame, keys: list[str], value: str, few_groups: bool) -> DataFrame:
     """As ``_group_ranks``, with each group's values spread over range partitions."""
-    # A user-specified partition count keeps adaptive execution from merging
-    # partitions, so the partition id below is a stable range index.
-    ranged = pairs.repartitionByRange(_range_partitions(pairs), *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    # A deterministic range bucket of (group, value): every branch of the
+    # plan agrees on it, and a large group spans many buckets.
+    ranged = pairs.withColumn("_pid", range_bucket(pairs, [*[F.col(k) for k in keys], F.col(value)]))
     shares = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_pw"))
     by_key = Window.partitionBy(*keys)
     before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

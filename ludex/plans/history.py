@@ -11,16 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.operators.dedupe import keep_first, keep_last
+from ludex.operators.sequences import with_previous
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS, record_order
 
 # Attributes whose change opens a new version of a title.
 VERSIONED_ATTRIBUTES = ("Price", "ReleaseDate", "EstimatedOwners", "Genres", "Publisher")
 
 
-def _by_title() -> Window:
-    return Window.partitionBy("Name").orderBy(*record_order())
-
-
 def current_catalog_latest(listings: DataFrame) -> DataFrame:
     """Each title's most recent listing (later prices and counts replace earlier ones)."""
     return keep_last(listings, ["Name"], record_order()).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
@@ -40,19 +37,31 @@ def merge_latest(current: DataFrame, new_listings: DataFrame) -> DataFrame:
 
 def catalog_history_scd2(listings: DataFrame) -> DataFrame:
     """One row per title and version: a version is a run of listings with
-    unchanged price, release date, owner range, genres and publisher."""
-    w = _by_title()
-    changed = F.lit(False)
+    unchanged price, release date, owner range, genres and publisher.
+
+    Per-title sequences use ``with_previous``, which splits a heavily
+    re-listed title over many tasks instead of one window task.
+    """
+    seq = with_previous(listings, "Name", record_order(), lag_cols=VERSIONED_ATTRIBUTES)
+    changed = ~F.col("_has_prev")
     for a in VERSIONED_ATTRIBUTES:
-        changed = changed | ~F.col(a).eqNullSafe(F.lag(a).over(w))
-    first = F.lag("Name").over(w).isNull()
-    marked = listings.withColumn("_new", (first | changed).cast("int"))
-    marked = marked.withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    starts = marked.where(F.col("_new") == 1).select(
-        "Name", "version", *VERSIONED_ATTRIBUTES, F.col("delivered_at").alias("valid_from")
-    )
-    nxt = Window.partitionBy("Name").orderBy("version")
-    return starts.withColumn("valid_to", F.lead("valid_from").over(nxt)).select(
+        changed = changed | ~F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
+    starts = seq.where(changed).select(
+        "Name",
+        *VERSIONED_ATTRIBUTES,
+        "delivered_at",
+        "feed_id",
+        "row_no",
+        "loaded_at",
+        "PositiveReviews",
+        "NegativeReviews",
+        F.lit(1).alias("_one"),
+    )
+    numbered = with_previous(starts, "Name", record_order(), running_sum="_one").select(
+        "Name", F.col("_run__one").cast("int").alias("version"), *VERSIONED_ATTRIBUTES, F.col("delivered_at").alias("valid_from")
+    )
+    ends = numbered.select("Name", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(ends, ["Name", "version"], "left").select(
         "Name",
         "version",
         *VERSIONED_ATTRIBUTES,
@@ -64,31 +73,26 @@ def catalog_history_scd2(listings: DataFrame) -> DataFrame:
 
 def price_change_history(listings: DataFrame) -> DataFrame:
     """Every listing whose price differs from the title's previous listing (null is a value)."""
-    w = _by_title()
-    prev = F.lag("Price").over(w)
-    has_prev = F.lag("feed_id").over(w).isNotNull()
-    marked = listings.withColumn("_prev", prev).withColumn("_has_prev", has_prev)
-    return marked.where(F.col("_has_prev") & ~F.col("Price").eqNullSafe(F.col("_prev"))).select(
+    seq = with_previous(listings, "Name", record_order(), lag_cols=["Price"])
+    return seq.where(F.col("_has_prev") & ~F.col("Price").eqNullSafe(F.col("_prev_Price"))).select(
         "Name",
         "feed_id",
         "row_no",
         F.col("delivered_at").alias("changed_at"),
-        F.col("_prev").alias("old_price"),
+        F.col("_prev_Price").alias("old_price"),
         F.col("Price").alias("new_price"),
     )
 
 
 def free_to_play_conversions(listings: DataFrame) -> DataFrame:
     """Listings at price 0 whose previous priced listing was paid."""
-    w = _by_title().rowsBetween(Window.unboundedPreceding, -1)
-    last_priced = F.last("Price", ignorenulls=True).over(w)
-    marked = listings.withColumn("_last", last_priced)
-    return marked.where((F.col("Price") == 0) & (F.col("_last") > 0)).select(
+    seq = with_previous(listings, "Name", record_order(), last_non_null=["Price"])
+    return seq.where((F.col("Price") == 0) & (F.col("_last_Price") > 0)).select(
         "Name",
         "feed_id",
         "row_no",
         F.col("delivered_at").alias("converted_at"),
-        F.col("_last").alias("last_paid_price"),
+        F.col("_last_Price").alias("last_paid_price"),
     )
 
 

@@ -134,3 +134,36 @@ def test_search_games_pattern_is_case_insensitive_regex(spark):
     capped = [r["Name"] for r in adhoc.search_games(clean, max_price=10).collect()]
     assert capped == ["Émile Quest"]
     assert [r["Name"] for r in adhoc.search_games(clean, name_contains="émile").collect()] == ["Émile Quest"]
+
+
+def test_sequences_split_a_hot_key_and_match_brute_force(spark):
+    import random
+
+    from ludex.operators.sequences import with_previous
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(4000):
+        key = "hot" if i % 3 else f"k{rnd.randint(0, 300)}"
+        price = None if rnd.random() < 0.2 else float(rnd.randint(0, 3))
+        rows.append((key, i, price, rnd.randint(0, 1)))
+    df = spark.createDataFrame(rows, "k string, t long, p double, f int").repartition(5)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out = with_previous(df, "k", [F.col("t")], lag_cols=["p"], last_non_null=["p"], running_sum="f").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    got = {(r["k"], r["t"]): (r["_has_prev"], r["_prev_p"], r["_last_p"], r["_run_f"]) for r in out}
+    by_key = {}
+    for k, t, p, f in rows:
+        by_key.setdefault(k, []).append((t, p, f))
+    for k, seq in by_key.items():
+        seq.sort()
+        last, run = None, 0
+        for j, (t, p, f) in enumerate(seq):
+            run += f
+            want = (j > 0, seq[j - 1][1] if j else None, last, run)
+            assert got[(k, t)] == want
+            if p is not None:
+                last = p

@@ -144,8 +144,8 @@ def build_segment_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_all_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the clean table, then publish all seven marts from it."""
-    return publishing.refresh_all_marts(spark, tables_dir)
+    """Rebuild the clean table from all feeds, then publish all seven marts from it."""
+    return publishing.refresh_all_marts(spark, tables_dir, clean_catalog_plan(spark, tables_dir))
 
 
 def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ plan must agree on it even when a branch is recomputed.  Spark's range
 partitioner samples its input in arrival order, which is not stable after a
 shuffle, so two computations of the same plan can draw different bounds.
 
-Here the bounds come from a sample chosen by a hash of the sort key (so the
-same rows are chosen whatever their order), sorted and cut into ``n``
-slices on the driver (about ``SAMPLE_PER_BUCKET * n`` rows), and the bucket
+Here the bounds come from a bottom-k sample: the ``SAMPLE_PER_BUCKET * n``
+rows with the smallest hash of their sort key (the same rows whatever their
+order, found by one top-k job that keeps k rows per task), sorted and cut
+into ``n`` slices on the driver, and the bucket
 is a binary search over those bounds written as nested ``CASE`` expressions:
 about log2(n) struct comparisons per row, all inside generated code.
 """
@@ -39,11 +40,16 @@ def _comparable(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def _sort_key(row):
+    # Ascending with nulls first, as Spark orders the struct comparison below.
+    return tuple((v is not None, v) for v in row)
+
+
 def range_bucket(df: DataFrame, sort_cols: Sequence[Column], n: int | None = None) -> Column:
     """An expression giving each row of ``df`` its bucket in 0..n-1 by ``sort_cols``.
 
-    Runs two small jobs (a count and a hash-selected sample).  Rows in bucket
-    b sort before rows in bucket b+1; equal sort keys share a bucket.
+    Runs one small job (the bottom-k hash sample).  Rows in bucket b sort
+    before rows in bucket b+1; equal sort keys share a bucket.
     """
     n = n or bucket_count(df)
     keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(sort_cols)])
@@ -54,17 +60,11 @@ def range_bucket(df: DataFrame, sort_cols: Sequence[Column], n: int | None = Non
     row_key = F.struct(*[_comparable(c, t).alias(nm) for c, t, nm in zip(sort_cols, types, names)])
     if n <= 1:
         return F.lit(0)
-    total = keyed.count()
-    if total == 0:
-        return F.lit(0)
-    modulus = max(total // (SAMPLE_PER_BUCKET * n), 1)
-    sample = (
-        keyed.where(F.pmod(F.xxhash64(*[F.col(nm) for nm in names]), F.lit(modulus)) == 0)
-        .orderBy(*[F.col(nm).asc_nulls_first() for nm in names])
-        .collect()
-    )
-    if not sample:
+    hashed = keyed.withColumn("_h", F.xxhash64(*[F.col(nm) for nm in names]))
+    picked = hashed.orderBy("_h", *names).limit(SAMPLE_PER_BUCKET * n).drop("_h").collect()
+    if not picked:
         return F.lit(0)
+    sample = sorted(picked, key=_sort_key)
     bounds = []
     for i in range(1, n):
         b = tuple(sample[(len(sample) * i) // n])

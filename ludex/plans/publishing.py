@@ -8,6 +8,7 @@ previous version in place and a rerun publishes the same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,8 +108,20 @@ def publish_mart(spark: SparkSession, tables_dir: str, mart: str, df: DataFrame)
     return read_published(spark, target, "csv", df.schema)
 
 
+# Marts published at the same time; Spark runs their jobs side by side.
+PARALLEL_PUBLISHES = 4
+
+
+def _in_parallel(tasks: dict[str, object]) -> dict[str, object]:
+    """Run the callables of ``tasks`` on a few threads; each submits its own Spark jobs."""
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_PUBLISHES, max(len(tasks), 1))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _published_counts(spark: SparkSession, label: str, outputs: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, df.count()) for name, df in outputs.items()]
+    counts = _in_parallel({name: df.count for name, df in outputs.items()})
+    rows = [(name, counts[name]) for name in outputs]
     return spark.createDataFrame(rows, T.StructType([T.StructField(label, T.StringType()), T.StructField("rows", T.LongType())]))
 
 
@@ -135,7 +148,10 @@ def _segment_marts(clean: DataFrame, min_games_per_genre: int) -> dict[str, Data
 
 
 def _publish_all(spark: SparkSession, tables_dir: str, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: publish_mart(spark, tables_dir, name, df) for name, df in built.items()}
+    """Publish several marts side by side; each one is still replaced only when complete."""
+    return _in_parallel(
+        {name: (lambda name=name, df=df: publish_mart(spark, tables_dir, name, df)) for name, df in built.items()}
+    )
 
 
 def build_pricing_marts(spark: SparkSession, tables_dir: str, paid_only: bool = True) -> DataFrame:
@@ -153,20 +169,18 @@ def build_segment_marts(spark: SparkSession, tables_dir: str, min_games_per_genr
     return _published_counts(spark, "mart", _publish_all(spark, tables_dir, _segment_marts(clean, min_games_per_genre)))
 
 
-def refresh_all_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and publish the clean table, then all seven marts from the stored table.
+def refresh_all_marts(spark: SparkSession, tables_dir: str, clean: DataFrame) -> DataFrame:
+    """Publish the clean table built from the raw feeds (``clean``), then all
+    seven marts from the stored table.
 
     Each output is replaced only when complete, and every step is a pure
     function of the raw tables, so a rerun after a stop publishes exactly
     what an uninterrupted run would.
     """
-    from ludex.sources import tables
-
-    clean = cleaning.clean_catalog(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
     stored = publish_clean_table(spark, tables_dir, clean)
     outputs: dict[str, DataFrame] = {CLEAN_TABLE: stored}
-    for built in (_pricing_marts(stored, True), _review_marts(stored, 10), _segment_marts(stored, 50)):
-        outputs.update(_publish_all(spark, tables_dir, built))
+    built = {**_pricing_marts(stored, True), **_review_marts(stored, 10), **_segment_marts(stored, 50)}
+    outputs.update(_publish_all(spark, tables_dir, built))
     return _published_counts(spark, "output", outputs)
 
 

@@ -6,15 +6,14 @@ then have to fit in one task.  Both strategies here start by counting rows
 per (group, value) with a map-side combined aggregate, so a group shrinks to
 its distinct values, and then rank those values:
 
-* default: a running sum over the group's distinct values ordered by value
-  (a sorted window that spills to disk), then the values at the needed ranks
-  are picked.  One task per group, bounded memory; fine when values repeat
-  (prices, review counts).
-* ``split_groups=True``: the (group, value) pairs get a deterministic range
-  bucket (``ludex.operators.ranges``) so a large group spans many buckets
-  and tasks; each bucket's share of each group becomes a rank offset and
-  ranks are computed inside each bucket.  No task sees a whole group; use it
-  for values with unbounded variety (review ratios).
+* ``split_groups=True`` (the default): the (group, value) pairs get a
+  deterministic range bucket (``ludex.operators.ranges``) so a large group
+  spans many buckets and tasks; each bucket's share of each group becomes a
+  rank offset and ranks are computed inside each bucket.  No task sees a
+  whole group.
+* ``split_groups=False``: a running sum over each group's distinct values
+  ordered by value (one sorted window task per group, spilling to disk).
+  Cheaper for many small groups known to stay small.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     medians: Sequence[str] = (),
-    split_groups: bool = False,
+    split_groups: bool = True,
     few_groups: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per ``keys`` (nulls ignored).
@@ -125,7 +124,7 @@ def _split_ranks(pairs: DataFrame, keys: list[str], value: str, few_groups: bool
 
 
 def exact_median(
-    df: DataFrame, keys: Sequence[str], value: str, name: str, split_groups: bool = False, few_groups: bool = False
+    df: DataFrame, keys: Sequence[str], value: str, name: str, split_groups: bool = True, few_groups: bool = False
 ) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count)."""
     return exact_quantiles(

@@ -82,7 +82,6 @@ def _ratio_summary(rows: DataFrame, key: str, top_n: int) -> DataFrame:
         [key],
         "ReviewRatio",
         "median_review_ratio",
-        split_groups=True,
         few_groups=True,
     )
     return (

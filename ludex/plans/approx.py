@@ -47,6 +47,7 @@ def approx_top_genres(listings: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     """
     tokens = explode_genres(listings.select("Genres"), drop_unknown=True)
     counts = tokens.groupBy("Genre").agg(F.count(F.lit(1)).alias("approx_count"))
+    # One row, joined on a constant key and broadcast.
     total = counts.agg(F.sum("approx_count").alias("_t")).withColumn("_one", F.lit(1))
     return (
         counts.withColumn("_one", F.lit(1))

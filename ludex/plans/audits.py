@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludex.functions import is_number_text, release_date_format, utc_date
 from ludex.operators.headers import feed_layouts, header_mapping_report
 from ludex.plans.cleaning import shift_statistics
+from ludex.runtime import broadcast_if_small
 
 _TRIM = r"(?U)^\s+|\s+$"
 
@@ -104,7 +105,7 @@ def feed_quality_report(records: DataFrame, decisions: DataFrame) -> DataFrame:
         F.count_if(F.col("_bad_positive") | F.col("_bad_negative")).alias("bad_counts"),
     )
     feeds = decisions.select("feed_id", "source", "delivered_at", "shifted", "unmapped_columns")
-    return F.broadcast(feeds).join(agg, "feed_id").select(
+    return broadcast_if_small(feeds).join(agg, "feed_id").select(
         "feed_id",
         "source",
         "delivered_at",
@@ -117,11 +118,11 @@ def feed_quality_report(records: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def quarantine_rejected_listings(records: DataFrame, clean: DataFrame) -> DataFrame:
     """Every record that cleaning drops or that carries an unreadable value, with reasons."""
-    kept = clean.select("Name", F.col("feed_id").alias("_kept_feed"), F.col("row_no").alias("_kept_row"))
-    flagged = _flags(records).join(kept, "Name", "left")
-    not_first = (~F.col("_blank_name")) & ~(
-        (F.col("feed_id") == F.col("_kept_feed")) & (F.col("row_no") == F.col("_kept_row"))
-    )
+    # Joined on (title, feed, position): each kept row matches its own record,
+    # so a title listed in many feeds never becomes one skewed join key.
+    kept = clean.select("Name", "feed_id", "row_no", F.lit(True).alias("_kept"))
+    flagged = _flags(records).join(kept, ["Name", "feed_id", "row_no"], "left")
+    not_first = (~F.col("_blank_name")) & F.col("_kept").isNull()
     reasons = F.array_compact(
         F.array(
             *[
@@ -147,7 +148,7 @@ def quarantine_rejected_listings(records: DataFrame, clean: DataFrame) -> DataFr
 def late_row_report(listing_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Late arrival of records (over 24 hours after delivery) per partner and delivery month."""
     feeds = feed_files.select("feed_id", "source", "delivered_at")
-    rows = listing_rows.select("feed_id", "loaded_at").join(F.broadcast(feeds), "feed_id")
+    rows = listing_rows.select("feed_id", "loaded_at").join(broadcast_if_small(feeds), "feed_id")
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("delivered_at")
     rows = rows.withColumns(
         {"_delay_h": delay_us / F.lit(3_600_000_000.0), "month": F.trunc(utc_date(F.col("delivered_at")), "month")}

@@ -37,7 +37,7 @@ from ludex.functions import (
 )
 from ludex.operators.dedupe import keep_first
 from ludex.operators.headers import CANONICAL_COLUMNS, check_layouts, feed_layouts, pos_col
-from ludex.runtime import BROADCAST_ROW_LIMIT
+from ludex.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small
 from ludex.sources.tables import RECORD_FIELDS
 
 # Columns of the clean catalogue, in order.
@@ -302,7 +302,7 @@ def clean_catalog_all_feeds(
         line0, "feed_id", "left"
     )
     feeds = fields_feeds.unionByName(text_feeds)
-    text_rows = text_records.join(F.broadcast(feed_files.select("feed_id", "delivered_at")), "feed_id").select(
+    text_rows = text_records.join(broadcast_if_small(feed_files.select("feed_id", "delivered_at")), "feed_id").select(
         F.col("feed_id").cast("long").alias("feed_id"),
         F.col("record_no").alias("row_no"),
         *RECORD_FIELDS,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators.dedupe import keep_first, keep_last
 from ludex.operators.sequences import with_previous
+from ludex.runtime import broadcast_if_small
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS, record_order
 
 # Attributes whose change opens a new version of a title.
@@ -112,7 +113,7 @@ def feed_snapshot_diff(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     snap = keep_first(listings, ["feed_id", "Name"], record_order()).select(
         "feed_id", "Name", "Price"
     )
-    nxt = F.broadcast(chain.select("feed_id", "next_feed_id"))
+    nxt = broadcast_if_small(chain.select("feed_id", "next_feed_id"))
     prev_side = snap.join(nxt, "feed_id").where(F.col("next_feed_id").isNotNull()).select(
         F.col("next_feed_id").alias("feed_id"), "Name", F.col("Price").alias("_prev_price"), F.lit(True).alias("_in_prev")
     )
@@ -161,6 +162,7 @@ def source_coverage(listings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("titles"), F.count_if(F.col("_sources") == 1).alias("exclusive_titles")
     )
     feeds = listings.groupBy("source").agg(F.count_distinct("feed_id").alias("feeds"))
+    # One row, joined on a constant key and broadcast.
     total = sources_per_title.agg(F.count(F.lit(1)).alias("_all")).withColumn("_one", F.lit(1))
     return (
         per_source.join(feeds, "source")

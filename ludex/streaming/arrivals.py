@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.functions import utc_date
+from ludex.runtime import broadcast_if_small
 from ludex.streaming.incremental import listing_stream
 
 # Grace period after the end of a delivery day.
@@ -44,7 +45,7 @@ def _day_end_micros(day: F.Column) -> F.Column:
 
 def classify(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     """Records joined to their feed, with delivery day and lateness."""
-    f = F.broadcast(feeds.select("feed_id", "source", "delivered_at"))
+    f = broadcast_if_small(feeds.select("feed_id", "source", "delivered_at"))
     joined = rows.select("feed_id", "row_no", "loaded_at").join(f, "feed_id")
     joined = joined.withColumn("day", utc_date(F.col("delivered_at")))
     allowance = F.lit(ALLOWANCE_HOURS * 3_600_000_000)

@@ -210,8 +210,13 @@ def owners_range_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
+# Layout version of stream state.  State written by another layout is never
+# resumed; raising it starts streams afresh after a change to what they store.
+STREAM_STATE_VERSION = 1
+
+
 def _stream_state(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{output_root(spark, tables_dir)}/streams/{name}"
+    return f"{output_root(spark, tables_dir)}/streams/v{STREAM_STATE_VERSION}/{name}"
 
 
 def incremental_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

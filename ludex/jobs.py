@@ -425,6 +425,18 @@ def resolve_game_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.resolve_game_identity(listings_plan(spark, tables_dir))
 
 
+def publisher_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.publisher_price_changes(listings_plan(spark, tables_dir))
+
+
+def catalog_freshness_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.catalog_freshness_by_source(listings_plan(spark, tables_dir))
+
+
+def genre_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.genre_review_trend(clean_catalog_plan(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- feed audits
 
 

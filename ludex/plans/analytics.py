@@ -304,3 +304,17 @@ def catalog_quality_summary(clean: DataFrame) -> DataFrame:
         F.count("value").cast("long").alias("distinct_values"),
     )
 
+
+
+def genre_review_trend(clean: DataFrame) -> DataFrame:
+    """Per genre and release year of reliably reviewed games: games and the
+    exact median review ratio (3 places)."""
+    rows = explode_genres(
+        reliably_reviewed(clean).where(F.col("ReleaseYear").isNotNull()).select("Genres", "ReleaseYear", "ReviewRatio"),
+        drop_unknown=True,
+    ).select("Genre", "ReleaseYear", "ReviewRatio")
+    base = rows.groupBy("Genre", "ReleaseYear").agg(F.count(F.lit(1)).alias("games"))
+    med = exact_median(rows, ["Genre", "ReleaseYear"], "ReviewRatio", "_median")
+    return base.join(med, ["Genre", "ReleaseYear"], "left").select(
+        "Genre", "ReleaseYear", "games", round_half_even(F.col("_median"), 3).alias("median_review_ratio")
+    )

@@ -725,6 +725,42 @@ FROM (SELECT f.source, CAST(f.delivered_at AT TIME ZONE 'UTC' AS DATE) AS day,
       FROM listing_rows r JOIN feed_files f USING (feed_id))
 GROUP BY source, day"""
 
+PUBLISHER_PRICE_CHANGES_SQL = with_distinct(
+    f""", seq AS (SELECT *, lag(Price) OVER w AS prev, lag(feed_id) OVER w AS prev_feed
+  FROM listings WINDOW w AS (PARTITION BY Name ORDER BY {_ORDER})),
+ch AS (SELECT Publisher, CAST(year(delivered_at AT TIME ZONE 'UTC') AS INTEGER) AS year, Name, abs(Price - prev) AS step
+       FROM seq WHERE prev_feed IS NOT NULL AND Price IS DISTINCT FROM prev),
+m AS (SELECT Publisher, year, (min(step) FILTER (WHERE rn = (n + 1) // 2) + min(step) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
+      FROM (SELECT Publisher, year, step, row_number() OVER (PARTITION BY Publisher, year ORDER BY step) AS rn,
+                   count(*) OVER (PARTITION BY Publisher, year) AS n FROM ch WHERE step IS NOT NULL)
+      GROUP BY Publisher, year)
+SELECT Publisher, year, CAST(count(DISTINCT Name) AS BIGINT) AS titles_repriced, CAST(count(*) AS BIGINT) AS changes,
+  any_value(m.med) AS median_abs_change
+FROM ch LEFT JOIN m USING (Publisher, year) GROUP BY Publisher, year"""
+)
+
+CATALOG_FRESHNESS_BY_SOURCE_SQL = with_distinct(
+    """, latest AS (SELECT source, Name, max(delivered_at) AS last FROM listings GROUP BY source, Name),
+aged AS (SELECT source, (epoch_us((SELECT max(delivered_at) FROM listings)) - epoch_us(last)) / 86400000000.0 AS age FROM latest),
+m AS (SELECT source, (min(age) FILTER (WHERE rn = (n + 1) // 2) + min(age) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
+      FROM (SELECT source, age, row_number() OVER (PARTITION BY source ORDER BY age) AS rn,
+                   count(*) OVER (PARTITION BY source) AS n FROM aged)
+      GROUP BY source)
+SELECT source, CAST(count(*) AS BIGINT) AS titles, any_value(m.med) AS median_age_days,
+  CAST(count(*) FILTER (WHERE age > 365) AS BIGINT) AS stale_titles
+FROM aged JOIN m USING (source) GROUP BY source"""
+)
+
+GENRE_REVIEW_TREND_SQL = with_clean(
+    f""", ex AS ({_genre_rows(_RELIABLE + ' AND ReleaseYear IS NOT NULL', True, 'ReleaseYear, ReviewRatio')}),
+m AS (SELECT Genre, ReleaseYear, (min(ReviewRatio) FILTER (WHERE rn = (n + 1) // 2) + min(ReviewRatio) FILTER (WHERE rn = (n + 2) // 2)) / 2 AS med
+      FROM (SELECT *, row_number() OVER (PARTITION BY Genre, ReleaseYear ORDER BY ReviewRatio) AS rn,
+                  count(*) OVER (PARTITION BY Genre, ReleaseYear) AS n FROM ex)
+      GROUP BY Genre, ReleaseYear)
+SELECT e.Genre, e.ReleaseYear, CAST(count(*) AS BIGINT) AS games, {round_even('any_value(m.med)', 3)} AS median_review_ratio
+FROM ex e JOIN m USING (Genre, ReleaseYear) GROUP BY e.Genre, e.ReleaseYear"""
+)
+
 # The exported CSV read back: text never null (an empty field is empty text).
 EXPORT_CLEAN_CSV_SQL = with_clean(
     "SELECT Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
@@ -786,6 +822,9 @@ STATEMENTS = {
     "release_date_parse_audit": RELEASE_DATE_PARSE_AUDIT_SQL,
     "price_parse_audit": PRICE_PARSE_AUDIT_SQL,
     "review_ratio_price_fit": REVIEW_RATIO_PRICE_FIT_SQL,
+    "publisher_price_changes": PUBLISHER_PRICE_CHANGES_SQL,
+    "catalog_freshness_by_source": CATALOG_FRESHNESS_BY_SOURCE_SQL,
+    "genre_review_trend": GENRE_REVIEW_TREND_SQL,
     "incremental_clean_catalog": CLEAN_CATALOG_SQL,
     "streaming_free_vs_paid": FREE_VS_PAID_SQL,
     "streaming_arrivals_by_source": STREAMING_ARRIVALS_BY_SOURCE_SQL,

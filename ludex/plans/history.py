@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ludex.operators.dedupe import keep_first, keep_last
 from ludex.operators.sequences import with_previous
+from ludex.functions import utc_date
+from ludex.operators.quantiles import exact_median
 from ludex.runtime import broadcast_if_small
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS, record_order
 
@@ -195,3 +197,50 @@ def duplicate_name_report(listings: DataFrame) -> DataFrame:
         F.col("_kept.feed_id").alias("kept_feed_id"),
         F.col("_kept.row_no").alias("kept_row_no"),
     )
+
+
+def publisher_price_changes(listings: DataFrame) -> DataFrame:
+    """Per publisher and year of change: titles repriced, price changes, and
+    the exact median size of a change (between two known prices).
+
+    The publisher and year are those of the listing that carries the new price.
+    """
+    seq = with_previous(listings, "Name", record_order(), lag_cols=["Price"])
+    changes = seq.where(F.col("_has_prev") & ~F.col("Price").eqNullSafe(F.col("_prev_Price"))).select(
+        "Publisher",
+        F.year(utc_date(F.col("delivered_at"))).cast("int").alias("year"),
+        "Name",
+        F.abs(F.col("Price") - F.col("_prev_Price")).alias("_step"),
+    )
+    base = changes.groupBy("Publisher", "year").agg(
+        F.count_distinct("Name").alias("titles_repriced"), F.count(F.lit(1)).alias("changes")
+    )
+    med = exact_median(changes, ["Publisher", "year"], "_step", "median_abs_change")
+    return base.join(med, ["Publisher", "year"], "left").select(
+        "Publisher",
+        "year",
+        F.col("titles_repriced").cast("long"),
+        F.col("changes").cast("long"),
+        "median_abs_change",
+    )
+
+
+def catalog_freshness_by_source(listings: DataFrame, stale_days: int = 365) -> DataFrame:
+    """Per partner: titles it lists, how long ago (in days, to the newest
+    delivery of any partner) it last listed them, as an exact median, and how
+    many of its titles it has not listed for more than ``stale_days``."""
+    latest = listings.groupBy("source", "Name").agg(F.max("delivered_at").alias("_last"))
+    # One row, joined on a constant key and broadcast.
+    newest = listings.agg(F.max("delivered_at").alias("_newest")).withColumn("_one", F.lit(1))
+    aged = (
+        latest.withColumn("_one", F.lit(1))
+        .join(F.broadcast(newest), "_one")
+        .withColumn("_age", (F.unix_micros("_newest") - F.unix_micros("_last")) / F.lit(86_400_000_000.0))
+    )
+    base = aged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("titles"), F.count_if(F.col("_age") > stale_days).alias("stale_titles")
+    )
+    med = exact_median(aged, ["source"], "_age", "median_age_days")
+    return base.join(med, "source", "left").select(
+        "source", F.col("titles").cast("long"), "median_age_days", F.col("stale_titles").cast("long")
+    )

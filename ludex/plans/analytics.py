@@ -82,8 +82,7 @@ def genre_pair_cooccurrence(clean: DataFrame) -> DataFrame:
     labels = clean.select(F.array_distinct(genre_tokens(F.col("Genres"), drop_unknown=True)).alias("labels")).where(
         F.size("labels") > 0
     )
-    labels = labels.withColumn("_id", F.monotonically_increasing_id())
-    singles = labels.select("_id", F.explode("labels").alias("g"))
+    singles = labels.select(F.explode("labels").alias("g"))
     per_label = singles.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     # One row; joined on a constant key and broadcast.
     n_games = labels.agg(F.count(F.lit(1)).alias("N")).withColumn("_one", F.lit(1))

@@ -135,3 +135,21 @@ def exact_median(
 def rank_tolerance(n: int, share: float) -> int:
     """Allowed rank error of an approximate quantile: ``share`` of n, rounded up."""
     return int(math.ceil(n * share))
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, str], split_groups: bool = True) -> DataFrame:
+    """Exact medians of several columns per group in one pass.
+
+    ``values`` maps output names to columns.  The columns are stacked into
+    (measure, value) pairs so one ranking pass serves all of them; the
+    result has the group keys and one column per output name.
+    """
+    keys = list(keys)
+    stacked = df.select(
+        *keys,
+        F.explode(
+            F.array(*[F.struct(F.lit(name).alias("_measure"), F.col(col).cast("double").alias("_v")) for name, col in values.items()])
+        ).alias("_s"),
+    ).select(*keys, "_s._measure", "_s._v")
+    med = exact_quantiles(stacked, [*keys, "_measure"], "_v", {"_med": 0.5}, medians=("_med",), split_groups=split_groups)
+    return med.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_med"))).alias(name) for name in values])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ludex.functions import PRICE_BANDS, exact_mean, month_label, price_band, round_half_even
 from ludex.functions.dates import season_rank
 from ludex.operators.aggregates import explode_genres, value_stats
-from ludex.operators.quantiles import exact_median
+from ludex.operators.quantiles import exact_median, exact_medians
 from ludex.plans.cleaning import catalogue_order
 
 # Mart names as published.
@@ -95,9 +95,8 @@ def genre_reviews_mart(clean: DataFrame, min_total_reviews: int = 10) -> DataFra
         exact_mean(F.col("Price")).alias("avg_price"),
         exact_mean(F.col("TotalReviews")).alias("avg_total_reviews"),
     )
-    med_ratio = exact_median(rows, ["Genre"], "ReviewRatio", "median_review_ratio")
-    med_price = exact_median(rows, ["Genre"], "Price", "median_price")
-    out = base.join(med_ratio, "Genre", "left").join(med_price, "Genre", "left")
+    meds = exact_medians(rows, ["Genre"], {"median_review_ratio": "ReviewRatio", "median_price": "Price"})
+    out = base.join(meds, "Genre", "left")
     return out.select(
         "Genre",
         "games_count",

@@ -59,8 +59,24 @@ def _attempt(text: Column, fmt: str) -> Column:
     return parsed if shape is None else F.when(text.rlike(shape), parsed)
 
 
-def parse_release_date(text: Column, formats=RELEASE_DATE_FORMATS) -> Column:
-    """Parse normalised release-date text with the first matching layout; else null."""
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def parse_release_date(text: Column | str, formats=RELEASE_DATE_FORMATS) -> Column:
+    """Parse normalised release-date text with the first matching layout; else null.
+
+    ``text`` is a column or a column name; given a name, the whole parse is
+    built as one SQL expression (one call into the JVM).
+    """
+    if isinstance(text, str):
+        ref = f"`{text}`"
+        parts = []
+        for fmt in formats:
+            attempt = f"try_to_date({ref}, {_sql_string(fmt)})"
+            shape = _LAYOUT_SHAPES.get(fmt)
+            parts.append(attempt if shape is None else f"CASE WHEN {ref} RLIKE {_sql_string(shape)} THEN {attempt} END")
+        return F.expr("coalesce(" + ", ".join(parts) + ")")
     return F.coalesce(*[_attempt(text, fmt) for fmt in formats])
 
 

@@ -85,7 +85,7 @@ def shift_statistics(records: DataFrame) -> DataFrame:
     )
     return probe.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(parse_release_date(F.col("_name_text")).isNotNull().cast("double")).alias("name_date_share"),
+        F.avg(parse_release_date("_name_text").isNotNull().cast("double")).alias("name_date_share"),
         F.avg(F.col("_appid_letter").cast("double")).alias("appid_letter_share"),
     )
 
@@ -137,13 +137,14 @@ def apply_shift_decision(d: DataFrame) -> DataFrame:
 _LOOKUP_FIELDS = tuple((i, f) for i, f in enumerate(RECORD_FIELDS, start=1) if f != "about")
 
 
-def field_at(position: Column) -> Column:
-    """The record field at a 1-based header position; empty text when there is none."""
-    expr = None
-    for i, f in _LOOKUP_FIELDS:
-        cond = position == i
-        expr = F.when(cond, F.col(f)) if expr is None else expr.when(cond, F.col(f))
-    return F.coalesce(expr, F.lit(""))
+def field_at(position: str) -> Column:
+    """The record field at the 1-based header position held in column
+    ``position``; empty text when there is none.
+
+    Written as one SQL expression so building it costs one call into the JVM.
+    """
+    cases = " ".join(f"WHEN `{position}` = {i} THEN `{f}`" for i, f in _LOOKUP_FIELDS)
+    return F.expr(f"coalesce(CASE {cases} END, '')")
 
 
 def clean_fields(df: DataFrame) -> DataFrame:
@@ -162,7 +163,7 @@ def clean_fields(df: DataFrame) -> DataFrame:
     )
     # Separate projections: each derived value is computed once and then
     # referenced, instead of being inlined into every expression that uses it.
-    df = df.withColumn("_release", parse_release_date(F.col("ReleaseDate")))
+    df = df.withColumn("_release", parse_release_date("ReleaseDate"))
     return df.withColumns(
         {
             "IsFree": flag_free(F.col("Price")),
@@ -199,7 +200,7 @@ def cleaned_records(records: DataFrame, decisions: DataFrame, n_feeds: int) -> D
     if n_feeds <= BROADCAST_ROW_LIMIT:
         d = F.broadcast(d)
     joined = records.join(d, "feed_id")
-    joined = joined.withColumns({f"raw_{c}": field_at(F.col(f"src_{c}")) for c in CANONICAL_COLUMNS})
+    joined = joined.withColumns({f"raw_{c}": field_at(f"src_{c}") for c in CANONICAL_COLUMNS})
     return clean_fields(joined).drop(*[f"src_{c}" for c in CANONICAL_COLUMNS])
 
 

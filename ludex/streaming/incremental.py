@@ -125,7 +125,7 @@ class CatalogueUpdater:
         )
         stats = probe.groupBy("feed_id").agg(
             F.count(F.lit(1)).alias("rows"),
-            F.sum(parse_release_date(F.col("_name_text")).isNotNull().cast("double")).alias("date_hits"),
+            F.sum(parse_release_date("_name_text").isNotNull().cast("double")).alias("date_hits"),
             F.sum(F.col("_letter").cast("double")).alias("letter_hits"),
         )
         stats.write.mode("overwrite").parquet(f"{self._stats()}/batch={batch_id}")

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 OUTPUT_DIR_CONF = "ludex.output.dir"
 
 # Largest number of rows a side may have to be broadcast to every executor.
-# Feed-level tables (one row per delivered file) stay far below it; anything
-# larger is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Feed-level tables (one row per delivered file, about a hundred bytes each
+# once projected) stay far below it; anything larger is joined by shuffle.
+BROADCAST_ROW_LIMIT = 200_000
+
+# Inputs below this size that arrive in fewer splits than there are cores are
+# spread round-robin before the per-record work; larger inputs never are.
+SPREAD_MAX_BYTES = 1 << 30
 
 
 def output_root(spark: SparkSession, tables_dir: str) -> str:
@@ -64,15 +68,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
+    """Spread a small scan that arrived in fewer splits than the cluster has cores.
 
-    Large inputs come as many file splits and are returned unchanged (no
-    extra shuffle).  A small input stored as a single row group would
-    otherwise be cleaned by one task; it is redistributed round-robin so the
-    per-record work uses every core.
+    A small input stored as a single row group would otherwise be cleaned by
+    one task; it is redistributed round-robin so the per-record work uses
+    every core.  Inputs of ``SPREAD_MAX_BYTES`` or more (by the optimizer's
+    size estimate, the file sizes for a scan) are returned unchanged, so a
+    large table is never shuffled just to be spread.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

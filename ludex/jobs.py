@@ -11,11 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.plans import adhoc, analytics, approx, audits, cleaning, history, identity, marts, models, publishing
+from ludex.plans import (
+    adhoc,
+    analytics,
+    approx,
+    audits,
+    cleaning,
+    history,
+    identity,
+    marts,
+    models,
+    publishing,
+    stored_history,
+)
 from ludex.runtime import output_root, shared_frame
 from ludex.sources import tables, text_feeds
 
 
+# Layout version of incrementally maintained state (streams, merged tables).
+# State written under another version is never resumed; raising it starts
+# them afresh after a change to what they store.
+STATE_VERSION = 1
+
+
 def _inputs(tables_dir: str, *names: str) -> list[str]:
     return [tables.table_path(tables_dir, n) for n in names]
 
@@ -210,13 +228,8 @@ def owners_range_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-# Layout version of stream state.  State written by another layout is never
-# resumed; raising it starts streams afresh after a change to what they store.
-STREAM_STATE_VERSION = 1
-
-
 def _stream_state(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{output_root(spark, tables_dir)}/streams/v{STREAM_STATE_VERSION}/{name}"
+    return f"{output_root(spark, tables_dir)}/streams/v{STATE_VERSION}/{name}"
 
 
 def incremental_clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,11 +398,15 @@ def sample_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.current_catalog_latest(listings_plan(spark, tables_dir))
+    """Merge feeds not merged yet into the stored current-state catalogue; return it."""
+    target = f"{output_root(spark, tables_dir)}/stored/v{STATE_VERSION}/current_catalog"
+    return stored_history.merge_current_catalog(spark, listings_plan(spark, tables_dir), target)
 
 
 def catalog_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.catalog_history_scd2(listings_plan(spark, tables_dir))
+    """Merge feeds not merged yet into the stored version history; return it."""
+    target = f"{output_root(spark, tables_dir)}/stored/v{STATE_VERSION}/catalog_history"
+    return stored_history.merge_version_history(spark, listings_plan(spark, tables_dir), target)
 
 
 def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:

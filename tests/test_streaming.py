@@ -70,3 +70,28 @@ def test_arrival_counts_do_not_depend_on_order(spark, data_root, tmp_path):
     ).fetchall()
     a, b, na, nb = diff([tuple(r) for r in got.collect()], want)
     assert (na, nb) == (0, 0), (a, b)
+
+
+def test_feed_by_feed_merges_equal_the_batch_results(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ludex import jobs
+    from ludex.plans import history, stored_history
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    listings = jobs.listings_plan(spark, tables_dir)
+    feeds = sorted(r[0] for r in listings.select("feed_id").distinct().collect())
+    # Merge a later half first, then everything: the late feeds come earlier in delivery order.
+    late_first = listings.where(F.col("feed_id").isin(feeds[len(feeds) // 2:]))
+    current = str(tmp_path / "current")
+    versions = str(tmp_path / "history")
+    stored_history.merge_current_catalog(spark, late_first, current)
+    stored_history.merge_version_history(spark, late_first, versions)
+    got_current = stored_history.merge_current_catalog(spark, listings, current)
+    got_versions = stored_history.merge_version_history(spark, listings, versions)
+    for got, want in (
+        (got_current, history.current_catalog_latest(listings)),
+        (got_versions, history.catalog_history_scd2(listings)),
+    ):
+        a, b, na, nb = diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.select(*got.columns).collect()])
+        assert (na, nb) == (0, 0), (a, b)

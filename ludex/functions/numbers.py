@@ -72,6 +72,12 @@ def exact_mean(c: Column, scale: int = 9) -> Column:
 
     Prices are decimal text, so a decimal sum avoids the last-digit drift of a
     floating point sum that would otherwise flip a rounding tie.  Round the
-    decimal with ``round_half_even`` or cast it to double for output.
+    decimal with ``round_half_even`` or cast it to double for output.  A
+    group holding a value too large for the decimal (beyond 10^(38-scale))
+    falls back to a floating point mean, so no value is ever left out.
     """
-    return F.avg(c.cast(f"decimal(38,{scale})"))
+    dec = f"decimal(38,{scale})"
+    result = f"decimal(38,{min(scale + 4, 38)})"
+    as_dec = c.try_cast(dec)
+    fits = F.count(c) == F.count(as_dec)
+    return F.when(fits, F.avg(as_dec).cast(result)).otherwise(F.avg(c.cast("double")).try_cast(result))

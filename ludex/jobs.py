@@ -61,8 +61,9 @@ def cleaned_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct record of split-field feeds, mapped, repaired and cleaned.
 
     Exact repeats are counted once; the shift decision of each feed is taken
-    over all its records, as the clean catalogue takes it.  Shared within the
-    application.
+    over all its records, as the clean catalogue takes it.  The plan is
+    shared within the application but not persisted: it is as large as the
+    raw records, so each job recomputes it from the scan.
     """
 
     def build() -> DataFrame:
@@ -70,7 +71,7 @@ def cleaned_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
         distinct = cleaning.distinct_records(tables.listing_rows(spark, tables_dir))
         return cleaning.cleaned_records(distinct, decisions, n_feeds)
 
-    return shared_frame(spark, "cleaned_records", _inputs(tables_dir, "listing_rows", "feed_files"), build)
+    return shared_frame(spark, "cleaned_records", _inputs(tables_dir, "listing_rows", "feed_files"), build, persist=False)
 
 
 def listings_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

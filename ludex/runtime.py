@@ -111,13 +111,17 @@ _SHARED: dict = {}
 _SHARED_LOCK = threading.Lock()
 
 
-def shared_frame(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
-    """A persisted frame shared by every job of this Spark application.
-
-    ``build`` runs once per application and input signature; the result is
-    persisted (memory, spilling to disk; lost blocks are recomputed from
-    lineage), so jobs that all start from it (the clean catalogue feeds every
-    mart) compute it once.  A change to any input rebuilds it.
+def shared_frame(
+    spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame], persist: bool = True
+) -> DataFrame:
+    """A frame shared by every job of this Spark application.
+
+    ``build`` runs once per application and input signature, so its plan is
+    built once.  With ``persist`` the result is also kept (memory, spilling to
+    disk; lost blocks are recomputed from lineage), so jobs that all start
+    from it (the clean catalogue feeds every mart) compute it once; frames as
+    large as the raw input are shared as plans only.  A change to any input
+    rebuilds it.
     """
     from pyspark import StorageLevel
 
@@ -129,6 +133,8 @@ def shared_frame(spark: SparkSession, name: str, inputs: Sequence[str], build: C
             return hit[1]
         if hit is not None:
             hit[1].unpersist()
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        df = build()
+        if persist:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
         _SHARED[key] = (sig, df)
         return df

@@ -1,4 +1,4 @@
-"""Hand-derived answers for the column rules, on small rows built here."""
+"""Hand-derived answers for the column rules, on small rows built here (made up for the tests)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""End-to-end behaviour of cleaning, marts and queries on small feeds built here."""
+"""End-to-end behaviour of cleaning, marts and queries on small feeds built here.
+
+Every feed, title and price below is made up for the tests.
+"""
 
 from __future__ import annotations
 

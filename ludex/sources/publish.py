@@ -106,12 +106,17 @@ def publish(
     ``fmt`` is ``parquet`` or ``csv``.  With ``single_file`` the output is one
     file of that name inside the version (one writer task; use it only for
     outputs meant to be one file).  ``version_tag`` names the version
-    deterministically, so a rerun of the same step rewrites the same version.
-    Returns the version's path.
+    deterministically: a rerun of the same step finds that version complete
+    and only makes it current again.  Returns the version's path.
     """
     spark = df.sparkSession
     version = new_version_name(version_tag)
     path = f"{target.rstrip('/')}/{version}"
+    if version_tag and is_complete(spark, path):
+        # A rerun of the same step: its output is already complete and the
+        # same, so it is only made current again.
+        _point_to(spark, target, version)
+        return path
     out = df.coalesce(1) if single_file else df
     writer = csv_writer(out) if fmt == "csv" else out.write
     writer.mode("overwrite").format(fmt).save(path)
@@ -125,6 +130,24 @@ def publish(
     return path
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    marker = _path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(_fs(spark, path).exists(marker))
+
+
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` unless an earlier, complete write is there.
+
+    For outputs that are a pure function of their step (a stream batch), a
+    replay finds the committed output and leaves it as it is.
+    """
+    spark = df.sparkSession
+    if is_complete(spark, path):
+        return
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Read the current version of ``target``; fails if nothing is published."""
     version = latest_version(spark, target)

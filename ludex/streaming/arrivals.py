@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ludex.functions import utc_date
 from ludex.runtime import broadcast_if_small
+from ludex.sources.publish import write_once
 from ludex.streaming.incremental import listing_stream
 
 # Grace period after the end of a delivery day.
@@ -90,11 +91,9 @@ class ArrivalCounter:
             F.count_if(F.col("late")).cast("long").alias("late_rows"),
         )
         # The batch id is the folder's partition value, not a data column.
-        counts.write.mode("overwrite").parquet(f"{self.state_dir}/counts/batch={batch_id}")
-        rows.where(F.col("late")).write.mode("overwrite").parquet(f"{self.state_dir}/late_rows/batch={batch_id}")
-        batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("overwrite").parquet(
-            f"{self.state_dir}/progress/batch={batch_id}"
-        )
+        write_once(counts, f"{self.state_dir}/counts/batch={batch_id}")
+        write_once(rows.where(F.col("late")), f"{self.state_dir}/late_rows/batch={batch_id}")
+        write_once(batch.agg(F.max("loaded_at").alias("max_loaded_at")), f"{self.state_dir}/progress/batch={batch_id}")
         before = self._clock(spark, batch_id - 1)
         now = self._clock(spark, batch_id)
         if now is None:
@@ -106,7 +105,7 @@ class ArrivalCounter:
         if before is not None:
             due = due & (closes > F.unix_micros(F.lit(before).cast("timestamp")))
         emitted = self.counts(spark, batch_id).where(due)
-        emitted.write.mode("overwrite").parquet(f"{self.state_dir}/emitted/batch={batch_id}")
+        write_once(emitted, f"{self.state_dir}/emitted/batch={batch_id}")
 
 
 def run_arrival_counts(spark: SparkSession, listing_path: str, feed_files: DataFrame, state_dir: str, files_per_batch=None):

@@ -33,7 +33,7 @@ from ludex.operators.headers import check_layouts, feed_layouts
 from ludex.plans import cleaning
 from ludex.plans.publishing import CLEAN_SCHEMA
 from ludex.runtime import BROADCAST_ROW_LIMIT
-from ludex.sources.publish import latest_version, publish, read_published
+from ludex.sources.publish import latest_version, publish, read_published, write_once
 from ludex.sources.tables import LISTING_ROWS_SCHEMA
 
 
@@ -117,7 +117,7 @@ class CatalogueUpdater:
         spark = batch.sparkSession
         rows = batch.select(*[f.name for f in LISTING_ROWS_SCHEMA.fields])
         # The batch id is the folder's partition value, not a data column.
-        rows.write.mode("overwrite").parquet(f"{self._landed()}/batch={batch_id}")
+        write_once(rows, f"{self._landed()}/batch={batch_id}")
         probe = rows.select(
             "feed_id",
             normalize_text(F.col("name")).alias("_name_text"),
@@ -128,7 +128,7 @@ class CatalogueUpdater:
             F.sum(parse_release_date("_name_text").isNotNull().cast("double")).alias("date_hits"),
             F.sum(F.col("_letter").cast("double")).alias("letter_hits"),
         )
-        stats.write.mode("overwrite").parquet(f"{self._stats()}/batch={batch_id}")
+        write_once(stats, f"{self._stats()}/batch={batch_id}")
 
         before, _ = self._decisions(spark, batch_id - 1)
         after, n_feeds = self._decisions(spark, batch_id)

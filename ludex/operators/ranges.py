@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_PER_BUCKET = 20
+# Upper bound on buckets: enough to spread any one group over many tasks,
+# small enough that the search expression stays compact in generated code.
+MAX_BUCKETS = 256
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Number of range buckets: the session's shuffle partition count."""
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    """Number of range buckets: the session's shuffle partition count, at most ``MAX_BUCKETS``."""
+    return min(max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1), MAX_BUCKETS)
 
 
 def _comparable(c: Column, dtype: T.DataType) -> Column:

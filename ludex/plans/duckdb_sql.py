@@ -761,6 +761,12 @@ SELECT e.Genre, e.ReleaseYear, CAST(count(*) AS BIGINT) AS games, {round_even('a
 FROM ex e JOIN m USING (Genre, ReleaseYear) GROUP BY e.Genre, e.ReleaseYear"""
 )
 
+APPROX_TOP_GENRES_SQL = with_clean(
+    f""", tokens AS (SELECT unnest({_labels()}) AS Genre FROM cleaned WHERE Name <> ''),
+counts AS (SELECT Genre, count(*) AS n FROM tokens GROUP BY Genre)
+SELECT Genre, CAST(n AS BIGINT) AS approx_count FROM counts WHERE n >= (SELECT sum(n) FROM counts) * 0.01"""
+)
+
 # The exported CSV read back: text never null (an empty field is empty text).
 EXPORT_CLEAN_CSV_SQL = with_clean(
     "SELECT Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
@@ -825,6 +831,7 @@ STATEMENTS = {
     "publisher_price_changes": PUBLISHER_PRICE_CHANGES_SQL,
     "catalog_freshness_by_source": CATALOG_FRESHNESS_BY_SOURCE_SQL,
     "genre_review_trend": GENRE_REVIEW_TREND_SQL,
+    "approx_top_genres": APPROX_TOP_GENRES_SQL,
     "incremental_clean_catalog": CLEAN_CATALOG_SQL,
     "streaming_free_vs_paid": FREE_VS_PAID_SQL,
     "streaming_arrivals_by_source": STREAMING_ARRIVALS_BY_SOURCE_SQL,

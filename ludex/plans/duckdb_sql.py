@@ -767,6 +767,22 @@ counts AS (SELECT Genre, count(*) AS n FROM tokens GROUP BY Genre)
 SELECT Genre, CAST(n AS BIGINT) AS approx_count FROM counts WHERE n >= (SELECT sum(n) FROM counts) * 0.01"""
 )
 
+RESOLVE_GAME_IDENTITY_SQL = with_distinct(
+    f""", edges AS (SELECT DISTINCT Name, {_strip('app_id')} AS app FROM listings
+               WHERE regexp_full_match({_strip('app_id')}, '[0-9]+')),
+links AS (SELECT DISTINCT a.Name AS n1, b.Name AS n2 FROM edges a JOIN edges b USING (app)),
+reach AS (
+  WITH RECURSIVE r(n, m) AS (
+    SELECT DISTINCT Name, Name FROM listings
+    UNION
+    SELECT r.n, links.n2 FROM r JOIN links ON links.n1 = r.m)
+  SELECT n, min(m) AS game_key FROM r GROUP BY n),
+sizes AS (SELECT game_key, count(*) AS names FROM reach GROUP BY game_key),
+apps AS (SELECT game_key, count(DISTINCT app) AS app_ids FROM reach JOIN edges ON edges.Name = reach.n GROUP BY game_key)
+SELECT n AS Name, game_key, CAST(names AS BIGINT) AS names, CAST(coalesce(app_ids, 0) AS BIGINT) AS app_ids
+FROM reach JOIN sizes USING (game_key) LEFT JOIN apps USING (game_key)"""
+)
+
 # The exported CSV read back: text never null (an empty field is empty text).
 EXPORT_CLEAN_CSV_SQL = with_clean(
     "SELECT Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews, NegativeReviews, "
@@ -832,6 +848,7 @@ STATEMENTS = {
     "catalog_freshness_by_source": CATALOG_FRESHNESS_BY_SOURCE_SQL,
     "genre_review_trend": GENRE_REVIEW_TREND_SQL,
     "approx_top_genres": APPROX_TOP_GENRES_SQL,
+    "resolve_game_identity": RESOLVE_GAME_IDENTITY_SQL,
     "incremental_clean_catalog": CLEAN_CATALOG_SQL,
     "streaming_free_vs_paid": FREE_VS_PAID_SQL,
     "streaming_arrivals_by_source": STREAMING_ARRIVALS_BY_SOURCE_SQL,

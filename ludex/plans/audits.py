@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ludex.functions import is_number_text, release_date_format, utc_date
 from ludex.operators.headers import feed_layouts, header_mapping_report
-from ludex.plans.cleaning import shift_statistics
 from ludex.runtime import broadcast_if_small
 
 _TRIM = r"(?U)^\s+|\s+$"
@@ -203,5 +202,4 @@ __all__ = [
     "late_row_report",
     "release_date_parse_audit",
     "price_parse_audit",
-    "shift_statistics",
 ]

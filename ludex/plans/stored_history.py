@@ -18,7 +18,6 @@ again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS

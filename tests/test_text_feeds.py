@@ -7,8 +7,6 @@ import io
 import os
 
 import duckdb
-import pytest
-from pyspark.sql import types as T
 
 from ludex.sources.tables import FEED_FILES_SCHEMA, FEED_LINES_SCHEMA
 from ludex.sources.text_feeds import scan_text_feeds

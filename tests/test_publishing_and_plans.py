@@ -24,9 +24,13 @@ def test_failed_write_keeps_previous_version(spark, tmp_path):
 
 def test_export_round_trip(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.001")
+    from ludex.plans.cleaning import catalogue_order
+
     back = jobs.export_clean_csv(spark, tables_dir).collect()
-    clean = jobs.clean_catalog_plan(spark, tables_dir).collect()
+    clean = jobs.clean_catalog_plan(spark, tables_dir).orderBy(*catalogue_order()).collect()
     assert len(back) == len(clean)
+    # One file, read back in file order: the catalogue order.
+    assert [r["Name"] for r in back] == [r["Name"] for r in clean]
     want = {r["Name"]: r for r in clean}
     for r in back:
         w = want[r["Name"]]

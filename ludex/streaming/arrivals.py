@@ -11,8 +11,10 @@ id so a replay rewrites the same files:
 * ``counts/batch=<id>``: on-time and late counts per (source, day);
 * ``late_rows/batch=<id>``: the late records themselves (the side output);
 * ``progress/batch=<id>``: the latest load time seen, the stream's clock;
-* ``emitted/batch=<id>``: the final counts of the days whose 48-hour
-  allowance passed during this batch (each day is emitted once).
+* ``emitted/batch=<id>``: the counts of the days whose 48-hour allowance
+  passed during this batch on the stream's clock (the latest load time
+  seen); each day is emitted once.  Records of a day that arrive after its
+  emission still count in the final per-day totals.
 """
 
 from __future__ import annotations

@@ -70,6 +70,16 @@ def test_arrival_counts_do_not_depend_on_order(spark, data_root, tmp_path):
     ).fetchall()
     a, b, na, nb = diff([tuple(r) for r in got.collect()], want)
     assert (na, nb) == (0, 0), (a, b)
+    # Each day is emitted at most once, when the stream's clock passes its
+    # allowance; with this shuffled arrival order, older rows can still come
+    # later, so emitted counts never exceed the final ones.
+    emitted = spark.read.parquet(str(tmp_path / "state" / "emitted")).collect()
+    keys = [(r["source"], r["day"]) for r in emitted]
+    assert len(keys) == len(set(keys))
+    final = {(r[0], r[1]): (r[2], r[3]) for r in want}
+    for r in emitted:
+        on_time, late = final[(r["source"], r["day"])]
+        assert r["on_time_rows"] <= on_time and r["late_rows"] <= late
 
 
 def test_feed_by_feed_merges_equal_the_batch_results(spark, data_root, tmp_path):

@@ -74,3 +74,25 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     n = jobs.clean_catalog_plan(spark, tables_dir).count()
     assert a == b
     assert abs(len(a) - n * 0.01) <= 5 * math.sqrt(n * 0.01 * 0.99)
+
+
+def test_approx_median_by_genre_within_rank_tolerance(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    from ludex.functions import genre_tokens
+    from pyspark.sql import functions as F
+
+    clean = jobs.clean_catalog_plan(spark, tables_dir)
+    rows = valid_price(clean).select(F.explode(genre_tokens(F.col("Genres"), True)).alias("g"), "Price").collect()
+    by_genre = {}
+    for r in rows:
+        by_genre.setdefault(r["g"], []).append(r["Price"])
+    got = {r["Genre"]: (r["games_count"], r["approx_median_price"]) for r in jobs.approx_median_price_by_genre(spark, tables_dir).collect()}
+    assert set(got) == set(by_genre)
+    for g, prices in by_genre.items():
+        prices.sort()
+        n = len(prices)
+        count, approx = got[g]
+        assert count == n
+        target = math.ceil(n / 2)
+        ranks = [i + 1 for i, p in enumerate(prices) if p == approx]
+        assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n)

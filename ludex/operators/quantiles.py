@@ -24,7 +24,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.operators.ranges import range_bucket
+from ludex.operators.ranges import range_buckets
 
 
 def exact_quantiles(
@@ -99,10 +99,17 @@ def _group_ranks(pairs: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def _split_ranks(pairs: DataFrame, keys: list[str], value: str, few_groups: bool) -> DataFrame:
-    """As ``_group_ranks``, with each group's values spread over range partitions."""
+    """As ``_group_ranks``, with each group's values spread over range partitions.
+
+    When the bucket sample shows the whole input is small (fewer pairs than
+    the sample size), no group can be large and the per-group ranking is used.
+    """
     # A deterministic range bucket of (group, value): every branch of the
     # plan agrees on it, and a large group spans many buckets.
-    ranged = pairs.withColumn("_pid", range_bucket(pairs, [*[F.col(k) for k in keys], F.col(value)]))
+    bucket, small = range_buckets(pairs, [*[F.col(k) for k in keys], F.col(value)])
+    if small:
+        return _group_ranks(pairs, keys, value)
+    ranged = pairs.withColumn("_pid", bucket)
     shares = ranged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_pw"))
     by_key = Window.partitionBy(*keys)
     before = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SAMPLE_PER_BUCKET = 20
+# Smallest sample drawn (rows reaching the driver: at most this or
+# SAMPLE_PER_BUCKET per bucket).  An input with fewer rows is sampled whole,
+# which also proves it small.
+SAMPLE_MIN = 10_000
 # Upper bound on buckets: enough to spread any one group over many tasks,
 # small enough that the search expression stays compact in generated code.
 MAX_BUCKETS = 256
@@ -54,6 +58,13 @@ def range_bucket(df: DataFrame, sort_cols: Sequence[Column], n: int | None = Non
     Runs one small job (the bottom-k hash sample).  Rows in bucket b sort
     before rows in bucket b+1; equal sort keys share a bucket.
     """
+    return range_buckets(df, sort_cols, n)[0]
+
+
+def range_buckets(df: DataFrame, sort_cols: Sequence[Column], n: int | None = None) -> tuple[Column, bool]:
+    """As ``range_bucket``, also telling whether ``df`` is small: True when the
+    sample holds every row, so the whole input has fewer rows than the
+    sample size."""
     n = n or bucket_count(df)
     keyed = df.select(*[c.alias(f"_k{i}") for i, c in enumerate(sort_cols)])
     types = [f.dataType for f in keyed.schema.fields]
@@ -62,11 +73,12 @@ def range_bucket(df: DataFrame, sort_cols: Sequence[Column], n: int | None = Non
     names = [f"_k{i}" for i in range(len(sort_cols))]
     row_key = F.struct(*[_comparable(c, t).alias(nm) for c, t, nm in zip(sort_cols, types, names)])
     if n <= 1:
-        return F.lit(0)
+        return F.lit(0), False
+    k = max(SAMPLE_PER_BUCKET * n, SAMPLE_MIN)
     hashed = keyed.withColumn("_h", F.xxhash64(*[F.col(nm) for nm in names]))
-    picked = hashed.orderBy("_h", *names).limit(SAMPLE_PER_BUCKET * n).drop("_h").collect()
+    picked = hashed.orderBy("_h", *names).limit(k).drop("_h").collect()
     if not picked:
-        return F.lit(0)
+        return F.lit(0), True
     sample = sorted(picked, key=_sort_key)
     bounds = []
     for i in range(1, n):
@@ -84,4 +96,4 @@ def range_bucket(df: DataFrame, sort_cols: Sequence[Column], n: int | None = Non
         mid = (lo + hi) // 2
         return F.when(row_key > literal(bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
 
-    return search(0, len(bounds))
+    return search(0, len(bounds)), len(picked) < k

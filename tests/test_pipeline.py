@@ -97,7 +97,15 @@ def test_median_matches_brute_force_on_skewed_groups(spark):
     rnd = random.Random(3)
     rows = [("hot", float(rnd.randint(0, 500))) for _ in range(3000)] + [(f"k{i}", float(rnd.randint(0, 9))) for i in range(200)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(7)
-    got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m", split_groups=True).collect()}
+    from ludex.operators import ranges
+
+    # A small sample size forces the split strategy on this small input.
+    old_min = ranges.SAMPLE_MIN
+    ranges.SAMPLE_MIN = 50
+    try:
+        got = {r["k"]: r["m"] for r in exact_median(df, ["k"], "v", "m", split_groups=True).collect()}
+    finally:
+        ranges.SAMPLE_MIN = old_min
     by_key = {}
     for k, v in rows:
         by_key.setdefault(k, []).append(v)
@@ -153,10 +161,15 @@ def test_sequences_split_a_hot_key_and_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, t long, p double, f int").repartition(5)
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
+    from ludex.operators import ranges
+
+    old_min = ranges.SAMPLE_MIN
+    ranges.SAMPLE_MIN = 50
     try:
         out = with_previous(df, "k", [F.col("t")], lag_cols=["p"], last_non_null=["p"], running_sum="f").collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+        ranges.SAMPLE_MIN = old_min
     got = {(r["k"], r["t"]): (r["_has_prev"], r["_prev_p"], r["_last_p"], r["_run_f"]) for r in out}
     by_key = {}
     for k, t, p, f in rows:

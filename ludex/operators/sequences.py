@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.operators.ranges import range_bucket
+from ludex.operators.ranges import range_buckets
 
 
 def with_previous(
@@ -49,7 +49,12 @@ def with_previous(
     ``order`` must be a total order within a key.
     """
     order = list(order)
-    ranged = df.withColumn("_pid", range_bucket(df, [F.col(key), *order]))
+    bucket, small = range_buckets(df, [F.col(key), *order])
+    if small:
+        # The sample held every row, so the whole input is small: one window
+        # per key is enough.
+        return _whole_key(df, key, order, lag_cols, last_non_null, running_sum)
+    ranged = df.withColumn("_pid", bucket)
     local = Window.partitionBy("_pid", key).orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
     upto = local.rowsBetween(Window.unboundedPreceding, 0)
@@ -95,3 +100,15 @@ def with_previous(
         final[f"_run_{running_sum}"] = F.col(f"_loc_run_{running_sum}") + F.col("_carry_sum")
     drop = [c for c in out.columns if c.startswith(("_lag_", "_loc_", "_part_", "_carry_", "_end_"))] + ["_pid", "_pos"]
     return out.withColumns(final).drop(*drop)
+
+
+def _whole_key(df, key, order, lag_cols, last_non_null, running_sum):
+    w = Window.partitionBy(key).orderBy(*order)
+    cols = {"_has_prev": F.lag(F.lit(1)).over(w).isNotNull()}
+    for c in lag_cols:
+        cols[f"_prev_{c}"] = F.lag(c).over(w)
+    for c in last_non_null:
+        cols[f"_last_{c}"] = F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    if running_sum:
+        cols[f"_run_{running_sum}"] = F.sum(running_sum).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumns(cols)

@@ -18,22 +18,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.components import connected_components
 from ludex.llm.storage import stored
 from ludex.llm.tiles import compare_in_groups, spanning_links
-from ludex.llm.words import mix, word_hashes
+from ludex.llm.words import mix, text_slices, word_hashes
 from ludex.runtime import broadcast_if_small
 
 PARTITIONS = 3
 SUBSETS = ((0, 1), (0, 2), (1, 2))
 #: A band reaches from a size to half as much again.
 BAND_RATIO = 1.5
-#: Words handled at once; longer documents are handled alone.
-WORDS_AT_ONCE = 1 << 19
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,16 +114,6 @@ def signatures(grams: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a bounded number of bytes, one row at least."""
-    sizes = np.array([n or 0 for n in pa.compute.binary_length(batch["text"]).to_pylist()], np.int64)
-    part = np.cumsum(sizes) // (WORDS_AT_ONCE * 6)
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(sizes)]])
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
-
-
 def _lists(values: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
     order = np.argsort(owners, kind="stable")
     offsets = np.searchsorted(owners[order], np.arange(n + 1)).astype(np.int32)
@@ -149,7 +136,7 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90) -> Da
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch):
                 grams, begins = ngram_sets(part["text"], n)
                 found, owners = signatures(grams, begins, percent)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(grams + np.uint64(s)))) for s in (1, 2)]
@@ -174,7 +161,7 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90) -> Da
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in text_slices(batch):
                 grams, begins = ngram_sets(part["text"], n)
                 rows = [grams[a:b].tobytes() for a, b in zip(begins, begins[1:])]
                 yield pa.RecordBatch.from_arrays([part["group_id"], part["doc_id"], pa.array(rows, pa.binary())], ["group_id", "id", "grams"])

@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludex.llm import exact_dedup, mixing, ngram_join, pieces
+from ludex.llm import exact_dedup, katz, language_crf, line_templates, mixing, near_vectors, ngram_join, pieces
 
 #: File of the SentencePiece model in the folder named by TOKENIZER_DIR.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -44,3 +45,29 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word sequences are 90% alike."""
     return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), n=3, percent=90)
+
+
+def katz_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Katz backoff scores of all documents, learned from nine tenths of them."""
+    learned = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return katz.katz_scores(_table(spark, tables_dir, "documents"), learned)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    field = language_crf.fit_to_sample(documents.where(~held_out))
+    labelled = language_crf.label_words(documents, field)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines whose template recurs across documents."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(documents)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of embeddings with the same label and a cosine of at least 0.98."""
+    return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))

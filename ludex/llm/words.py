@@ -11,12 +11,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The same word as a Java regular expression, for SQL functions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 #: Bytes looked at together; bounds the memory of a pass over a long text.
 WINDOW_BYTES = 1 << 18
+#: Text handled at once where whole texts are needed; a longer text is handled alone.
+SLICE_BYTES = 3 << 20
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
@@ -85,7 +88,7 @@ def word_bounds(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, np.uint64)
     at = np.arange(len(data), dtype=np.int32)
@@ -101,8 +104,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for a, b in windows(data, offsets):
         rows = offsets[np.searchsorted(offsets, a) : np.searchsorted(offsets, b)] - a
         starts, ends = word_bounds(data[a:b], rows)
-        hashes.append(_hashes(data[a:b], starts, ends))
+        hashes.append(hash_words(data[a:b], starts, ends))
         begins.append(starts + a)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets).astype(np.int64)
+
+
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts have about ``size`` bytes together, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)

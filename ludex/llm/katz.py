@@ -222,7 +222,10 @@ def _score_block(block: Block, answers: pd.DataFrame, model: Model, bits: int) -
 
 
 def _back_off(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sums of log10 alpha(h) for each document over its unseen bigrams in one range of histories."""
+    """Sums of log10 alpha(h) for each document over its unseen bigrams in one range of histories.
+
+    One row for each block that asks, its documents packed.
+    """
     join = lambda name, kind: [np.frombuffer(x, kind) for x in rows[name]]
     histories = join("histories", np.uint64)
     _, which = np.unique(np.concatenate(histories), return_inverse=True)
@@ -232,9 +235,18 @@ def _back_off(rows: pd.DataFrame) -> pd.DataFrame:
     start, out = 0, []
     for block, keys, asked, askers in zip(rows["block"], histories, join("asked", np.uint32), join("askers", np.uint32)):
         documents, place = np.unique(askers, return_inverse=True)
-        out.append(pd.DataFrame({"block": block, "document": documents.astype(int), "alpha": np.bincount(place, logs[start + asked.astype(int)], len(documents))}))
+        sums = np.bincount(place, logs[start + asked.astype(int)], len(documents))
+        out.append((block, documents.tobytes(), sums.tobytes()))
         start += len(keys)
-    return pd.concat(out)
+    return pd.DataFrame(out, columns=["block", "documents", "alphas"])
+
+
+def _add_alphas(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of a block's documents over all ranges."""
+    documents = np.frombuffer(b"".join(rows["documents"]), np.uint32).astype(int)
+    sums = np.bincount(documents, np.frombuffer(b"".join(rows["alphas"]), float))
+    found = np.unique(documents)
+    return pd.DataFrame({"block": rows["block"].iloc[0], "document": found, "alpha": sums[found]})
 
 
 def katz_scores(documents: DataFrame, trained: Column) -> DataFrame:
@@ -269,9 +281,11 @@ def katz_scores(documents: DataFrame, trained: Column) -> DataFrame:
     scored = blocks.groupBy("block").cogroup(counts.drop("statistics").groupBy("block")).applyInPandas(score, SCORED)
     scored = stored(scored, "scored")
     alphas = scored.where("document is null").groupBy("range").applyInPandas(
-        _back_off, "block bigint, document bigint, alpha double"
+        _back_off, "block bigint, documents binary, alphas binary"
+    )
+    alphas = alphas.where("octet_length(documents) > 0").groupBy("block").applyInPandas(
+        _add_alphas, "block bigint, document bigint, alpha double"
     )
-    alphas = alphas.groupBy("block", "document").agg(F.sum("alpha").alias("alpha"))
     return scored.where("document is not null").join(alphas, ["block", "document"], "left").select(
         "doc_id",
         "held_out",

@@ -33,7 +33,7 @@ STEPS = 60
 LANES = 256
 UNDETERMINED = "und"
 #: Bytes of text labelled together.
-TEXT_AT_ONCE = 2 << 20
+TEXT_AT_ONCE = 1 << 19
 
 
 def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from ludex.llm.storage import new_folder, stored
 from ludex.runtime import broadcast_if_small
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; the many small stores of a stream don't reserve disk space in advance.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,8 +65,9 @@ def digest_states(
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/states/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             states.writeStream.outputMode("update")
@@ -74,7 +78,8 @@ def digest_states(
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     columns = "digest string, newest struct<doc_id: bigint, locator: struct<file_path: string, row_index: bigint>>, copies bigint"
     written = spark.read.schema(f"{columns}, batch bigint").option("basePath", f"{folder}/states")
     last = F.max_by(F.struct("newest", "copies"), "batch").alias("last")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Segments that a task remembers, and rows of encoded output it holds at once.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 ROWS_AT_ONCE = 256
 
 ENCODED = "ids binary, bounds binary"

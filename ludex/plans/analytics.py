@@ -145,8 +145,8 @@ def top_rated_per_genre(clean: DataFrame, per_genre: int = 10) -> DataFrame:
     genre.  ``row_number() <= n`` lets Spark keep only the top rows of each
     genre before the shuffle.
     """
-    rows = explode_genres(reliably_reviewed(clean).select("Name", "Genres", "ReviewRatio", "TotalReviews"), True)
-    rows = rows.select("Genre", "Name", "ReviewRatio", "TotalReviews").dropDuplicates(["Genre", "Name"])
+    labels = F.array_distinct(genre_tokens(F.col("Genres"), drop_unknown=True))
+    rows = reliably_reviewed(clean).select(F.explode(labels).alias("Genre"), "Name", "ReviewRatio", "TotalReviews")
     w = Window.partitionBy("Genre").orderBy(F.col("ReviewRatio").desc(), F.col("TotalReviews").desc(), F.col("Name"))
     return (
         rows.withColumn("rank", F.row_number().over(w))
@@ -181,8 +181,9 @@ def publisher_release_activity(clean: DataFrame) -> DataFrame:
         .groupBy("Publisher", "ReleaseYear")
         .agg(F.count(F.lit(1)).alias("releases"))
     )
-    year = Window.partitionBy("ReleaseYear")
-    return counts.withColumn("year_share_pct", F.col("releases") / F.sum("releases").over(year) * 100)
+    years = counts.groupBy("ReleaseYear").agg(F.sum("releases").alias("_all"))
+    share = (F.col("releases") / F.col("_all") * 100).alias("year_share_pct")
+    return counts.join(years, "ReleaseYear").select("Publisher", "ReleaseYear", "releases", share)
 
 
 def genre_year_counts(clean: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def clean_fields(df: DataFrame) -> DataFrame:
             "IsFree": flag_free(F.col("Price")),
             "ReleaseYear": F.year("_release").cast("int"),
             "ReleaseMonth": F.month("_release").cast("int"),
-            "TotalReviews": F.col("PositiveReviews") + F.col("NegativeReviews"),
+            "TotalReviews": F.try_add("PositiveReviews", "NegativeReviews"),
         }
     ).withColumns(
         {

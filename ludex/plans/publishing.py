@@ -93,19 +93,32 @@ def publish_clean_table(spark: SparkSession, tables_dir: str, clean: DataFrame,
 
 
 def read_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored clean table under its declared schema; fails if none is published."""
+    """The stored clean table under its declared schema; fails if none is published.
+
+    Columns that the stored files lack are left out, not filled with nulls, so
+    that ``require_clean_columns`` can name them.
+    """
     target = clean_table_path(spark, tables_dir)
     if latest_version(spark, target) is None:
         raise FileNotFoundError(f"no clean table published at {target}; run clean_catalog first")
-    return read_published(spark, target, "parquet", CLEAN_SCHEMA)
+    present = set(read_published(spark, target).columns)
+    return read_published(spark, target, "parquet", T.StructType([f for f in CLEAN_SCHEMA.fields if f.name in present]))
 
 
 def publish_mart(spark: SparkSession, tables_dir: str, mart: str, df: DataFrame) -> DataFrame:
-    """Publish a mart as CSV with a header and return the published rows."""
+    """Publish a mart as CSV with a header and return the published rows.
+
+    A mart of several part files comes back in the order it was written: by
+    file, by split and by position, whichever files Spark reads together.
+    """
     target = mart_path(spark, tables_dir, mart)
     single = f"{mart}.csv" if mart in AGGREGATE_MARTS else None
     publish(df, target, "csv", single_file=single)
-    return read_published(spark, target, "csv", df.schema)
+    rows = read_published(spark, target, "csv", df.schema)
+    if single:
+        return rows
+    at = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return rows.withColumn("_at", at).orderBy("_at").drop("_at")
 
 
 # Marts published at the same time; Spark runs their jobs side by side.

@@ -1,14 +1,14 @@
 """Stored current-state catalogue and stored version history, merged feed by feed.
 
-Both tables are published with the list of feeds already merged into them.
-A run merges only the feeds not yet in that list:
+Both tables are published with a list of the feeds merged into them and a
+fingerprint of each feed's listings at that time.
 
-* the current-state catalogue upserts the new feeds' listings (a title's
-  latest listing in delivery order wins, so a late feed that comes earlier
-  in order never overrides a later listing);
-* the version history rebuilds the versions of just the titles the new
-  feeds touch, from all their listings, and replaces those titles' rows, so
-  the previous current version is closed (or a late listing splits a run).
+* Feeds not in the list are merged: the current-state catalogue upserts their
+  listings (a title's latest listing in delivery order wins), and the version
+  history rebuilds the versions of just the titles they touch.
+* When a merged feed has changed since, because records landed late or its
+  shift decision turned over, the table is rebuilt from all listings.  A
+  changed decision renames listings, so their old titles must go as well.
 
 The table is published before the feed list, and both merges are idempotent,
 so a run stopped between the two publishes simply merges the same feeds
@@ -18,62 +18,62 @@ again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS
 from ludex.plans.history import catalog_history_scd2, merge_latest
 from ludex.sources.publish import latest_version, publish, read_published
 
-_FEEDS_SCHEMA = T.StructType([T.StructField("feed_id", T.LongType())])
 _CURRENT_COLUMNS = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
 
 
-def _merged_feeds(spark: SparkSession, path: str) -> DataFrame | None:
-    if latest_version(spark, path) is None:
-        return None
-    return read_published(spark, path, "parquet", _FEEDS_SCHEMA)
+def _fingerprints(listings: DataFrame) -> DataFrame:
+    content = F.xxhash64("row_no", "loaded_at", *CLEAN_COLUMNS).cast("decimal(38,0)")
+    return listings.groupBy("feed_id").agg(F.count("*").alias("listings"), F.sum(content).alias("content"))
 
 
-def _new_listings(spark: SparkSession, listings: DataFrame, feeds_path: str) -> DataFrame | None:
-    """Listings of feeds not merged yet, or None when every feed is merged."""
-    done = _merged_feeds(spark, feeds_path)
-    if done is None:
-        return listings
-    fresh = listings.join(done, "feed_id", "left_anti")
-    return fresh if fresh.limit(1).count() else None
+def _to_merge(spark: SparkSession, listings: DataFrame, target: str) -> tuple[DataFrame | None, bool]:
+    """Listings to merge, None when there are none, and whether to start afresh."""
+    feeds_path = _feeds_path(target)
+    if latest_version(spark, target) is None or latest_version(spark, feeds_path) is None:
+        return listings, True
+    merged = read_published(spark, feeds_path)
+    if set(merged.columns) != {"feed_id", "listings", "content"}:
+        return listings, True
+    now = _fingerprints(listings).alias("n")
+    joined = now.join(merged.alias("m"), "feed_id", "full")
+    new, same = F.col("m.listings").isNull(), F.struct("n.listings", "n.content") == F.struct("m.listings", "m.content")
+    counts = joined.agg(F.count_if(new), F.count_if(~new & ~same)).first()
+    if counts[1]:
+        return listings, True
+    return (listings.join(merged, "feed_id", "left_anti") if counts[0] else None), False
 
 
-def _record_feeds(listings: DataFrame, feeds_path: str) -> None:
-    publish(listings.select("feed_id").distinct(), feeds_path, "parquet")
+def _feeds_path(target: str) -> str:
+    return f"{target.rstrip('/')}_feeds"
 
 
 def merge_current_catalog(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:
-    """Merge not-yet-merged feeds into the stored current-state catalogue and return it."""
-    feeds_path = f"{target.rstrip('/')}_feeds"
-    fresh = _new_listings(spark, listings, feeds_path)
+    """Merge what is new in ``listings`` into the stored current-state catalogue and return it."""
+    fresh, afresh = _to_merge(spark, listings, target)
     if fresh is not None:
-        if latest_version(spark, target) is None:
-            empty = spark.createDataFrame([], listings.select(*_CURRENT_COLUMNS).schema)
-            merged = merge_latest(empty, fresh)
-        else:
-            merged = merge_latest(read_published(spark, target), fresh)
+        empty = spark.createDataFrame([], listings.select(*_CURRENT_COLUMNS).schema)
+        merged = merge_latest(empty if afresh else read_published(spark, target), fresh)
         publish(merged.select(*_CURRENT_COLUMNS), target, "parquet")
-        _record_feeds(listings, feeds_path)
+        publish(_fingerprints(listings), _feeds_path(target), "parquet")
     return read_published(spark, target).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def merge_version_history(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:
-    """Merge not-yet-merged feeds into the stored version history and return it."""
-    feeds_path = f"{target.rstrip('/')}_feeds"
-    fresh = _new_listings(spark, listings, feeds_path)
+    """Merge what is new in ``listings`` into the stored version history and return it."""
+    fresh, afresh = _to_merge(spark, listings, target)
     if fresh is not None:
-        if latest_version(spark, target) is None:
+        if afresh:
             history = catalog_history_scd2(listings)
         else:
             touched = fresh.select("Name").distinct()
             rebuilt = catalog_history_scd2(listings.join(touched, "Name", "left_semi"))
-            kept = read_published(spark, target).join(touched, "Name", "left_anti")
-            history = kept.unionByName(rebuilt)
+            history = read_published(spark, target).join(touched, "Name", "left_anti").unionByName(rebuilt)
         publish(history, target, "parquet")
-        _record_feeds(listings, feeds_path)
+        publish(_fingerprints(listings), _feeds_path(target), "parquet")
     return read_published(spark, target)

@@ -34,7 +34,7 @@ def row_key() -> Column:
 
 def _words(line: Column) -> Column:
     fields = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
-    return F.split(F.trim(F.regexp_replace(fields, r"\s+", " ")), " ")
+    return F.split(F.trim(F.when(line.rlike(r"\d"), fields).otherwise(line)), r"\s+")
 
 
 def _lines(documents: DataFrame) -> DataFrame:

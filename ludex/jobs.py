@@ -254,8 +254,8 @@ def streaming_free_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _stream_state(spark, tables_dir, "streaming_free_vs_paid")
     result_path = f"{state}/free_vs_paid"
 
-    def update(clean: DataFrame, batch_id: int) -> None:
-        publish(adhoc.free_vs_paid(clean), result_path, "parquet", version_tag=f"batch-{batch_id:012d}")
+    def update(clean: DataFrame, version: str) -> None:
+        publish(adhoc.free_vs_paid(clean), result_path, "parquet", version_tag=version)
 
     run_incremental_clean(
         spark, tables.table_path(tables_dir, "listing_rows"), tables.feed_files(spark, tables_dir), state, on_update=update

@@ -244,24 +244,24 @@ def clean_catalog_from_records(cleaned: DataFrame) -> DataFrame:
     time and then the cleaned values, so the result never depends on the
     physical order of the input.
     """
-    titled = cleaned.where(F.col("Name") != "")
-    first = keep_first(titled, ["Name"], record_order())
-    return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
+    return first_listings(cleaned).drop("loaded_at")
+
+
+def first_listings(cleaned: DataFrame) -> DataFrame:
+    """The clean catalogue with each kept record's ``loaded_at``, which later merges need to settle ties."""
+    titled = cleaned.where(F.col("Name") != "").select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at")
+    return keep_first(titled, ["Name"], record_order())
 
 
 def upsert_first(current: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Merge newly cleaned records into a stored clean table.
+    """Merge newly cleaned records into a stored result of ``first_listings``.
 
     A new title is inserted; an existing title is replaced when the new
     record comes earlier in delivery order.  Equivalent to rebuilding the
     table from all records seen so far, at the cost of one keep-first over
     the table plus the batch.
     """
-    cols = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
-    stored = current.withColumn("loaded_at", F.lit(None).cast("timestamp")).select(*cols)
-    fresh = cleaned.where(F.col("Name") != "").select(*cols)
-    first = keep_first(stored.unionByName(fresh), ["Name"], record_order())
-    return first.select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at")
+    return first_listings(current.unionByName(cleaned.select(*current.columns)))
 
 
 def clean_catalog(listing_rows: DataFrame, feed_files: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ files and the stream's own checkpoint resumes where it stopped:
 * ``feed_stats/batch=<id>``: per-feed partial shift statistics of the batch;
   a feed's decision is taken over the sum of all its partials, so it is
   revised as more of its records arrive;
+* ``known_feeds/batch=<id>``: the feeds whose ``feed_files`` row was there;
 * ``clean/v-batch-<id>``: the clean table after the batch, made current by
   the version pointer (see ``ludex.sources.publish``).
 
+Records may land before their feed's row.  They wait in ``landed`` and are
+merged by the first batch that knows the feed, or at the end of a run that
+brought no new records.
+
 Normal batches upsert: the batch's cleaned records and the current table go
 through the same keep-first as the batch job, so a late record that comes
 earlier in delivery order replaces the kept one.  A batch that changes some
@@ -23,10 +28,12 @@ the batch clean catalogue.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludex.functions import normalize_text, parse_release_date
 from ludex.operators.headers import check_layouts, feed_layouts
@@ -36,6 +43,8 @@ from ludex.runtime import BROADCAST_ROW_LIMIT
 from ludex.sources.publish import latest_version, publish, read_published, write_once
 from ludex.sources.tables import LISTING_ROWS_SCHEMA
 
+_STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("loaded_at", T.TimestampType())])
+_FEED_SCHEMA = T.StructType([T.StructField("feed_id", T.LongType())])
 
 def listing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``listing_rows`` read as a stream of Parquet files.
@@ -60,8 +69,9 @@ class CatalogueUpdater:
         self,
         feed_files: DataFrame,
         state_dir: str,
-        on_update: Callable[[DataFrame, int], None] | None = None,
+        on_update: Callable[[DataFrame, str], None] | None = None,
     ):
+        """``on_update`` gets the clean table after each change and the name of its version."""
         self.state_dir = state_dir.rstrip("/")
         self.feeds = feed_files.where(F.col("format") == "fields").select("feed_id", "source", "delivered_at", "header")
         self.on_update = on_update
@@ -73,14 +83,15 @@ class CatalogueUpdater:
     def _stats(self) -> str:
         return f"{self.state_dir}/feed_stats"
 
+    def _known(self) -> str:
+        return f"{self.state_dir}/known_feeds"
+
     def clean_path(self) -> str:
         return f"{self.state_dir}/clean"
 
     # State -------------------------------------------------------------
     def _read_dir(self, spark: SparkSession, path: str, upto: int, schema) -> DataFrame:
         """Batches <= ``upto`` of a folder written as ``<path>/batch=<id>``."""
-        from pyspark.sql import types as T
-
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
         fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -91,8 +102,6 @@ class CatalogueUpdater:
 
     def _decisions(self, spark: SparkSession, upto: int) -> tuple[DataFrame, int]:
         """Feed decisions from the summed statistics of batches <= ``upto``."""
-        from pyspark.sql import types as T
-
         stats_schema = T.StructType(
             [
                 T.StructField("feed_id", T.LongType()),
@@ -112,6 +121,36 @@ class CatalogueUpdater:
         d = layouts.join(summed, "feed_id", "left")
         return cleaning.apply_shift_decision(d), n_feeds
 
+    def _waiting(self, spark: SparkSession, upto: int) -> DataFrame | None:
+        """Records of batches <= ``upto`` that landed before their feed was known and now can be merged."""
+        known = self._read_dir(spark, self._known(), upto, _FEED_SCHEMA)
+        landed = self._read_dir(spark, self._stats(), upto, _FEED_SCHEMA)
+        feeds = self.feeds.select("feed_id").join(landed, "feed_id", "left_semi").join(known, "feed_id", "left_anti")
+        if feeds.isEmpty():
+            return None
+        rows = self._read_dir(spark, self._landed(), upto, LISTING_ROWS_SCHEMA).drop("batch")
+        return rows.join(feeds, "feed_id", "left_semi")
+
+    def _publish(self, table: DataFrame, version: str) -> None:
+        spark = table.sparkSession
+        publish(table.select(*_STATE_SCHEMA.names), self.clean_path(), "parquet", version_tag=version)
+        if self.on_update is not None:
+            self.on_update(read_published(spark, self.clean_path(), "parquet", CLEAN_SCHEMA), version)
+
+    def merge_waiting(self, spark: SparkSession) -> None:
+        """Merge records whose feed became known after the last batch.
+
+        Merging a record again changes nothing, so the next batch may repeat it.
+        """
+        last = self._read_dir(spark, self._known(), 2**62, _FEED_SCHEMA).agg(F.max("batch")).first()[0]
+        waiting = self._waiting(spark, 2**62 if last is None else last)
+        if waiting is None:
+            return
+        decisions, n_feeds = self._decisions(spark, 2**62)
+        current = read_published(spark, self.clean_path(), "parquet", _STATE_SCHEMA)
+        fresh = cleaning.cleaned_records(waiting, decisions, n_feeds)
+        self._publish(cleaning.upsert_first(current, fresh), f"late-feeds-{uuid.uuid4().hex}")
+
     # Batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -143,14 +182,14 @@ class CatalogueUpdater:
         previous = latest_version(spark, self.clean_path())
         if flipped or previous is None:
             landed = self._read_dir(spark, self._landed(), batch_id, LISTING_ROWS_SCHEMA).drop("batch")
-            table = cleaning.clean_catalog_from_records(cleaning.cleaned_records(landed, after, n_feeds))
+            table = cleaning.first_listings(cleaning.cleaned_records(landed, after, n_feeds))
         else:
-            current = read_published(spark, self.clean_path(), "parquet", CLEAN_SCHEMA)
-            fresh = cleaning.cleaned_records(rows, after, n_feeds)
+            current = read_published(spark, self.clean_path(), "parquet", _STATE_SCHEMA)
+            waiting = self._waiting(spark, batch_id - 1)
+            fresh = cleaning.cleaned_records(rows if waiting is None else rows.unionByName(waiting), after, n_feeds)
             table = cleaning.upsert_first(current, fresh)
-        publish(table.select(*[f.name for f in CLEAN_SCHEMA.fields]), self.clean_path(), "parquet", version_tag=f"batch-{batch_id:012d}")
-        if self.on_update is not None:
-            self.on_update(read_published(spark, self.clean_path(), "parquet", CLEAN_SCHEMA), batch_id)
+        self._publish(table, f"batch-{batch_id:012d}")
+        write_once(self.feeds.select("feed_id"), f"{self._known()}/batch={batch_id}")
 
 
 def run_incremental_clean(
@@ -158,7 +197,7 @@ def run_incremental_clean(
     listing_path: str,
     feed_files: DataFrame,
     state_dir: str,
-    on_update: Callable[[DataFrame, int], None] | None = None,
+    on_update: Callable[[DataFrame, str], None] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Consume everything available in ``listing_path`` and return the maintained table.
@@ -177,6 +216,7 @@ def run_incremental_clean(
     query.awaitTermination()
     if latest_version(spark, updater.clean_path()) is None:
         return spark.createDataFrame([], CLEAN_SCHEMA)
+    updater.merge_waiting(spark)
     return read_published(spark, updater.clean_path(), "parquet", CLEAN_SCHEMA)
 
 

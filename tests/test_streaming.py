@@ -82,6 +82,28 @@ def test_arrival_counts_do_not_depend_on_order(spark, data_root, tmp_path):
         assert r["on_time_rows"] <= on_time and r["late_rows"] <= late
 
 
+def test_records_that_land_before_their_feeds_row_are_merged_once_it_comes(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    staged = _split_rows(tables_dir, str(tmp_path / "staged"), 2, seed=3)
+    os.makedirs(landing)
+    feeds = tables.feed_files(spark, tables_dir)
+    cols = [*cleaning.CLEAN_COLUMNS, *cleaning.LINEAGE_COLUMNS]
+    # A third of the feeds is known at first, two thirds in the second run, all in a third run without new records.
+    for known, file in ((feeds.where("feed_id % 3 = 0"), staged[0]), (feeds.where("feed_id % 3 < 2"), staged[1]), (feeds, None)):
+        if file:
+            os.rename(file, os.path.join(landing, os.path.basename(file)))
+        got = run_incremental_clean(spark, landing, known, f"{state}/clean")
+        counts = run_arrival_counts(spark, landing, known, f"{state}/arrivals")
+    want = cleaning.clean_catalog(tables.listing_rows(spark, tables_dir), feeds)
+    a, b, na, nb = diff([tuple(r) for r in got.select(*cols).collect()], [tuple(r) for r in want.select(*cols).collect()])
+    assert (na, nb) == (0, 0), (a, b)
+    matched = tables.listing_rows(spark, tables_dir).join(feeds.select("feed_id"), "feed_id").count()
+    assert counts.agg(F.sum(F.col("on_time_rows") + F.col("late_rows"))).first()[0] == matched
+
+
 def test_feed_by_feed_merges_equal_the_batch_results(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
 

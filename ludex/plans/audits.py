@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions import is_number_text, release_date_format, utc_date
 from ludex.operators.headers import feed_layouts, header_mapping_report
+from ludex.plans.cleaning import record_order
 from ludex.runtime import broadcast_if_small
 
 _TRIM = r"(?U)^\s+|\s+$"
@@ -120,8 +121,12 @@ def quarantine_rejected_listings(records: DataFrame, clean: DataFrame) -> DataFr
     # Joined on (title, feed, position): each kept row matches its own record,
     # so a title listed in many feeds never becomes one skewed join key.
     kept = clean.select("Name", "feed_id", "row_no", F.lit(True).alias("_kept"))
-    flagged = _flags(records).join(kept, ["Name", "feed_id", "row_no"], "left")
-    not_first = (~F.col("_blank_name")) & F.col("_kept").isNull()
+    # One position may have been loaded twice with different content; cleaning keeps the first load.
+    raw = sorted(c for c in records.columns if c.startswith("raw_"))
+    loads = Window.partitionBy("Name", "feed_id", "row_no").orderBy(*record_order(), *raw)
+    flagged = _flags(records).withColumn("_load", F.row_number().over(loads))
+    flagged = flagged.join(kept, ["Name", "feed_id", "row_no"], "left")
+    not_first = (~F.col("_blank_name")) & (F.col("_kept").isNull() | (F.col("_load") > 1))
     reasons = F.array_compact(
         F.array(
             *[

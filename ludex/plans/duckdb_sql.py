@@ -660,14 +660,15 @@ FROM flagged f JOIN eff e USING (feed_id) GROUP BY e.feed_id, e.source, e.delive
 )
 
 QUARANTINE_REJECTED_LISTINGS_SQL = with_distinct(
-    f""", flagged AS (SELECT *, {_FLAGS} FROM cleaned),
+    f""", flagged AS (
+  SELECT *, {_FLAGS}, row_number() OVER (PARTITION BY Name, feed_id, row_no ORDER BY {_ORDER}) AS load_no FROM cleaned),
 kept AS (SELECT Name, feed_id AS kfeed, row_no AS krow FROM clean)
 SELECT feed_id, row_no, source, raw_name, reasons FROM (
   SELECT f.feed_id, f.row_no, f.source, f.raw_name,
     list_filter([CASE WHEN bad_date THEN 'bad_date' END, CASE WHEN bad_negative THEN 'bad_negative' END,
                  CASE WHEN bad_positive THEN 'bad_positive' END, CASE WHEN bad_price THEN 'bad_price' END,
                  CASE WHEN blank_name THEN 'blank_name' END,
-                 CASE WHEN NOT blank_name AND NOT (f.feed_id = k.kfeed AND f.row_no = k.krow) THEN 'not_first' END],
+                 CASE WHEN NOT blank_name AND NOT (f.feed_id = k.kfeed AND f.row_no = k.krow AND load_no = 1) THEN 'not_first' END],
                 lambda x: x IS NOT NULL) AS reasons
   FROM flagged f LEFT JOIN kept k USING (Name))
 WHERE len(reasons) > 0"""

@@ -183,3 +183,20 @@ def test_sequences_split_a_hot_key_and_match_brute_force(spark):
             assert got[(k, t)] == want
             if p is not None:
                 last = p
+
+
+def test_records_not_set_aside_as_repeats_are_the_clean_catalogue(spark):
+    from ludex.plans import audits, cleaning
+
+    order = dict(delivered_at="2024-01-01", source="p", ReleaseDate="", ReleaseYear=None, EstimatedOwners="", Genres="", Publisher="")
+    counts = dict(PositiveReviews=0, NegativeReviews=0, raw_PositiveReviews="", raw_NegativeReviews="")
+    # The first position was loaded twice, with different prices.
+    loads = [("Duo", 1, "2024-01-01", 5.0), ("Duo", 1, "2024-01-02", 4.0), ("Duo", 2, "2024-01-01", 5.0), ("Solo", 3, "2024-01-01", 1.0)]
+    rows = [
+        dict(order, **counts, Name=n, raw_Name=n, feed_id=7, row_no=r, loaded_at=at, Price=p, raw_Price=str(p)) for n, r, at, p in loads
+    ]
+    types = {"feed_id": "long", "row_no": "long", "Price": "double", "ReleaseYear": "int", "PositiveReviews": "long", "NegativeReviews": "long"}
+    records = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{c} {types.get(c, 'string')}" for c in rows[0]))
+    clean = cleaning.keep_first(records, ["Name"], cleaning.record_order())
+    aside = audits.quarantine_rejected_listings(records, clean)
+    assert sorted((r.row_no, r.reasons) for r in aside.collect()) == [(1, ["not_first"]), (2, ["not_first"])]

@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m ludex <job> <tables_dir> [--show N]
+    python -m ludex <job> <tables_dir> [--set NAME=VALUE ...] [--show N]
 
 Runs ``ludex.jobs.<job>(spark, tables_dir)`` in a Spark session built from
 the environment (``spark-submit`` settings or a local default) and prints the
-first rows of its result.  ``python -m ludex --list`` lists the jobs.
+first rows of its result.  ``--set`` gives the job's own parameters, such as
+``max_price`` of ``search_games``.  ``python -m ludex --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import typing
+from collections.abc import Callable
 
 
 def _job_names() -> list[str]:
@@ -28,10 +31,27 @@ def _job_names() -> list[str]:
     return sorted(names)
 
 
+def _job_parameters(job: Callable, settings: list[str]) -> dict[str, object]:
+    """Values of ``NAME=VALUE`` settings, read as the types that ``job`` declares."""
+    hints = typing.get_type_hints(job)
+    known = list(inspect.signature(job).parameters)[2:]
+    values = {}
+    for setting in settings:
+        name, given, text = setting.partition("=")
+        if not given or name not in known:
+            raise ValueError(f"{setting!r} does not set one of: {', '.join(known) or 'no parameters'}")
+        kind = next((t for t in typing.get_args(hints[name]) if t is not type(None)), hints[name])
+        if kind is bool and text not in ("true", "false"):
+            raise ValueError(f"{name} is true or false, not {text!r}")
+        values[name] = text == "true" if kind is bool else kind(text)
+    return values
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ludex", description="Run a ludex job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding feed_files, listing_rows and feed_lines")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="parameter of the job; may repeat")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -47,8 +67,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from ludex import jobs
 
+    job = getattr(jobs, args.job)
+    try:
+        parameters = _job_parameters(job, args.set)
+    except ValueError as wrong:
+        parser.error(str(wrong))
     spark = SparkSession.builder.appName(f"ludex {args.job}").getOrCreate()
-    getattr(jobs, args.job)(spark, args.tables_dir).show(args.show, truncate=False)
+    job(spark, args.tables_dir, **parameters).show(args.show, truncate=False)
     return 0
 
 

@@ -67,17 +67,18 @@ def round_half_even(c: Column, places: int) -> Column:
     return F.rint(c * F.lit(factor)) / F.lit(float(factor))
 
 
-def exact_mean(c: Column, scale: int = 9) -> Column:
-    """Mean computed with an exact decimal sum; the result stays decimal.
+def exact_mean(c: Column, scale: int = 9, places: int | None = None) -> Column:
+    """Mean computed with an exact decimal sum, as a double.
 
     Prices are decimal text, so a decimal sum avoids the last-digit drift of a
-    floating point sum that would otherwise flip a rounding tie.  Round the
-    decimal with ``round_half_even`` or cast it to double for output.  A
-    group holding a value too large for the decimal (beyond 10^(38-scale))
+    floating point sum that would otherwise flip a rounding tie.  With
+    ``places`` the mean is rounded half to even while it is still a decimal.
+    A group holding a value too large for the decimal (beyond 10^(38-scale))
     falls back to a floating point mean, so no value is ever left out.
     """
     dec = f"decimal(38,{scale})"
     result = f"decimal(38,{min(scale + 4, 38)})"
     as_dec = c.try_cast(dec)
     fits = F.count(c) == F.count(as_dec)
-    return F.when(fits, F.avg(as_dec).cast(result)).otherwise(F.avg(c.cast("double")).try_cast(result))
+    output = lambda mean: mean.cast("double") if places is None else round_half_even(mean, places)
+    return F.when(fits, output(F.avg(as_dec).cast(result))).otherwise(output(F.avg(c.cast("double"))))

@@ -80,10 +80,18 @@ def listings_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_cleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every titled record with repeats counted each time."""
-    decisions, n_feeds = _feed_decisions(spark, tables_dir)
-    rows = cleaning.cleaned_records(tables.listing_rows(spark, tables_dir), decisions, n_feeds)
-    return rows.where(F.col("Name") != "")
+    """Every titled record with repeats counted each time.
+
+    Jobs whose result repeats cannot change start here: telling repeats apart
+    takes a shuffle of all records and reads their long descriptions.
+    """
+
+    def build() -> DataFrame:
+        decisions, n_feeds = _feed_decisions(spark, tables_dir)
+        rows = cleaning.cleaned_records(tables.listing_rows(spark, tables_dir), decisions, n_feeds)
+        return rows.where(F.col("Name") != "")
+
+    return shared_frame(spark, "all_cleaned_rows", _inputs(tables_dir, "listing_rows", "feed_files"), build, persist=False)
 
 
 def text_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,24 +120,24 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 
-def mart_pricing_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_pricing_by_season(spark: SparkSession, tables_dir: str, paid_only: bool = True) -> DataFrame:
     clean = publishing.require_clean_columns(clean_catalog_plan(spark, tables_dir), publishing.PRICING_REQUIRED)
-    return publishing.publish_mart(spark, tables_dir, marts.PRICING_BY_SEASON, marts.pricing_by_season_mart(clean))
+    return publishing.publish_mart(spark, tables_dir, marts.PRICING_BY_SEASON, marts.pricing_by_season_mart(clean, paid_only))
 
 
-def mart_pricing_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_pricing_by_month(spark: SparkSession, tables_dir: str, paid_only: bool = True) -> DataFrame:
     clean = publishing.require_clean_columns(clean_catalog_plan(spark, tables_dir), publishing.PRICING_REQUIRED)
-    return publishing.publish_mart(spark, tables_dir, marts.PRICING_BY_MONTH, marts.pricing_by_month_mart(clean))
+    return publishing.publish_mart(spark, tables_dir, marts.PRICING_BY_MONTH, marts.pricing_by_month_mart(clean, paid_only))
 
 
-def mart_review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_review_features(spark: SparkSession, tables_dir: str, min_total_reviews: int = 10) -> DataFrame:
     clean = publishing.require_clean_columns(clean_catalog_plan(spark, tables_dir), publishing.REVIEW_REQUIRED)
-    return publishing.publish_mart(spark, tables_dir, marts.REVIEW_FEATURES, marts.review_features_mart(clean))
+    return publishing.publish_mart(spark, tables_dir, marts.REVIEW_FEATURES, marts.review_features_mart(clean, min_total_reviews))
 
 
-def mart_genre_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_genre_reviews(spark: SparkSession, tables_dir: str, min_total_reviews: int = 10) -> DataFrame:
     clean = publishing.require_clean_columns(clean_catalog_plan(spark, tables_dir), publishing.REVIEW_REQUIRED)
-    return publishing.publish_mart(spark, tables_dir, marts.GENRE_REVIEWS, marts.genre_reviews_mart(clean))
+    return publishing.publish_mart(spark, tables_dir, marts.GENRE_REVIEWS, marts.genre_reviews_mart(clean, min_total_reviews))
 
 
 def mart_market_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,9 +150,9 @@ def mart_free_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish_mart(spark, tables_dir, marts.FREE_VS_PAID, marts.free_vs_paid_mart(clean))
 
 
-def mart_genre_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_genre_segments(spark: SparkSession, tables_dir: str, min_games_per_genre: int = 50) -> DataFrame:
     clean = publishing.require_clean_columns(clean_catalog_plan(spark, tables_dir), publishing.SEGMENT_REQUIRED)
-    return publishing.publish_mart(spark, tables_dir, marts.GENRE_SEGMENTS, marts.genre_segments_mart(clean))
+    return publishing.publish_mart(spark, tables_dir, marts.GENRE_SEGMENTS, marts.genre_segments_mart(clean, min_games_per_genre))
 
 
 def build_pricing_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,8 +183,10 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ad-hoc queries
 
 
-def search_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.search_games(clean_catalog_plan(spark, tables_dir))
+def search_games(
+    spark: SparkSession, tables_dir: str, max_price: float | None = None, name_contains: str | None = None, limit: int = 50
+) -> DataFrame:
+    return adhoc.search_games(clean_catalog_plan(spark, tables_dir), max_price, name_contains, limit)
 
 
 def pricing_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,24 +197,24 @@ def pricing_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adhoc.pricing_by_season(clean_catalog_plan(spark, tables_dir))
 
 
-def price_vs_review_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.price_vs_review_ratio(clean_catalog_plan(spark, tables_dir))
+def price_vs_review_ratio(spark: SparkSession, tables_dir: str, limit: int = 2000) -> DataFrame:
+    return adhoc.price_vs_review_ratio(clean_catalog_plan(spark, tables_dir), limit)
 
 
-def reviews_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.reviews_by_genre(clean_catalog_plan(spark, tables_dir))
+def reviews_by_genre(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
+    return adhoc.reviews_by_genre(clean_catalog_plan(spark, tables_dir), top_n)
 
 
-def reviews_by_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.reviews_by_publisher(clean_catalog_plan(spark, tables_dir))
+def reviews_by_publisher(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
+    return adhoc.reviews_by_publisher(clean_catalog_plan(spark, tables_dir), top_n)
 
 
 def free_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return adhoc.free_vs_paid(clean_catalog_plan(spark, tables_dir))
 
 
-def avg_price_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.avg_price_by_genre(clean_catalog_plan(spark, tables_dir))
+def avg_price_by_genre(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
+    return adhoc.avg_price_by_genre(clean_catalog_plan(spark, tables_dir), top_n)
 
 
 # ---------------------------------------------------------------- models
@@ -401,34 +411,34 @@ def sample_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_catalog_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge feeds not merged yet into the stored current-state catalogue; return it."""
     target = f"{output_root(spark, tables_dir)}/stored/v{STATE_VERSION}/current_catalog"
-    return stored_history.merge_current_catalog(spark, listings_plan(spark, tables_dir), target)
+    return stored_history.merge_current_catalog(spark, all_cleaned_rows(spark, tables_dir), target)
 
 
 def catalog_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge feeds not merged yet into the stored version history; return it."""
     target = f"{output_root(spark, tables_dir)}/stored/v{STATE_VERSION}/catalog_history"
-    return stored_history.merge_version_history(spark, listings_plan(spark, tables_dir), target)
+    return stored_history.merge_version_history(spark, all_cleaned_rows(spark, tables_dir), target)
 
 
 def price_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.price_change_history(listings_plan(spark, tables_dir))
+    return history.price_change_history(all_cleaned_rows(spark, tables_dir))
 
 
 def free_to_play_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.free_to_play_conversions(listings_plan(spark, tables_dir))
+    return history.free_to_play_conversions(all_cleaned_rows(spark, tables_dir))
 
 
 def feed_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     feeds = tables.feed_files(spark, tables_dir).where(F.col("format") == "fields").select("feed_id", "source", "delivered_at")
-    return history.feed_snapshot_diff(listings_plan(spark, tables_dir), feeds)
+    return history.feed_snapshot_diff(all_cleaned_rows(spark, tables_dir), feeds)
 
 
 def source_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.source_price_comparison(listings_plan(spark, tables_dir))
+    return history.source_price_comparison(all_cleaned_rows(spark, tables_dir))
 
 
 def source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.source_coverage(listings_plan(spark, tables_dir))
+    return history.source_coverage(all_cleaned_rows(spark, tables_dir))
 
 
 def duplicate_name_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,15 +450,15 @@ def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_game_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return identity.resolve_game_identity(listings_plan(spark, tables_dir))
+    return identity.resolve_game_identity(all_cleaned_rows(spark, tables_dir))
 
 
 def publisher_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.publisher_price_changes(listings_plan(spark, tables_dir))
+    return history.publisher_price_changes(all_cleaned_rows(spark, tables_dir))
 
 
 def catalog_freshness_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.catalog_freshness_by_source(listings_plan(spark, tables_dir))
+    return history.catalog_freshness_by_source(all_cleaned_rows(spark, tables_dir))
 
 
 def genre_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

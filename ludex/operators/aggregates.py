@@ -43,7 +43,7 @@ def value_stats(
     keys = list(keys)
     aggs = [F.count(F.lit(1)).alias(count_name)]
     if mean_name:
-        aggs.append(exact_mean(F.col(value), mean_scale).alias(mean_name))
+        aggs.append(exact_mean(F.col(value), mean_scale, places).alias(mean_name))
     if min_name:
         aggs.append(F.min(value).alias(min_name))
     if max_name:
@@ -64,7 +64,8 @@ def value_stats(
         if not name:
             continue
         c = F.col(name)
-        cols.append((round_half_even(c, places) if places is not None else c.cast("double")).alias(name))
+        rounded = places is None or name == mean_name
+        cols.append((c.cast("double") if rounded else round_half_even(c, places)).alias(name))
     return base.select(*cols)
 
 

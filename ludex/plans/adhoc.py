@@ -72,7 +72,7 @@ def price_vs_review_ratio(clean: DataFrame, limit: int = 2000) -> DataFrame:
 def _ratio_summary(rows: DataFrame, key: str, top_n: int) -> DataFrame:
     base = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("games_count"),
-        exact_mean(F.col("ReviewRatio"), 18).alias("avg_review_ratio"),
+        exact_mean(F.col("ReviewRatio"), 18, places=3).alias("avg_review_ratio"),
     )
     # The median is only needed for the groups that make the cut.
     top = top_groups(base, "games_count", key, clamp(top_n, 5, 100))
@@ -89,7 +89,7 @@ def _ratio_summary(rows: DataFrame, key: str, top_n: int) -> DataFrame:
         .select(
             key,
             "games_count",
-            round_half_even(F.col("avg_review_ratio"), 3).alias("avg_review_ratio"),
+            "avg_review_ratio",
             round_half_even(F.col("median_review_ratio"), 3).alias("median_review_ratio"),
         )
         .orderBy(F.col("games_count").desc(), F.col(key))
@@ -129,7 +129,7 @@ def avg_price_by_genre(clean: DataFrame, top_n: int = 25) -> DataFrame:
     rows = explode_genres(clean.where(F.col("Price").isNotNull()).select("Genres", "Price"), drop_unknown=False).select(
         "Genre", "Price"
     )
-    base = rows.groupBy("Genre").agg(F.count(F.lit(1)).alias("games_count"), exact_mean(F.col("Price")).alias("avg_price"))
+    base = rows.groupBy("Genre").agg(F.count(F.lit(1)).alias("games_count"), exact_mean(F.col("Price"), places=2).alias("avg_price"))
     top = top_groups(base, "games_count", "Genre", clamp(top_n, 5, 100))
     med = exact_median(rows.join(F.broadcast(top.select("Genre")), "Genre", "left_semi"), ["Genre"], "Price", "median_price")
     return (
@@ -137,7 +137,7 @@ def avg_price_by_genre(clean: DataFrame, top_n: int = 25) -> DataFrame:
         .select(
             "Genre",
             "games_count",
-            round_half_even(F.col("avg_price"), 2).alias("avg_price"),
+            "avg_price",
             round_half_even(F.col("median_price"), 2).alias("median_price"),
         )
         .orderBy(F.col("games_count").desc(), F.col("Genre"))

@@ -55,9 +55,9 @@ def review_density_by_price_band(clean: DataFrame) -> DataFrame:
     rows = valid_price(clean).withColumn("PriceBand", price_band(F.col("Price")))
     base = rows.groupBy("PriceBand").agg(
         F.count(F.lit(1)).alias("games_count"),
-        exact_mean(F.col("TotalReviews")).cast("double").alias("avg_total_reviews"),
+        exact_mean(F.col("TotalReviews")).alias("avg_total_reviews"),
         F.count("ReviewRatio").alias("rated_games"),
-        exact_mean(F.col("ReviewRatio"), 18).cast("double").alias("avg_review_ratio"),
+        exact_mean(F.col("ReviewRatio"), 18).alias("avg_review_ratio"),
     )
     med = exact_median(rows.select("PriceBand", "TotalReviews"), ["PriceBand"], "TotalReviews", "median_total_reviews")
     return base.join(med, "PriceBand", "left").select(
@@ -211,16 +211,14 @@ def genre_season_cube(clean: DataFrame) -> DataFrame:
     exploded = explode_genres(paid, drop_unknown=True)
     by_genre = (
         exploded.rollup("Genre", "ReleaseSeason")
-        .agg(F.count(F.lit(1)).alias("releases"), exact_mean(F.col("Price")).alias("_avg"))
+        .agg(F.count(F.lit(1)).alias("releases"), exact_mean(F.col("Price"), places=2).alias("avg_price"))
         .where(F.col("Genre").isNotNull())
     )
     by_season = paid.rollup("ReleaseSeason").agg(
-        F.count(F.lit(1)).alias("releases"), exact_mean(F.col("Price")).alias("_avg")
-    )
-    by_season = by_season.select(F.lit(None).cast("string").alias("Genre"), "ReleaseSeason", "releases", "_avg")
-    return by_genre.unionByName(by_season).select(
-        "Genre", "ReleaseSeason", "releases", round_half_even(F.col("_avg"), 2).alias("avg_price")
+        F.count(F.lit(1)).alias("releases"), exact_mean(F.col("Price"), places=2).alias("avg_price")
     )
+    by_season = by_season.select(F.lit(None).cast("string").alias("Genre"), "ReleaseSeason", "releases", "avg_price")
+    return by_genre.unionByName(by_season).select("Genre", "ReleaseSeason", "releases", "avg_price")
 
 
 def reviews_by_owner_range(clean: DataFrame) -> DataFrame:
@@ -228,7 +226,7 @@ def reviews_by_owner_range(clean: DataFrame) -> DataFrame:
     base = clean.groupBy("EstimatedOwners").agg(
         F.count(F.lit(1)).alias("games_count"),
         F.count("ReviewRatio").alias("rated_games"),
-        exact_mean(F.col("ReviewRatio"), 18).cast("double").alias("avg_review_ratio"),
+        exact_mean(F.col("ReviewRatio"), 18).alias("avg_review_ratio"),
     )
     med = exact_median(
         clean.select("EstimatedOwners", "TotalReviews"), ["EstimatedOwners"], "TotalReviews", "median_total_reviews"

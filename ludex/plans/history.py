@@ -1,8 +1,9 @@
 """Listing history: every cleaned listing of a title over time.
 
 Input is the cleaned listings (every record of split-field feeds after
-header mapping, shift repair and cleaning, exact repeats counted once,
-titled records only), in delivery order ``(delivered_at, feed_id, row_no)``.
+header mapping, shift repair and cleaning, titled records only), in delivery
+order ``(delivered_at, feed_id, row_no)``.  Exact repeats of a record change
+only ``duplicate_name_report``, which needs them counted once.
 """
 
 from __future__ import annotations

@@ -91,20 +91,20 @@ def genre_reviews_mart(clean: DataFrame, min_total_reviews: int = 10) -> DataFra
     ).select("Genre", "Price", "ReviewRatio", "TotalReviews")
     base = rows.groupBy("Genre").agg(
         F.count(F.lit(1)).alias("games_count"),
-        exact_mean(F.col("ReviewRatio"), 18).alias("avg_review_ratio"),
-        exact_mean(F.col("Price")).alias("avg_price"),
-        exact_mean(F.col("TotalReviews")).alias("avg_total_reviews"),
+        exact_mean(F.col("ReviewRatio"), 18, places=3).alias("avg_review_ratio"),
+        exact_mean(F.col("Price"), places=2).alias("avg_price"),
+        exact_mean(F.col("TotalReviews"), places=1).alias("avg_total_reviews"),
     )
     meds = exact_medians(rows, ["Genre"], {"median_review_ratio": "ReviewRatio", "median_price": "Price"})
     out = base.join(meds, "Genre", "left")
     return out.select(
         "Genre",
         "games_count",
-        round_half_even(F.col("avg_review_ratio"), 3).alias("avg_review_ratio"),
+        "avg_review_ratio",
         round_half_even(F.col("median_review_ratio"), 3).alias("median_review_ratio"),
-        round_half_even(F.col("avg_price"), 2).alias("avg_price"),
+        "avg_price",
         round_half_even(F.col("median_price"), 2).alias("median_price"),
-        round_half_even(F.col("avg_total_reviews"), 1).alias("avg_total_reviews"),
+        "avg_total_reviews",
     ).orderBy(F.col("games_count").desc(), F.col("Genre"))
 
 
@@ -158,7 +158,7 @@ def segment_metrics(rows: DataFrame, key: str) -> DataFrame:
         F.count_if(F.col("IsFree")).alias("free_games"),
         F.count_if(paid).alias("_paid"),
         F.count_if(F.col("Price") >= PREMIUM_PRICE).alias("_premium"),
-        exact_mean(F.when(paid, F.col("Price"))).alias("_avg_paid"),
+        exact_mean(F.when(paid, F.col("Price")), places=2).alias("_avg_paid"),
     )
     med = exact_median(rows.where(paid), [key], "Price", "_median_paid")
     out = base.join(med, key, "left")
@@ -170,7 +170,7 @@ def segment_metrics(rows: DataFrame, key: str) -> DataFrame:
         F.col("free_games").cast("long"),
         free_pct.alias("free_pct"),
         round_half_even(F.lit(100.0) - free_pct, 2).alias("paid_pct"),
-        F.when(has_paid, round_half_even(F.col("_avg_paid"), 2)).alias("avg_price_paid"),
+        F.when(has_paid, F.col("_avg_paid")).alias("avg_price_paid"),
         F.when(has_paid, round_half_even(F.col("_median_paid"), 2)).alias("median_price_paid"),
         F.when(has_paid, F.col("_paid").cast("long")).alias("paid_games"),
         F.when(

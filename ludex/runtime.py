@@ -18,9 +18,19 @@ OUTPUT_DIR_CONF = "ludex.output.dir"
 # once projected) stay far below it; anything larger is joined by shuffle.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Inputs below this size that arrive in fewer splits than there are cores are
-# spread round-robin before the per-record work; larger inputs never are.
-SPREAD_MAX_BYTES = 1 << 30
+
+def warehouse_folder(spark: SparkSession, setting: str) -> str:
+    """The ``ludex`` folder of the session's warehouse, for when ``setting`` is unset.
+
+    On a cluster a warehouse on the machine's own disk is not shared with the
+    executors, so the job stops and names the setting to use.
+    """
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ludex"
+    sc = spark.sparkContext
+    scheme = sc._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(sc._jsc.hadoopConfiguration()).getUri().getScheme()
+    if scheme == "file" and not sc.master.startswith("local"):
+        raise ValueError(f"{folder} is not shared by the cluster: set {setting} to a folder that is")
+    return folder
 
 
 def output_root(spark: SparkSession, tables_dir: str) -> str:
@@ -32,7 +42,7 @@ def output_root(spark: SparkSession, tables_dir: str) -> str:
     """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ludex"
+        base = warehouse_folder(spark, OUTPUT_DIR_CONF)
     clean = tables_dir.rstrip("/")
     tag = re.sub(r"[^A-Za-z0-9._-]", "_", clean.rsplit("/", 1)[-1]) or "tables"
     digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
@@ -51,7 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ludex/_checkpoints"
+        configured = warehouse_folder(spark, "spark.checkpoint.dir") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -68,19 +78,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small scan that arrived in fewer splits than the cluster has cores.
+    """Spread a scan that arrived in fewer splits than the cluster has cores.
 
-    A small input stored as a single row group would otherwise be cleaned by
-    one task; it is redistributed round-robin so the per-record work uses
-    every core.  Inputs of ``SPREAD_MAX_BYTES`` or more (by the optimizer's
-    size estimate, the file sizes for a scan) are returned unchanged, so a
-    large table is never shuffled just to be spread.
+    An input stored as a single row group would otherwise be cleaned by one
+    task; it is redistributed round-robin so the per-record work uses every
+    core.  Tables with a split for every core are returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def input_signature(spark: SparkSession, paths: Sequence[str]) -> tuple:

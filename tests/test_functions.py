@@ -114,8 +114,8 @@ def test_exact_mean_keeps_values_beyond_the_decimal_range(spark):
     from ludex.functions import exact_mean
 
     df = spark.createDataFrame([("a", 2.675), ("a", 2.675), ("b", 1e35), ("b", 1.0)], "k string, v double")
-    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean(F.col("v")).cast("double").alias("m")).collect()}
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean(F.col("v")).alias("m")).collect()}
     assert got["a"] == 2.675
-    assert got["b"] is None or got["b"] > 1e34
-    rounded = df.where("k = 'a'").agg(round_half_even(exact_mean(F.col("v")), 2)).collect()[0][0]
-    assert rounded == 2.68
+    assert got["b"] == 5e34
+    rounded = df.groupBy("k").agg(exact_mean(F.col("v"), places=2)).collect()
+    assert dict(map(tuple, rounded)) == {"a": 2.68, "b": 5e34}

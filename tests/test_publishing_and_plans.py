@@ -54,3 +54,22 @@ def test_cleaning_plan_stays_on_the_jvm_and_prunes_descriptions(spark, data_root
     assert "WindowGroupLimit" in plan
     scans = [line for line in plan.splitlines() if "listing_rows" in line]
     assert scans and all("about" not in line for line in scans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "price_change_history",
+        "free_to_play_conversions",
+        "feed_snapshot_diff",
+        "source_price_comparison",
+        "source_coverage",
+        "publisher_price_changes",
+        "catalog_freshness_by_source",
+    ],
+)
+def test_listing_history_does_not_read_descriptions(spark, data_root, name):
+    frame = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("about" not in line for line in schemas)

@@ -38,8 +38,8 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of similar ones."""
-    similar = stored(ngram_join.similar_documents(docs), "similar")
+    """Keep the document with the smallest id of every group whose sets of five-word sequences are 80% alike."""
+    similar = stored(ngram_join.similar_documents(docs, n=5, percent=80), "similar")
     repeated = similar.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
     kept = docs.join(broadcast_if_small(repeated), F.col("doc_id") == F.col("_id"), "left_anti")
     twice = similar.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 and _id is not null")

@@ -7,6 +7,11 @@ holds at most one difference; then two of its three partitions are the same in
 both sets.  Hashes of the set's content in two partitions of a group are its
 signatures: similar sets share one for certain.
 
+Below ``LEAST_PARTITIONED`` percent the partitions would be so small that many
+are empty, and unlike sets would agree in those.  There the signatures are runs
+of successive n-grams in hash order: differences are so few that they leave a
+run of a known length whole.
+
 Sets that share signatures, directly or through others, form a family, and
 exact similarities are computed within families only.
 """
@@ -31,6 +36,10 @@ PARTITIONS = 3
 SUBSETS = ((0, 1), (0, 2), (1, 2))
 #: A band reaches from a size to half as much again.
 BAND_RATIO = 1.5
+LEAST_PARTITIONED = 90
+#: About as many runs of a large set are signatures, those with the smallest
+#: hashes.  Similar sets share some 80 of them on average at 80 percent.
+RUNS = 192
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +123,33 @@ def signatures(grams: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(found), np.concatenate(owners)
 
 
+def run_signatures(grams: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of successive n-grams of sets, with the set that each belongs to.
+
+    D differences cut the C common n-grams of two sets into at most D + 1 runs,
+    so one has C / (D + 1) or more.  That reaches the long run length for all
+    but small unions, whose sets have short runs too.
+    """
+    sizes = np.diff(begins)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    after = begins[1:][owner] - np.arange(len(grams))
+    long, short = -(-percent // (100 - percent)), max(1, -(-percent // (200 - 2 * percent)))
+    small = 100 * (long - 1) // (percent - (long - 1) * (100 - percent))
+    found, owners = [], []
+    for length, most in ((long, None), (short, small)):
+        codes = np.full(len(grams), length, np.uint64)
+        for k in range(min(length, len(grams))):
+            codes[: len(grams) - k] = mix(codes[: len(grams) - k] * np.uint64(0x9E3779B97F4A7C15) + grams[k:])
+        if most is None:
+            taken = (codes >> np.uint64(11)) * 2.0**-53 * sizes[owner] < RUNS
+        else:
+            taken = sizes[owner] <= most
+        taken &= after >= length
+        found.append(codes[taken])
+        owners.append(owner[taken])
+    return np.concatenate(found), np.concatenate(owners)
+
+
 def _lists(values: np.ndarray, owners: np.ndarray, n: int) -> pa.Array:
     order = np.argsort(owners, kind="stable")
     offsets = np.searchsorted(owners[order], np.arange(n + 1)).astype(np.int32)
@@ -133,12 +169,13 @@ def similar_documents(documents: DataFrame, n: int = 3, percent: int = 90) -> Da
     besides ``doc_id`` and ``text`` are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    sign = signatures if percent >= LEAST_PARTITIONED else run_signatures
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 grams, begins = ngram_sets(part["text"], n)
-                found, owners = signatures(grams, begins, percent)
+                found, owners = sign(grams, begins, percent)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(grams + np.uint64(s)))) for s in (1, 2)]
                 content = [pa.array((x[begins[1:]] - x[begins[:-1]]).view(np.int64)) for x in sums]
                 sizes = pa.array(np.diff(begins).astype(np.int64))

@@ -35,13 +35,13 @@ def test_components(spark):
     assert found == smallest_reachable({i for x in plain for i in x}, plain)
 
 
-def grams(text):
+def grams(text, n=3):
     words = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
-    return set(zip(words, words[1:], words[2:])) if len(words) > 2 else {tuple(words)} - {()}
+    return set(zip(*(words[k:] for k in range(n)))) if len(words) >= n else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 8])
-def test_similar_documents(spark, monkeypatch, tile_rows):
+@pytest.mark.parametrize("tile_rows, n, percent", [(1024, 3, 90), (8, 3, 90), (1024, 5, 80)])
+def test_similar_documents(spark, monkeypatch, tile_rows, n, percent):
     monkeypatch.setattr(tiles.compare_in_groups, "__defaults__", (tile_rows,))
     chance = random.Random(3)
     texts = [None, "", " \n", "one", "One", "two words", "two  Words", "x " * 50]
@@ -56,17 +56,30 @@ def test_similar_documents(spark, monkeypatch, tile_rows):
     rows = [(i * 3, t, "clash") for i, t in enumerate(texts)] + [(None, texts[-1], None)]
     rows.append(rows[10])
     frame = spark.createDataFrame(rows, "doc_id long, text string, signature string")
-    sets = {i: grams(t) for i, t, _ in rows if i is not None}
-    links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    sets = {i: grams(t, n) for i, t, _ in rows if i is not None}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     expected = smallest_reachable(sets, links)
     assert len(links) > 30
-    found = ngram_join.similar_documents(frame).collect()
+    found = ngram_join.similar_documents(frame, n, percent).collect()
     assert len(found) == len(rows)
     for r in found:
         assert r.doc_id is None or (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), expected[r.doc_id])
     assert ngram_join.similar_documents(frame.limit(0)).count() == 0
 
 
+def test_runs_are_shared_by_all_similar_sets():
+    chance = np.random.default_rng(7)
+    for percent in (50, 75, 80, 85):
+        for union in [*range(2, 40), 100, 400, 3000]:
+            for _ in range(20):
+                every = np.sort(chance.integers(1, 1 << 63, union).astype(np.uint64))
+                lost = chance.permutation(union)[: union * (100 - percent) // 100]
+                cut = chance.integers(0, len(lost) + 1)
+                a, b = np.delete(every, lost[:cut]), np.delete(every, lost[cut:])
+                found, owner = ngram_join.run_signatures(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent)
+                assert len(lost) == 0 or set(found[owner == 0]) & set(found[owner == 1])
+
+
 def test_near_duplicate_vectors(spark):
     chance = np.random.default_rng(5)
     rows = []

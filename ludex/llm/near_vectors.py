@@ -4,8 +4,10 @@ A pass gives each vector the signs of its products with random directions,
 concatenated into one number, and sorts all vectors by it.  Vectors at a small
 angle agree in the leading signs more often than not, so they come to lie
 close together, and only neighbours within a bounded window are compared.
-Verified pairs of all passes are united into components; inside a component
-every pair is then compared, so the counts of links are exact.
+Verified pairs of all passes are united into components.  The denser a label,
+the more passes a pair needs to meet, so passes are repeated until new ones
+join no more components.  Inside a component every pair is then compared, so
+the counts of links are exact.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from ludex.llm.components import connected_components
 from ludex.llm.storage import stored
 from ludex.llm.tiles import compare_in_groups, spanning_links
 
-PASSES = 16
+#: Passes made at a time.  The last ones find nothing new, so there are twice as many at least.
+PASSES = 8
 SIGNS = 48
 #: Neighbours compared with each other; windows overlap by half.
 WINDOW_ROWS = 256
@@ -39,13 +42,13 @@ def sign_keys(vectors: np.ndarray, passes: int, seed: int = 0) -> np.ndarray:
     return signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
 
 
-def _sorted_windows(classes: DataFrame, passes: int) -> DataFrame:
+def _sorted_windows(classes: DataFrame, passes: int, seed: int) -> DataFrame:
     """``id, window`` of every class in every pass; a class lies in two windows."""
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, part in frame.groupby(frame.vector.map(len)):
-                yield pd.DataFrame({"id": part.id, "kind": part.kind, "keys": list(sign_keys(_unit(part.vector), passes))})
+                yield pd.DataFrame({"id": part.id, "kind": part.kind, "keys": list(sign_keys(_unit(part.vector), passes, seed))})
 
     found = classes.select("id", "kind", "vector").mapInPandas(keys, "id bigint, kind bigint, keys array<bigint>")
     order = ["pass", "kind", "key", "id"]
@@ -71,7 +74,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes:
     and ``kept`` marks the row that has it.  Vectors that are null, zero, or
     hold null or non-finite components, and rows without an id, link with
     nothing, nor do vectors of different lengths.  Equal vectors are compared
-    once for all of them.  Rows that repeat an id are vectors of their own.
+    once for all of them.  ``passes`` are made at a time.  Rows that repeat an id are vectors of their own.
     Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"), "label")
@@ -91,9 +94,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, passes:
             found += spanning_links(ids, ids, linked) if linked.any() else []
         return pd.DataFrame([(a, b) for a, b in found if a != b], columns=["a", "b"])
 
-    windows = _sorted_windows(classes, passes).join(classes.select("id", "kind", "vector"), "id")
-    links = windows.groupBy("window").applyInPandas(compare_window, "a bigint, b bigint")
-    components = stored(connected_components(links).withColumnRenamed("component_id", "group_id"), "components")
+    components, joined, before, seed = None, -1, None, 0
+    while joined != before:
+        windows = _sorted_windows(classes, passes, seed).join(classes.select("id", "kind", "vector"), "id")
+        links = windows.groupBy("window").applyInPandas(compare_window, "a bigint, b bigint")
+        links = links if components is None else links.union(components)
+        components = stored(connected_components(links).toDF("id", "group_id"), "components")
+        before, joined, seed = joined, components.where("id != group_id").count(), seed + 1
 
     def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         linked = _unit(left.vector) @ _unit(right.vector).T >= threshold

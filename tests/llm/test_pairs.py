@@ -98,3 +98,17 @@ def test_near_duplicate_vectors(spark):
         assert (r.n_links, r.component_id) == (sum(r.vec_id in x for x in links), expected[r.vec_id])
         assert r.kept == (r.vec_id == r.component_id)
     assert near_vectors.near_duplicate_vectors(frame.where(F.lit(False))).count() == 0
+
+
+def test_vectors_of_a_dense_label_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "WINDOW_ROWS", 4)
+    chance = np.random.default_rng(6)
+    # Cosines are about 0.8 within the label, and 0.985 in pairs.
+    vectors = np.ones(64) + chance.normal(size=(1500, 64)) * 0.5
+    vectors = np.concatenate([vectors, vectors[:300] + chance.normal(size=(300, 64)) * 0.195])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(frame).collect()}
+    assert expected.sum() > 300
+    assert [found[i] for i in range(len(vectors))] == expected.tolist()

@@ -205,13 +205,13 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> Field:
 
 
 def fit_to_sample(documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS) -> Field:
-    """Fit a field to the ``documents_per_language`` whole documents of each language that a hash of the text picks."""
+    """Fit a field to the ``documents_per_language`` different whole texts of each language that a hash of the text picks."""
     labelled = documents.where("text is not null and lang is not null")
     top = [r[0] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
     picked = labelled.where(F.col("lang").isin(top)).select("lang", "text", F.xxhash64("text").alias("h"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    hashes = picked.drop("text").withColumn("place", place).where(F.col("place") <= documents_per_language)
-    sample = picked.join(F.broadcast(hashes.select("lang", "h").distinct()), ["lang", "h"]).dropDuplicates(["lang", "h"])
+    hashes = picked.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= documents_per_language)
+    sample = picked.join(F.broadcast(hashes.select("lang", "h")), ["lang", "h"]).dropDuplicates(["lang", "h"])
     rows = sorted(sample.select("lang", "text").collect())
     return fit([r.text for r in rows], [r.lang for r in rows])
 

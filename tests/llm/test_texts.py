@@ -99,6 +99,13 @@ def test_languages_of_switched_text(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_crf, "fit", lambda texts, labels: sorted(zip(labels, texts)))
+    rows = [(f"text {i}", lang) for i in range(5) for lang in ("aa", "bb") for _ in range(9)]
+    sample = language_crf.fit_to_sample(spark.createDataFrame(rows, "text string, lang string"), 4)
+    assert len(set(sample)) == len(sample) == 8
+
+
 def test_archives_read_the_same_in_ranges_of_any_size(spark):
     html = ["a" * 200, "é" * 150, "", None, "short", "short", "WARC/1.1\r\n\r\n" * 9, "\x1f" * 300]
     rows = [(i, f"http://x.example/{i} \r\n", html[i % len(html)]) for i in range(40)] + [(None, None, "a" * 200)]

@@ -1,11 +1,14 @@
 """Lines that recur across documents with changing fields, by a template tree of fixed depth.
 
 The tree parses a line by its number of words and then by its first words;
-words with digits count as variable from the start.  The lines of a leaf are
-compared word by word: a place where no word is in the majority is a variable
-field.  Where enough places are constant, the lines that agree in them share
-one template, all other lines are templates of their own.  A template found in
-many documents is dropped from all but the first of them.
+words with digits count as variable from the start.  A leaf holds any number
+of templates, and unrelated lines besides.  In each place after the first
+words, a line's word counts as often as the leaf's lines have it there.  The
+constant words of a template are all as frequent as the template itself, so
+the words of a line that are not much rarer than its constant places must be
+are its template, and the others are fields.
+
+A template found in many documents is dropped from all but the first of them.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ FIELD = "<*>"
 #: Shorter lines recur by chance and stay.
 LEAST_WORDS = 4
 LEAST_DOCUMENTS = 10
-#: Share of a leaf's lines with the same word that makes a place constant, and
-#: share of constant places that makes a leaf one template.
-MAJORITY = 0.5
+#: Share of the places after the first words that must be constant in a template.
 LEAST_CONSTANT = 0.6
+#: A word this much rarer than a line's least frequent necessary constant is a field.
+MAJORITY = 0.5
 
 
 def row_key() -> Column:
@@ -33,47 +36,59 @@ def row_key() -> Column:
 
 
 def _words(line: Column) -> Column:
-    fields = F.regexp_replace(line, r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
-    return F.split(F.trim(F.when(line.rlike(r"\d"), fields).otherwise(line)), r"\s+")
+    return F.split(F.trim(line), r"\s+")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``document, at, words, leaf, line`` of every line that is long enough."""
+    """``document, at, words, leaf, line, fixed`` of every line that is long enough.
+
+    ``fixed`` is the number of words without digits.
+    """
     lines = documents.where("text is not null").select(
         row_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "text")
     )
-    lines = lines.select("document", "at", _words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    digits = F.col("text").rlike(r"\d")
+    fields = F.when(digits, F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)).otherwise(F.col("text"))
+    lines = lines.select("document", "at", "text", _words(fields).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    lines = lines.withColumn("fixed", F.size(F.array_remove("words", FIELD)))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, FIRST_WORDS)).alias("leaf")
-    return lines.select("*", leaf, F.xxhash64("words").alias("line"))
+    return lines.select("document", "at", "fixed", "words", leaf, F.xxhash64("words").alias("line"))
 
 
 def _templates(lines: DataFrame) -> DataFrame:
-    """``line, template`` for lines that share a template with others of their leaf."""
+    """``line, template, constants`` for lines that may share a template with others of their leaf."""
+    lines = lines.where(F.col("fixed") >= LEAST_WORDS)
     distinct = stored(lines.groupBy("leaf", "line").agg(F.first("words").alias("words")), "leaf-lines")
-    leaves = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1")
-    words = distinct.join(leaves, "leaf").select("leaf", "lines", F.posexplode("words").alias("place", "word"))
-    counts = words.groupBy("leaf", "lines", "place", "word").agg(F.count("*").alias("n"))
-    top = counts.groupBy("leaf", "lines", "place").agg(F.max(F.struct("n", "word")).alias("top"))
-    constant = F.when(F.col("top.n") > F.col("lines") * MAJORITY, F.col("top.word")).otherwise(FIELD)
-    places = top.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", constant.alias("word")))).alias("places"))
-    pattern = places.select("leaf", F.col("places.word").alias("pattern"))
-    fixed = F.size(F.filter("pattern", lambda w: w != FIELD))
-    pattern = pattern.where(fixed >= F.size("pattern") * LEAST_CONSTANT)
-    agrees = F.forall(F.arrays_zip("words", "pattern"), lambda p: (p["pattern"] == FIELD) | (p["pattern"] == p["words"]))
-    return distinct.join(pattern, "leaf").where(agrees).select("line", F.xxhash64("leaf", "pattern").alias("template"))
+    leaves = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1").select("leaf")
+    first = F.size(F.array_remove(F.slice("words", 1, FIRST_WORDS), FIELD)).alias("first")
+    words = distinct.join(leaves, "leaf").select("leaf", "line", first, F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    words = words.where((F.col("place") >= FIRST_WORDS) & (F.col("word") != FIELD))
+    shared = words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).where("n > 1")
+    words = words.join(broadcast_if_small(stored(shared, "shared-words")), ["leaf", "place", "word"])
+    common = F.sort_array(F.collect_list(F.struct("n", "place", "word")), asc=False).alias("common")
+    found = words.groupBy("leaf", "line", "first", "size").agg(common)
+    needed = F.ceil((F.col("size") - FIRST_WORDS) * LEAST_CONSTANT).cast("int")
+    found = found.where(F.size("common") >= needed).withColumn("least", F.get("common", needed - 1)["n"] * MAJORITY)
+    constant = F.filter("common", lambda w: w["n"] > F.col("least"))
+    constant = F.array_sort(F.transform(constant, lambda w: F.struct(w["place"].alias("place"), w["word"].alias("word"))))
+    found = found.select("leaf", "line", "first", constant.alias("constant"))
+    found = found.select("line", F.xxhash64("leaf", "constant").alias("template"), (F.col("first") + F.size("constant")).alias("constants"))
+    return found.where(F.col("constants") >= LEAST_WORDS)
 
 
 def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """``document, places``: the numbers of the lines to drop from each document, from 0."""
     lines = _lines(documents)
-    narrow = stored(lines.select("document", "at", "leaf", "line"), "lines")
-    spread = lambda rows, by: rows.groupBy(by, "document").agg(F.lit(1).alias("one")).groupBy(by).agg(
-        F.count("*").alias("documents"), F.min("document").alias("first")
+    narrow = stored(lines.select("document", "at", "leaf", "line", "fixed"), "lines")
+    spread = lambda rows, by: rows.groupBy(by, "document").agg(F.max("fixed").alias("fixed")).groupBy(by).agg(
+        F.count("*").alias("documents"), F.min("document").alias("first"), F.max("fixed").alias("fixed")
     ).where(F.col("documents") >= least_documents)
     leaves = stored(spread(narrow, "leaf").select("leaf"), "leaves")
     templates = stored(_templates(lines.join(broadcast_if_small(leaves), "leaf")), "templates")
     narrow = narrow.join(broadcast_if_small(leaves), "leaf").join(broadcast_if_small(templates), "line", "left")
-    narrow = stored(narrow.select("document", "at", F.coalesce("template", "line").alias("template")), "templated")
+    narrow = stored(
+        narrow.select("document", "at", F.coalesce("template", "line").alias("template"), F.coalesce("constants", "fixed").alias("fixed")), "templated"
+    )
     recurring = spread(narrow, "template").select("template", "first")
     dropped = narrow.join(broadcast_if_small(stored(recurring, "recurring")), "template").where("document != first")
     return dropped.groupBy("document").agg(F.collect_set("at").alias("places"))

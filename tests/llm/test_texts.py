@@ -142,6 +142,26 @@ def test_lines_with_changing_fields_are_dropped_from_all_but_one(spark):
         assert r.text == text
 
 
+def test_which_lines_recur(spark):
+    letters = lambda *key: hashlib.sha256(repr(key).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+    words = lambda n, *key: " ".join(letters(k, *key)[:6] for k in range(n))
+    short = words(5, "short")
+    rows = []
+    for i in range(12):
+        lines = {
+            "short": short if i < 9 else None,
+            "one": f"Read more about {words(1, i, 1)} in our free weekly letter",
+            "other": f"Read more about {words(1, i, 2)} at any of these shops",
+        }
+        # Many unrelated lines with the length and first words of the two templates.
+        lines |= {f"alone {k}": f"Read more about {words(6, i, k)}" for k in range(10)}
+        rows += [(i, kind, line) for kind, line in lines.items() if line]
+    texts = [(i, "\n".join(line for j, _, line in rows if i == j)) for i in range(12)]
+    found = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    dropped = {(i, kind) for i, kind, line in rows if line not in found[i]}
+    assert dropped == {(i, kind) for i in range(1, 12) for kind in ("one", "other")}
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": [500] * 40, "b": [30] * 30, "c": [7, 0, 900], None: [100] * 9}
     rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_n in sizes.items() for n in all_n)]

@@ -9,6 +9,8 @@ the words of a line that are not much rarer than its constant places must be
 are its template, and the others are fields.
 
 A template found in many documents is dropped from all but the first of them.
+Lines with too few words without digits, such as rows of numbers, are compared by their
+exact text.
 """
 
 from __future__ import annotations
@@ -51,8 +53,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     fields = F.when(digits, F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)).otherwise(F.col("text"))
     lines = lines.select("document", "at", "text", _words(fields).alias("words")).where(F.size("words") >= LEAST_WORDS)
     lines = lines.withColumn("fixed", F.size(F.array_remove("words", FIELD)))
+    words = F.when(F.col("fixed") >= LEAST_WORDS, F.col("words")).otherwise(_words(F.col("text")))
+    lines = lines.select("document", "at", "fixed", words.alias("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, FIRST_WORDS)).alias("leaf")
-    return lines.select("document", "at", "fixed", "words", leaf, F.xxhash64("words").alias("line"))
+    return lines.select("*", leaf, F.xxhash64("words").alias("line"))
 
 
 def _templates(lines: DataFrame) -> DataFrame:

@@ -150,6 +150,8 @@ def test_which_lines_recur(spark):
     for i in range(12):
         lines = {
             "short": short if i < 9 else None,
+            "numbers": f"{i} {i * 7} {i * 5} {i + 3} {i + 9}",
+            "start": f"This is the {words(2, i)}",
             "one": f"Read more about {words(1, i, 1)} in our free weekly letter",
             "other": f"Read more about {words(1, i, 2)} at any of these shops",
         }

@@ -8,8 +8,9 @@ constant words of a template are all as frequent as the template itself, so
 the words of a line that are not much rarer than its constant places must be
 are its template, and the others are fields.
 
-A template found in many documents is dropped from all but the first of them.
-Lines with too few words without digits, such as rows of numbers, are compared by their
+Long templates are dropped from all but the first of their documents, short
+ones, which can recur by chance, only if they are found in many.  Lines with
+too few words without digits, such as rows of numbers, are compared by their
 exact text.
 """
 
@@ -25,6 +26,8 @@ FIRST_WORDS = 3
 FIELD = "<*>"
 #: Shorter lines recur by chance and stay.
 LEAST_WORDS = 4
+#: Lines with fewer constant words than ``LONG_WORDS`` must recur in ``LEAST_DOCUMENTS``, others in two.
+LONG_WORDS = 8
 LEAST_DOCUMENTS = 10
 #: Share of the places after the first words that must be constant in a template.
 LEAST_CONSTANT = 0.6
@@ -84,9 +87,10 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     """``document, places``: the numbers of the lines to drop from each document, from 0."""
     lines = _lines(documents)
     narrow = stored(lines.select("document", "at", "leaf", "line", "fixed"), "lines")
+    least = F.when(F.col("fixed") >= LONG_WORDS, min(2, least_documents)).otherwise(least_documents)
     spread = lambda rows, by: rows.groupBy(by, "document").agg(F.max("fixed").alias("fixed")).groupBy(by).agg(
         F.count("*").alias("documents"), F.min("document").alias("first"), F.max("fixed").alias("fixed")
-    ).where(F.col("documents") >= least_documents)
+    ).where(F.col("documents") >= least)
     leaves = stored(spread(narrow, "leaf").select("leaf"), "leaves")
     templates = stored(_templates(lines.join(broadcast_if_small(leaves), "leaf")), "templates")
     narrow = narrow.join(broadcast_if_small(leaves), "leaf").join(broadcast_if_small(templates), "line", "left")
@@ -99,8 +103,10 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
 
 
 def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``documents`` without the lines whose template recurs in ``least_documents`` documents or more.
+    """``documents`` without the lines whose template recurs across documents.
 
+    Templates of ``LONG_WORDS`` constant words recur from the second document
+    on, shorter ones from ``least_documents``.
     The document with the smallest id keeps its lines, so of many copies one
     stays whole.  All columns stay, with ``text`` shortened and
     ``dropped_lines`` added.  Lines end at line feeds; lines of fewer than

@@ -145,10 +145,11 @@ def test_lines_with_changing_fields_are_dropped_from_all_but_one(spark):
 def test_which_lines_recur(spark):
     letters = lambda *key: hashlib.sha256(repr(key).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
     words = lambda n, *key: " ".join(letters(k, *key)[:6] for k in range(n))
-    short = words(5, "short")
+    passage, short = words(50, "passage"), words(5, "short")
     rows = []
     for i in range(12):
         lines = {
+            "passage": passage if i < 2 else None,
             "short": short if i < 9 else None,
             "numbers": f"{i} {i * 7} {i * 5} {i + 3} {i + 9}",
             "start": f"This is the {words(2, i)}",
@@ -161,7 +162,7 @@ def test_which_lines_recur(spark):
     texts = [(i, "\n".join(line for j, _, line in rows if i == j)) for i in range(12)]
     found = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     dropped = {(i, kind) for i, kind, line in rows if line not in found[i]}
-    assert dropped == {(i, kind) for i in range(1, 12) for kind in ("one", "other")}
+    assert dropped == {(1, "passage")} | {(i, kind) for i in range(1, 12) for kind in ("one", "other")}
 
 
 def test_mix_meets_its_targets(spark):

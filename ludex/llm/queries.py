@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a corpus folder.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame over all
-rows of its table: ``documents``, ``embeddings`` or ``pages`` as Parquet.
+rows of its table: ``documents``, ``embeddings`` or ``labels`` as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import exact_dedup, katz, language_crf, line_templates, mixing, near_vectors, ngram_join, pieces
+from ludex.llm import (
+    exact_dedup,
+    katz,
+    language_crf,
+    line_templates,
+    mixing,
+    near_vectors,
+    neighbour_quality,
+    ngram_join,
+    pieces,
+    source_divergence,
+    whitening,
+)
 
 #: File of the SentencePiece model in the folder named by TOKENIZER_DIR.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -71,3 +83,19 @@ def lines_without_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of embeddings with the same label and a cosine of at least 0.98."""
     return near_vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source lies from the others of its language, and the terms it is known by."""
+    return source_divergence.source_divergences(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading principal components of all embeddings, with variance one."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return neighbour_quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), held_out)

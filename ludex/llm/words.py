@@ -94,6 +94,10 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     at = np.arange(len(data), dtype=np.int32)
     at[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(data)))).astype(np.int32)
     values = _BYTE_VALUE[data] * _POWER[at & (_POWERS - 1)]
+    if (ends - starts).max() > _POWERS:  # stretches of a long word weigh differently
+        stretch = np.arange((int(at.max()) >> _POWERS.bit_length() - 1) + 1, dtype=np.uint64)
+        weight = np.where(stretch > 0, mix(stretch) | np.uint64(1), np.uint64(1))
+        values *= weight[at >> _POWERS.bit_length() - 1]
     return mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
 
 

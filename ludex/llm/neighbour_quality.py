@@ -23,7 +23,7 @@ from ludex.llm.words import hash_words, mix, text_bytes, text_slices, windows, w
 from ludex.runtime import broadcast_if_small
 
 #: Labelled documents learned from at most, drawn by a hash of their ids.
-SAMPLE_TEXTS = 8192
+SAMPLE_TEXTS = 4096
 #: Columns that word shapes are hashed to, and dimensions of the latent-semantic space.
 FEATURES, DIMENSIONS = 1024, 48
 #: Votes on each text, and texts compared with the sample at once.
@@ -87,7 +87,7 @@ class Neighbours:
     def __init__(self, counts: np.ndarray, labels: np.ndarray):
         self.prior = float(labels.mean()) if len(labels) else 0.5
         present = (counts > 0).sum(axis=0)
-        self.weights = np.log((1 + len(counts)) / (1 + present)) + 1
+        self.weights = (np.log((1 + len(counts)) / (1 + present)) + 1).astype(np.float32)
         weighted = self._weighted(counts)
         values, vectors = np.linalg.eigh(weighted.T @ weighted)
         self.axes = vectors[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)

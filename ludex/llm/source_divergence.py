@@ -29,7 +29,7 @@ LEAST_DOCUMENTS = 3
 #: Terms listed for each source.
 TOP_TERMS = 200
 #: Text whose terms are counted together before they are sent.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 #: Sources compared in one block, and counts of terms in one block.
 TILE_SOURCES = 256
 BLOCK_COUNTS = 1 << 18

@@ -17,6 +17,7 @@ from ludex.plans import (
     approx,
     audits,
     cleaning,
+    csv_catalog,
     history,
     identity,
     marts,
@@ -303,6 +304,12 @@ def clean_catalog_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*cleaning.CLEAN_COLUMNS, *cleaning.LINEAGE_COLUMNS)
 
 
+def clean_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The clean catalogue of a CSV file or a folder of CSV files, published."""
+    catalogue = csv_catalog.csv_catalog(spark, path, f"{output_root(spark, path)}/csv_records")
+    return publishing.publish_table(spark, path, publishing.CSV_TABLE, catalogue)
+
+
 # ---------------------------------------------------------------- analytics
 
 

@@ -20,6 +20,7 @@ from ludex.sources.publish import latest_version, publish, read_published
 
 CLEAN_TABLE = "games_clean"
 ALL_FEEDS_TABLE = "games_clean_all_feeds"
+CSV_TABLE = "games_clean_csv"
 QUARANTINE_TABLE = "quarantined_listings"
 
 # The stored clean table: the fourteen clean columns, the kept record's

@@ -57,7 +57,7 @@ def test_malformed_records(spark, tmp_path):
     assert [(r["app_id"], r["name"], r["release_date"]) for r in two] == [("1", "x", "p"), ("2", "y", "q")]
 
 
-def _python_scan(lines_by_feed):
+def python_scan(lines_by_feed):
     """Independent reading of the same rules with Python's csv module."""
     out = {}
     for feed_id, lines in lines_by_feed.items():
@@ -89,7 +89,7 @@ def test_scan_matches_python_csv_on_delivered_feeds(spark, data_root, tmp_path):
     by_feed = {}
     for feed_id, _, line in rows:
         by_feed.setdefault(feed_id, []).append(line)
-    want = _python_scan(by_feed)
+    want = python_scan(by_feed)
     got = {}
     for r in jobs.scan_text_feeds(spark, tables_dir).orderBy("feed_id", "record_no").collect():
         got.setdefault(r["feed_id"], []).append(tuple(r[2:]))
@@ -98,7 +98,7 @@ def test_scan_matches_python_csv_on_delivered_feeds(spark, data_root, tmp_path):
         assert got[feed_id] == want[feed_id]
 
 
-def test_catalogue_of_all_feeds_matches_sql_over_python_scan(spark, data_root):
+def test_catalogue_of_all_feeds_matches_sql_overpython_scan(spark, data_root):
     import pandas as pd
 
     from compare import diff
@@ -115,7 +115,7 @@ def test_catalogue_of_all_feeds_matches_sql_over_python_scan(spark, data_root):
     by_feed = {}
     for feed_id, _, line in lines:
         by_feed.setdefault(feed_id, []).append(line)
-    scanned = _python_scan(by_feed)
+    scanned = python_scan(by_feed)
     cols = ["app_id", "name", "release_date", "estimated_owners", "price", "about", "genres", "publisher", "positive", "negative"]
     text_rows = pd.DataFrame(
         [(f, i + 1, *rec) for f, recs in scanned.items() for i, rec in enumerate(recs)], columns=["feed_id", "row_no", *cols]
@@ -150,7 +150,7 @@ def test_row_count_check_counts_kept_text_records(spark, data_root):
     by_feed = {}
     for feed_id, _, line in lines:
         by_feed.setdefault(feed_id, []).append(line)
-    text_counts = {f: len(r) for f, r in _python_scan(by_feed).items()}
+    text_counts = {f: len(r) for f, r in python_scan(by_feed).items()}
     field_counts = dict(
         con.execute(
             f"SELECT feed_id, count(DISTINCT row_no) FROM read_parquet('{tables_dir}/listing_rows.parquet') GROUP BY 1"

@@ -24,6 +24,8 @@ from ludex.runtime import broadcast_if_small
 
 FIRST_WORDS = 3
 FIELD = "<*>"
+#: Share of a document's words in lines of one other document that makes it a copy of that one.
+COPIED = 0.8
 #: Shorter lines recur by chance and stay.
 LEAST_WORDS = 4
 #: Lines with fewer constant words than ``LONG_WORDS`` must recur in ``LEAST_DOCUMENTS``, others in two.
@@ -47,7 +49,8 @@ def _words(line: Column) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """``document, at, words, leaf, line, fixed`` of every line that is long enough.
 
-    ``fixed`` is the number of words without digits.
+    ``words`` are hashes, which take less room than text; ``fixed`` is the
+    number of words without digits.
     """
     lines = documents.where("text is not null").select(
         row_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("at", "text")
@@ -57,7 +60,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     lines = lines.select("document", "at", "text", _words(fields).alias("words")).where(F.size("words") >= LEAST_WORDS)
     lines = lines.withColumn("fixed", F.size(F.array_remove("words", FIELD)))
     words = F.when(F.col("fixed") >= LEAST_WORDS, F.col("words")).otherwise(_words(F.col("text")))
-    lines = lines.select("document", "at", "fixed", words.alias("words"))
+    lines = lines.select("document", "at", "fixed", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", 1, FIRST_WORDS)).alias("leaf")
     return lines.select("*", leaf, F.xxhash64("words").alias("line"))
 
@@ -67,9 +70,10 @@ def _templates(lines: DataFrame) -> DataFrame:
     lines = lines.where(F.col("fixed") >= LEAST_WORDS)
     distinct = stored(lines.groupBy("leaf", "line").agg(F.first("words").alias("words")), "leaf-lines")
     leaves = distinct.groupBy("leaf").agg(F.count("*").alias("lines")).where("lines > 1").select("leaf")
-    first = F.size(F.array_remove(F.slice("words", 1, FIRST_WORDS), FIELD)).alias("first")
+    field = F.xxhash64(F.lit(FIELD))
+    first = F.size(F.array_remove(F.slice("words", 1, FIRST_WORDS), field)).alias("first")
     words = distinct.join(leaves, "leaf").select("leaf", "line", first, F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
-    words = words.where((F.col("place") >= FIRST_WORDS) & (F.col("word") != FIELD))
+    words = words.where((F.col("place") >= FIRST_WORDS) & (F.col("word") != field))
     shared = words.groupBy("leaf", "place", "word").agg(F.count("*").alias("n")).where("n > 1")
     words = words.join(broadcast_if_small(stored(shared, "shared-words")), ["leaf", "place", "word"])
     common = F.sort_array(F.collect_list(F.struct("n", "place", "word")), asc=False).alias("common")
@@ -83,37 +87,45 @@ def _templates(lines: DataFrame) -> DataFrame:
     return found.where(F.col("constants") >= LEAST_WORDS)
 
 
-def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, leave_copies: bool = False) -> DataFrame:
     """``document, places``: the numbers of the lines to drop from each document, from 0."""
-    lines = _lines(documents)
-    narrow = stored(lines.select("document", "at", "leaf", "line", "fixed"), "lines")
+    lines = stored(_lines(documents), "lines")
+    narrow = lines.drop("words")
     least = F.when(F.col("fixed") >= LONG_WORDS, min(2, least_documents)).otherwise(least_documents)
     spread = lambda rows, by: rows.groupBy(by, "document").agg(F.max("fixed").alias("fixed")).groupBy(by).agg(
         F.count("*").alias("documents"), F.min("document").alias("first"), F.max("fixed").alias("fixed")
     ).where(F.col("documents") >= least)
     leaves = stored(spread(narrow, "leaf").select("leaf"), "leaves")
     templates = stored(_templates(lines.join(broadcast_if_small(leaves), "leaf")), "templates")
-    narrow = narrow.join(broadcast_if_small(leaves), "leaf").join(broadcast_if_small(templates), "line", "left")
-    narrow = stored(
-        narrow.select("document", "at", F.coalesce("template", "line").alias("template"), F.coalesce("constants", "fixed").alias("fixed")), "templated"
+    shared = narrow.join(broadcast_if_small(leaves), "leaf").join(broadcast_if_small(templates), "line", "left")
+    shared = stored(
+        shared.select("document", "at", F.coalesce("template", "line").alias("template"), F.coalesce("constants", "fixed").alias("fixed")), "templated"
     )
-    recurring = spread(narrow, "template").select("template", "first")
-    dropped = narrow.join(broadcast_if_small(stored(recurring, "recurring")), "template").where("document != first")
+    recurring = spread(shared, "template").select("template", "first")
+    dropped = shared.join(broadcast_if_small(stored(recurring, "recurring")), "template").where("document != first")
+    if leave_copies:
+        size = narrow.groupBy("document").agg(F.sum("fixed").alias("size"))
+        copied = dropped.groupBy("document", "first").agg(F.sum("fixed").alias("copied")).groupBy("document").agg(F.max("copied").alias("copied"))
+        copies = copied.join(size, "document").where(F.col("copied") >= COPIED * F.col("size")).select("document")
+        dropped = dropped.join(broadcast_if_small(stored(copies, "copies")), "document", "left_anti")
     return dropped.groupBy("document").agg(F.collect_set("at").alias("places"))
 
 
-def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, leave_copies: bool = False) -> DataFrame:
     """``documents`` without the lines whose template recurs across documents.
 
     Templates of ``LONG_WORDS`` constant words recur from the second document
     on, shorter ones from ``least_documents``.
     The document with the smallest id keeps its lines, so of many copies one
-    stays whole.  All columns stay, with ``text`` shortened and
+    stays whole.  With ``leave_copies``, a document that has ``COPIED`` of its
+    words from lines of one other document keeps them too: removing near
+    copies is left to a later step, which would not know them by the few lines
+    that differ.  All columns stay, with ``text`` shortened and
     ``dropped_lines`` added.  Lines end at line feeds; lines of fewer than
     ``LEAST_WORDS`` words, and null and empty texts, stay as they are.  Rows
     that repeat an id and text count as one document and lose the same lines.
     """
-    drops = broadcast_if_small(stored(recurring_lines(documents, least_documents), "drops"))
+    drops = broadcast_if_small(stored(recurring_lines(documents, least_documents, leave_copies), "drops"))
     drops = drops.select(F.col("document").alias("_document"), F.col("places").alias("_places"))
     joined = documents.join(drops, row_key() == F.col("_document"), "left")
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_places", at))

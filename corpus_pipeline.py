@@ -29,8 +29,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that recur across documents, and documents that had no others."""
-    shorter = line_templates.drop_recurring_lines(docs)
+    """Drop lines that recur across documents, and documents that had no others.
+
+    Near copies of another document stay whole, so that the next stage knows them.
+    """
+    shorter = line_templates.drop_recurring_lines(docs, leave_copies=True)
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
         shorter = shorter.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))

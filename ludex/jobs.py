@@ -8,6 +8,8 @@ published; the others return a lazy DataFrame for the caller to act on.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ from ludex.plans import (
     csv_catalog,
     history,
     identity,
+    market,
     marts,
     models,
     publishing,
     stored_history,
 )
-from ludex.runtime import output_root, shared_frame
+from ludex.runtime import input_signature, output_root, shared_frame
 from ludex.sources import tables, text_feeds
 
 
@@ -53,6 +56,20 @@ def clean_catalog_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_inputs(spark: SparkSession, tables_dir: str) -> str:
+    """A name for the state of the raw tables and of the cleaning rules."""
+    state = (STATE_VERSION, input_signature(spark, _inputs(tables_dir, "listing_rows", "feed_files")))
+    return hashlib.sha1(repr(state).encode("utf-8")).hexdigest()[:16]
+
+
+def stored_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored clean table; stored first if there is none for the raw tables as they are now."""
+    inputs = clean_inputs(spark, tables_dir)
+    if not publishing.clean_table_is_of(spark, tables_dir, inputs):
+        publishing.publish_clean_table(spark, tables_dir, clean_catalog_plan(spark, tables_dir), inputs=inputs)
+    return publishing.read_clean_table(spark, tables_dir)
+
+
 def _feed_decisions(spark: SparkSession, tables_dir: str):
     records, feeds = cleaning.listing_records(tables.listing_rows(spark, tables_dir), tables.feed_files(spark, tables_dir))
     return cleaning.feed_decisions(feeds, records)
@@ -114,7 +131,8 @@ def text_records_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the clean catalogue from split-field feeds and publish it."""
-    stored = publishing.publish_clean_table(spark, tables_dir, clean_catalog_plan(spark, tables_dir))
+    clean, inputs = clean_catalog_plan(spark, tables_dir), clean_inputs(spark, tables_dir)
+    stored = publishing.publish_clean_table(spark, tables_dir, clean, inputs=inputs)
     return stored.select(*cleaning.CLEAN_COLUMNS, *cleaning.LINEAGE_COLUMNS)
 
 
@@ -187,35 +205,48 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_games(
     spark: SparkSession, tables_dir: str, max_price: float | None = None, name_contains: str | None = None, limit: int = 50
 ) -> DataFrame:
-    return adhoc.search_games(clean_catalog_plan(spark, tables_dir), max_price, name_contains, limit)
+    return adhoc.search_games(stored_catalog(spark, tables_dir), max_price, name_contains, limit)
 
 
 def pricing_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.pricing_by_month(clean_catalog_plan(spark, tables_dir))
+    return adhoc.pricing_by_month(stored_catalog(spark, tables_dir))
 
 
 def pricing_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.pricing_by_season(clean_catalog_plan(spark, tables_dir))
+    return adhoc.pricing_by_season(stored_catalog(spark, tables_dir))
 
 
 def price_vs_review_ratio(spark: SparkSession, tables_dir: str, limit: int = 2000) -> DataFrame:
-    return adhoc.price_vs_review_ratio(clean_catalog_plan(spark, tables_dir), limit)
+    return adhoc.price_vs_review_ratio(stored_catalog(spark, tables_dir), limit)
 
 
 def reviews_by_genre(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
-    return adhoc.reviews_by_genre(clean_catalog_plan(spark, tables_dir), top_n)
+    return adhoc.reviews_by_genre(stored_catalog(spark, tables_dir), top_n)
 
 
 def reviews_by_publisher(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
-    return adhoc.reviews_by_publisher(clean_catalog_plan(spark, tables_dir), top_n)
+    return adhoc.reviews_by_publisher(stored_catalog(spark, tables_dir), top_n)
 
 
 def free_vs_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adhoc.free_vs_paid(clean_catalog_plan(spark, tables_dir))
+    return adhoc.free_vs_paid(stored_catalog(spark, tables_dir))
 
 
 def avg_price_by_genre(spark: SparkSession, tables_dir: str, top_n: int = 25) -> DataFrame:
-    return adhoc.avg_price_by_genre(clean_catalog_plan(spark, tables_dir), top_n)
+    return adhoc.avg_price_by_genre(stored_catalog(spark, tables_dir), top_n)
+
+
+def publish_dashboard_data(
+    spark: SparkSession,
+    tables_dir: str,
+    max_price: float | None = None,
+    name_contains: str | None = None,
+    search_limit: int = 50,
+    scatter_limit: int = 2000,
+    top_n: int = 25,
+) -> DataFrame:
+    """Answer all ad-hoc queries from the stored clean table and publish them together."""
+    return publishing.publish_dashboard_data(spark, tables_dir, max_price, name_contains, search_limit, scatter_limit, top_n)
 
 
 # ---------------------------------------------------------------- models
@@ -237,6 +268,10 @@ def owners_range_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.owners_range_predictor(clean_catalog_plan(spark, tables_dir))
 
 
+def price_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.price_recommendation(clean_catalog_plan(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 
@@ -472,6 +507,30 @@ def genre_review_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.genre_review_trend(clean_catalog_plan(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- the market over time
+
+
+def catalog_state_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.catalog_state_by_month(all_cleaned_rows(spark, tables_dir))
+
+
+def price_cut_review_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_cut_review_response(all_cleaned_rows(spark, tables_dir))
+
+
+def owner_range_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose owner range fell while their reviews grew; publishes how many each feed has of those compared."""
+    compared = market.owner_range_comparisons(listings_plan(spark, tables_dir)).persist()
+    counts = compared.groupBy("feed_id").agg(F.count("*").alias("compared"), F.count_if("doubtful").alias("returned"))
+    publishing.publish_table(spark, tables_dir, "owner_range_checks", counts)
+    return compared.where("doubtful").drop("doubtful")
+
+
+def publisher_catalog_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listings = all_cleaned_rows(spark, tables_dir)
+    return market.publisher_catalog_overlap(listings, identity.resolve_game_identity(listings))
+
+
 # ---------------------------------------------------------------- feed audits
 
 

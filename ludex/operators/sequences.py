@@ -36,11 +36,13 @@ def with_previous(
     lag_cols: Sequence[str] = (),
     last_non_null: Sequence[str] = (),
     running_sum: str | None = None,
+    lead_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Add, per row, values from earlier rows of the same key in ``order``:
+    """Add, per row, values from other rows of the same key in ``order``:
 
     * ``_prev_<c>`` for each of ``lag_cols``: the previous row's value, and
       ``_has_prev`` (false for a key's first row);
+    * ``_next_<c>`` for each of ``lead_cols``: the next row's value;
     * ``_last_<c>`` for each of ``last_non_null``: the latest non-null value
       among strictly earlier rows (null if none);
     * ``_run_<c>`` for ``running_sum``: the sum of the column over the rows up
@@ -53,7 +55,7 @@ def with_previous(
     if small:
         # The sample held every row, so the whole input is small: one window
         # per key is enough.
-        return _whole_key(df, key, order, lag_cols, last_non_null, running_sum)
+        return _whole_key(df, key, order, lag_cols, last_non_null, running_sum, lead_cols)
     ranged = df.withColumn("_pid", bucket)
     local = Window.partitionBy("_pid", key).orderBy(*order)
     before = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +64,9 @@ def with_previous(
     cols = {"_pos": F.row_number().over(local)}
     for c in lag_cols:
         cols[f"_lag_{c}"] = F.lag(c).over(local)
+    for c in lead_cols:
+        cols[f"_lead_{c}"] = F.lead(c).over(local)
+        cols[f"_part_first_{c}"] = F.first(c).over(local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     for c in last_non_null:
         cols[f"_loc_last_{c}"] = F.last(c, ignorenulls=True).over(before)
         cols[f"_part_last_{c}"] = F.last(c, ignorenulls=True).over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -71,9 +76,10 @@ def with_previous(
     cols["_part_rows"] = F.count(F.lit(1)).over(whole)
     local_rows = ranged.withColumns(cols)
 
-    # One summary row per (partition, key): its last row's values and totals.
+    # One summary row per (partition, key): its last row's values, its first row's and totals.
     summary_cols = [F.col("_pid"), F.col(key)]
     summary_cols += [F.col(c).alias(f"_end_{c}") for c in lag_cols]
+    summary_cols += [F.col(f"_part_first_{c}").alias(f"_begin_{c}") for c in lead_cols]
     summary_cols += [F.col(f"_part_last_{c}").alias(f"_end_last_{c}") for c in last_non_null]
     if running_sum:
         summary_cols.append(F.col(f"_part_sum_{running_sum}").alias("_end_sum"))
@@ -83,6 +89,8 @@ def with_previous(
     carry = {"_carry_has": F.lag("_pid").over(chain).isNotNull()}
     for c in lag_cols:
         carry[f"_carry_{c}"] = F.lag(f"_end_{c}").over(chain)
+    for c in lead_cols:
+        carry[f"_carry_next_{c}"] = F.lead(f"_begin_{c}").over(chain)
     for c in last_non_null:
         carry[f"_carry_last_{c}"] = F.last(f"_end_last_{c}", ignorenulls=True).over(earlier)
     if running_sum:
@@ -94,19 +102,23 @@ def with_previous(
     final = {"_has_prev": F.when(first, F.col("_carry_has")).otherwise(F.lit(True))}
     for c in lag_cols:
         final[f"_prev_{c}"] = F.when(first, F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}"))
+    for c in lead_cols:
+        final[f"_next_{c}"] = F.when(F.col("_pos") == F.col("_part_rows"), F.col(f"_carry_next_{c}")).otherwise(F.col(f"_lead_{c}"))
     for c in last_non_null:
         final[f"_last_{c}"] = F.coalesce(F.col(f"_loc_last_{c}"), F.col(f"_carry_last_{c}"))
     if running_sum:
         final[f"_run_{running_sum}"] = F.col(f"_loc_run_{running_sum}") + F.col("_carry_sum")
-    drop = [c for c in out.columns if c.startswith(("_lag_", "_loc_", "_part_", "_carry_", "_end_"))] + ["_pid", "_pos"]
+    drop = [c for c in out.columns if c.startswith(("_lag_", "_lead_", "_loc_", "_part_", "_carry_", "_end_"))] + ["_pid", "_pos"]
     return out.withColumns(final).drop(*drop)
 
 
-def _whole_key(df, key, order, lag_cols, last_non_null, running_sum):
+def _whole_key(df, key, order, lag_cols, last_non_null, running_sum, lead_cols):
     w = Window.partitionBy(key).orderBy(*order)
     cols = {"_has_prev": F.lag(F.lit(1)).over(w).isNotNull()}
     for c in lag_cols:
         cols[f"_prev_{c}"] = F.lag(c).over(w)
+    for c in lead_cols:
+        cols[f"_next_{c}"] = F.lead(c).over(w)
     for c in last_non_null:
         cols[f"_last_{c}"] = F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     if running_sum:

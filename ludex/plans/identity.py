@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.runtime import ensure_checkpoint_dir
+from ludex.operators.components import connected_components
 
 
 def match_key(name: F.Column) -> F.Column:
@@ -25,48 +25,17 @@ def near_duplicate_titles(clean: DataFrame) -> DataFrame:
 def resolve_game_identity(listings: DataFrame) -> DataFrame:
     """Connected components of titles linked through shared app ids.
 
-    The graph has titles and app ids as vertices and one edge per distinct
-    (title, app id) listing pair.  Components are found by min-label
-    propagation on DataFrames: each title takes the smallest label among its
-    app ids and each app id the smallest among its titles, until nothing
-    changes.  Every round is two joins and two map-side combined
-    aggregations over the edge list; lineage is cut with a reliable
-    checkpoint each round so long chains never build deep plans.
+    An app id links all its titles to the smallest of them, so only titles are
+    left to connect.
     """
-    spark = listings.sparkSession
-    ensure_checkpoint_dir(spark)
     app = F.regexp_replace(F.coalesce(F.col("app_id"), F.lit("")), r"(?U)^\s+|\s+$", "")
-    edges = (
-        listings.select("Name", app.alias("app"))
-        .where(F.col("app").rlike(r"^[0-9]+$"))
-        .distinct()
-        .checkpoint()
-    )
-    titles = listings.select("Name").distinct()
-    labels = titles.select("Name", F.col("Name").alias("label")).checkpoint()
-    while True:
-        app_labels = edges.join(labels, "Name").groupBy("app").agg(F.min("label").alias("app_label"))
-        proposed = edges.join(app_labels, "app").groupBy("Name").agg(F.min("app_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "Name", "left")
-            .select("Name", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "Name").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("names"))
-    apps = edges.join(labels, "Name").groupBy("label").agg(F.count_distinct("app").alias("app_ids"))
-    return (
-        labels.join(sizes, "label")
-        .join(apps, "label", "left")
-        .select(
-            "Name",
-            F.col("label").alias("game_key"),
-            F.col("names").cast("long"),
-            F.coalesce("app_ids", F.lit(0)).cast("long").alias("app_ids"),
-        )
+    edges = listings.select("Name", app.alias("app")).where(F.col("app").rlike(r"^[0-9]+$")).distinct()
+    edges = edges.join(edges.groupBy("app").agg(F.min("Name").alias("first")), "app")
+    components, _ = connected_components(edges.select("Name", "first"))
+    titles = listings.select("Name").distinct().join(components.select(F.col("id").alias("Name"), "component"), "Name", "left")
+    titles = titles.select("Name", F.coalesce("component", "Name").alias("game_key"))
+    sizes = titles.groupBy("game_key").agg(F.count("*").alias("names"))
+    apps = edges.join(titles, "Name").groupBy("game_key").agg(F.count_distinct("app").alias("app_ids"))
+    return titles.join(sizes, "game_key").join(apps, "game_key", "left").select(
+        "Name", "game_key", "names", F.coalesce("app_ids", F.lit(0)).cast("long").alias("app_ids")
     )

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludex.plans import cleaning, marts
+from ludex.plans import adhoc, cleaning, marts
 from ludex.runtime import output_root
-from ludex.sources.publish import latest_version, publish, read_published
+from ludex.sources.publish import latest_version, new_version_name, publish, publish_together, read_published
 
 CLEAN_TABLE = "games_clean"
 ALL_FEEDS_TABLE = "games_clean_all_feeds"
@@ -85,14 +86,25 @@ def publish_table(spark: SparkSession, tables_dir: str, name: str, df: DataFrame
     return read_published(spark, target, "parquet", df.schema)
 
 
-def publish_clean_table(spark: SparkSession, tables_dir: str, clean: DataFrame, name: str = CLEAN_TABLE) -> DataFrame:
-    """Store the clean catalogue as Parquet (sorted in catalogue order) and read it back."""
+def publish_clean_table(
+    spark: SparkSession, tables_dir: str, clean: DataFrame, name: str = CLEAN_TABLE, inputs: str | None = None
+) -> DataFrame:
+    """Store the clean catalogue as Parquet (sorted in catalogue order) and read it back.
+
+    ``inputs`` names the state of the raw tables it was built from, for ``clean_table_is_of``.
+    """
     target = f"{output_root(spark, tables_dir)}/{name}"
     ordered = clean.select(*[f.name for f in CLEAN_SCHEMA.fields]).orderBy(*cleaning.catalogue_order())
-    publish(ordered, target, "parquet")
+    publish(ordered, target, "parquet", version_tag=inputs and f"{inputs}-{new_version_name()}")
     return read_published(spark, target, "parquet", CLEAN_SCHEMA)
 
 
+def clean_table_is_of(spark: SparkSession, tables_dir: str, inputs: str) -> bool:
+    """Whether the stored clean table was built from the raw tables in the state named ``inputs``."""
+    version = latest_version(spark, clean_table_path(spark, tables_dir))
+    return version is not None and version.rsplit("/", 1)[-1].startswith(f"v-{inputs}-")
+
+
 def read_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored clean table under its declared schema; fails if none is published.
 
@@ -211,3 +223,47 @@ def export_clean_csv(spark: SparkSession, tables_dir: str, clean: DataFrame) ->
     back = read_published(spark, target, "csv", schema)
     text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in cleaning.CLEAN_COLUMNS])
+
+
+DASHBOARD = "dashboard"
+
+
+def publish_dashboard_data(
+    spark: SparkSession,
+    tables_dir: str,
+    max_price: float | None = None,
+    name_contains: str | None = None,
+    search_limit: int = 50,
+    scatter_limit: int = 2000,
+    top_n: int = 25,
+) -> DataFrame:
+    """Answer the eight ad-hoc queries from the stored clean table and publish them together.
+
+    Each result is a folder of the dashboard's current version, its rows
+    numbered by ``position``.  Returns ``query, position, label`` of every
+    published row, the label being its first column.
+    """
+    clean = require_clean_columns(read_clean_table(spark, tables_dir), CLEAN_SCHEMA.names)
+    results = {
+        "search_games": adhoc.search_games(clean, max_price, name_contains, search_limit),
+        "pricing_by_month": adhoc.pricing_by_month(clean),
+        "pricing_by_season": adhoc.pricing_by_season(clean),
+        "price_vs_review_ratio": adhoc.price_vs_review_ratio(clean, scatter_limit),
+        "reviews_by_genre": adhoc.reviews_by_genre(clean, top_n),
+        "reviews_by_publisher": adhoc.reviews_by_publisher(clean, top_n),
+        "free_vs_paid": adhoc.free_vs_paid(clean),
+        "avg_price_by_genre": adhoc.avg_price_by_genre(clean, top_n),
+    }
+    # Every result is small by its limits, so one task can number its rows in order.
+    position = (F.monotonically_increasing_id() + 1).cast("int").alias("position")
+    numbered = {name: rows.coalesce(1).select(position, "*") for name, rows in results.items()}
+    target = f"{output_root(spark, tables_dir)}/{DASHBOARD}"
+    publish_together(numbered, target)
+    version = latest_version(spark, target)
+    labels = [
+        spark.read.schema(rows.schema).parquet(f"{version}/{name}").select(
+            F.lit(name).alias("query"), "position", F.col(rows.columns[1]).cast("string").alias("label")
+        )
+        for name, rows in numbered.items()
+    ]
+    return reduce(DataFrame.union, labels)

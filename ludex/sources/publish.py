@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -130,6 +131,18 @@ def publish(
     return path
 
 
+def publish_together(outputs: dict[str, DataFrame], target: str) -> None:
+    """Write several results as Parquet folders of one version of ``target``, made current together.
+
+    A failure before the last one is complete leaves all previous results current.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    version = new_version_name()
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(f"{target.rstrip('/')}/{version}/{item[0]}"), outputs.items()))
+    _point_to(spark, target, version)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     marker = _path(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -42,3 +44,19 @@ def test_owner_range_predictor_beats_majority_on_held_out_titles(spark, data_roo
     assert acc >= max(counts.values()) / len(rows)
     filled = jobs.owners_range_predictor(spark, tables_dir).where("filled_owners = 'Unknown'").count()
     assert filled == 0
+
+
+def test_recommended_prices_are_nearer_than_the_genre_median(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    clean = jobs.clean_catalog_plan(spark, tables_dir).where("Price > 0").select("Name", "Genres")
+    rows = jobs.price_recommendation(spark, tables_dir).where("Price > 0").join(clean, "Name").collect()
+    known = {}
+    for r in rows:
+        if not r.holdout:
+            known.setdefault(r.Genres.split(",")[0].strip(), []).append(r.Price)
+    every = statistics.median(p for prices in known.values() for p in prices)
+    median = {g: statistics.median(prices) for g, prices in known.items()}
+    held_out = [r for r in rows if r.holdout]
+    plain = sum(abs(math.log1p(r.Price) - math.log1p(median.get(r.Genres.split(",")[0].strip(), every))) for r in held_out)
+    assert len(held_out) > 500
+    assert sum(abs(math.log1p(r.Price) - math.log1p(r.recommended_price)) for r in held_out) < plain

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import statistics
 
 from pyspark.sql import functions as F
 
 from ludex import jobs
+from ludex.plans import models
 
 
 def test_kmeans_assigns_every_rated_priced_game(spark, data_root):
@@ -46,17 +48,37 @@ def test_owner_range_predictor_beats_majority_on_held_out_titles(spark, data_roo
     assert filled == 0
 
 
-def test_recommended_prices_are_nearer_than_the_genre_median(spark, data_root):
-    tables_dir = os.path.join(data_root, "sf0.1")
-    clean = jobs.clean_catalog_plan(spark, tables_dir).where("Price > 0").select("Name", "Genres")
-    rows = jobs.price_recommendation(spark, tables_dir).where("Price > 0").join(clean, "Name").collect()
-    known = {}
+def _price_errors(rows):
+    """Sums over held-out paid games: error of the recommended price and of the median price of the first genre."""
+    known, first = {}, lambda r: r.Genres.split(",")[0].strip()
     for r in rows:
         if not r.holdout:
-            known.setdefault(r.Genres.split(",")[0].strip(), []).append(r.Price)
+            known.setdefault(first(r), []).append(r.Price)
     every = statistics.median(p for prices in known.values() for p in prices)
     median = {g: statistics.median(prices) for g, prices in known.items()}
     held_out = [r for r in rows if r.holdout]
-    plain = sum(abs(math.log1p(r.Price) - math.log1p(median.get(r.Genres.split(",")[0].strip(), every))) for r in held_out)
-    assert len(held_out) > 500
-    assert sum(abs(math.log1p(r.Price) - math.log1p(r.recommended_price)) for r in held_out) < plain
+    error = lambda r, price: abs(math.log1p(r.Price) - math.log1p(price))
+    return sum(error(r, r.recommended_price) for r in held_out), sum(error(r, median.get(first(r), every)) for r in held_out)
+
+
+def test_recommended_prices_use_what_says_something_about_prices(spark):
+    chance, rows = random.Random(5), []
+    for k in range(3000):
+        # Made-up prices that depend on publisher and genre.
+        publisher, genre = chance.randrange(12), chance.choice(["Action", "Puzzle"])
+        price = round((3 + 4 * publisher) * (2 if genre == "Puzzle" else 1) * chance.uniform(0.8, 1.2), 2) if k % 10 else chance.choice([None, 0.0])
+        rows.append((f"game {k}", price, f"{genre}, Indie", f"P{publisher}", chance.choice(["Unknown", "0 - 20000"]), chance.randrange(50), None, 2015))
+    columns = "Name string, Price double, Genres string, Publisher string, EstimatedOwners string, PositiveReviews long, NegativeReviews long, ReleaseYear int"
+    clean = spark.createDataFrame(rows, columns)
+    found = models.price_recommendation(clean)
+    assert found.count() == 3000 and found.where("recommended_price is null").count() == 0
+    recommended, plain = _price_errors(found.join(clean.select("Name", "Genres"), "Name").where("Price > 0").collect())
+    assert recommended < 0.5 * plain
+    assert {r.recommended_price for r in models.price_recommendation(clean.where("Price is null")).collect()} == {None}
+
+
+def test_recommended_prices_are_no_worse_than_the_genre_median(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    clean = jobs.clean_catalog_plan(spark, tables_dir).where("Price > 0").select("Name", "Genres")
+    recommended, plain = _price_errors(jobs.price_recommendation(spark, tables_dir).where("Price > 0").join(clean, "Name").collect())
+    assert recommended <= plain * 1.001

@@ -35,7 +35,7 @@ from ludex.sources import tables, text_feeds
 # Layout version of incrementally maintained state (streams, merged tables).
 # State written under another version is never resumed; raising it starts
 # them afresh after a change to what they store.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def _inputs(tables_dir: str, *names: str) -> list[str]:

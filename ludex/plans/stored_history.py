@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ludex.plans.cleaning import CLEAN_COLUMNS, LINEAGE_COLUMNS
 from ludex.plans.history import catalog_history_scd2, merge_latest
+from ludex.sources.bucketed import read_buckets, replace_buckets, update_buckets
 from ludex.sources.publish import latest_version, publish, read_published
 
 _CURRENT_COLUMNS = [*CLEAN_COLUMNS, *LINEAGE_COLUMNS, "delivered_at", "loaded_at"]
@@ -54,14 +55,20 @@ def _feeds_path(target: str) -> str:
 
 
 def merge_current_catalog(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:
-    """Merge what is new in ``listings`` into the stored current-state catalogue and return it."""
+    """Merge what is new in ``listings`` into the stored current-state catalogue and return it.
+
+    The catalogue lies in buckets of titles, and only those with new listings are rewritten.
+    """
     fresh, afresh = _to_merge(spark, listings, target)
+    schema = listings.select(*_CURRENT_COLUMNS).schema
     if fresh is not None:
-        empty = spark.createDataFrame([], listings.select(*_CURRENT_COLUMNS).schema)
-        merged = merge_latest(empty if afresh else read_published(spark, target), fresh)
-        publish(merged.select(*_CURRENT_COLUMNS), target, "parquet")
+        fresh = fresh.select(*_CURRENT_COLUMNS)
+        if afresh:
+            replace_buckets(merge_latest(spark.createDataFrame([], schema), fresh), target, "Name")
+        else:
+            update_buckets(fresh, target, "Name", schema, merge_latest)
         publish(_fingerprints(listings), _feeds_path(target), "parquet")
-    return read_published(spark, target).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
+    return read_buckets(spark, target, schema).select(*CLEAN_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def merge_version_history(spark: SparkSession, listings: DataFrame, target: str) -> DataFrame:

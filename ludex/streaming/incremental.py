@@ -11,14 +11,14 @@ files and the stream's own checkpoint resumes where it stopped:
   a feed's decision is taken over the sum of all its partials, so it is
   revised as more of its records arrive;
 * ``known_feeds/batch=<id>``: the feeds whose ``feed_files`` row was there;
-* ``clean/v-batch-<id>``: the clean table after the batch, made current by
-  the version pointer (see ``ludex.sources.publish``).
+* ``clean``: the clean table in buckets of titles, of which a batch rewrites
+  those it touches (see ``ludex.sources.bucketed``).
 
 Records may land before their feed's row.  They wait in ``landed`` and are
 merged by the first batch that knows the feed, or at the end of a run that
 brought no new records.
 
-Normal batches upsert: the batch's cleaned records and the current table go
+Normal batches upsert: the batch's cleaned records and the buckets they fall in go
 through the same keep-first as the batch job, so a late record that comes
 earlier in delivery order replaces the kept one.  A batch that changes some
 feed's shift decision rebuilds the table from all landed records.  Repeated
@@ -40,7 +40,8 @@ from ludex.operators.headers import check_layouts, feed_layouts
 from ludex.plans import cleaning
 from ludex.plans.publishing import CLEAN_SCHEMA
 from ludex.runtime import BROADCAST_ROW_LIMIT
-from ludex.sources.publish import latest_version, publish, read_published, write_once
+from ludex.sources.bucketed import is_stored, read_buckets, replace_buckets, update_buckets
+from ludex.sources.publish import write_once
 from ludex.sources.tables import LISTING_ROWS_SCHEMA
 
 _STATE_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("loaded_at", T.TimestampType())])
@@ -131,11 +132,21 @@ class CatalogueUpdater:
         rows = self._read_dir(spark, self._landed(), upto, LISTING_ROWS_SCHEMA).drop("batch")
         return rows.join(feeds, "feed_id", "left_semi")
 
-    def _publish(self, table: DataFrame, version: str) -> None:
-        spark = table.sparkSession
-        publish(table.select(*_STATE_SCHEMA.names), self.clean_path(), "parquet", version_tag=version)
+    def _rebuild(self, records: DataFrame, version: str) -> None:
+        """Store the clean table of all ``records``."""
+        table = cleaning.first_listings(records).select(*_STATE_SCHEMA.names)
+        replace_buckets(table, self.clean_path(), "Name", version)
+        self._updated(table.sparkSession, version)
+
+    def _merge(self, records: DataFrame, version: str) -> None:
+        """Merge ``records`` into the stored clean table."""
+        fresh = records.where("Name != ''").select(*_STATE_SCHEMA.names)
+        update_buckets(fresh, self.clean_path(), "Name", _STATE_SCHEMA, cleaning.upsert_first, version)
+        self._updated(fresh.sparkSession, version)
+
+    def _updated(self, spark: SparkSession, version: str) -> None:
         if self.on_update is not None:
-            self.on_update(read_published(spark, self.clean_path(), "parquet", CLEAN_SCHEMA), version)
+            self.on_update(read_buckets(spark, self.clean_path(), _STATE_SCHEMA).select(*CLEAN_SCHEMA.names), version)
 
     def merge_waiting(self, spark: SparkSession) -> None:
         """Merge records whose feed became known after the last batch.
@@ -147,9 +158,7 @@ class CatalogueUpdater:
         if waiting is None:
             return
         decisions, n_feeds = self._decisions(spark, 2**62)
-        current = read_published(spark, self.clean_path(), "parquet", _STATE_SCHEMA)
-        fresh = cleaning.cleaned_records(waiting, decisions, n_feeds)
-        self._publish(cleaning.upsert_first(current, fresh), f"late-feeds-{uuid.uuid4().hex}")
+        self._merge(cleaning.cleaned_records(waiting, decisions, n_feeds), f"late-feeds-{uuid.uuid4().hex}")
 
     # Batch -------------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -179,16 +188,13 @@ class CatalogueUpdater:
             .limit(1)
             .count()
         )
-        previous = latest_version(spark, self.clean_path())
-        if flipped or previous is None:
+        version = f"batch-{batch_id:012d}"
+        if flipped or not is_stored(spark, self.clean_path()):
             landed = self._read_dir(spark, self._landed(), batch_id, LISTING_ROWS_SCHEMA).drop("batch")
-            table = cleaning.first_listings(cleaning.cleaned_records(landed, after, n_feeds))
+            self._rebuild(cleaning.cleaned_records(landed, after, n_feeds), version)
         else:
-            current = read_published(spark, self.clean_path(), "parquet", _STATE_SCHEMA)
             waiting = self._waiting(spark, batch_id - 1)
-            fresh = cleaning.cleaned_records(rows if waiting is None else rows.unionByName(waiting), after, n_feeds)
-            table = cleaning.upsert_first(current, fresh)
-        self._publish(table, f"batch-{batch_id:012d}")
+            self._merge(cleaning.cleaned_records(rows if waiting is None else rows.unionByName(waiting), after, n_feeds), version)
         write_once(self.feeds.select("feed_id"), f"{self._known()}/batch={batch_id}")
 
 
@@ -214,10 +220,10 @@ def run_incremental_clean(
         .start()
     )
     query.awaitTermination()
-    if latest_version(spark, updater.clean_path()) is None:
+    if not is_stored(spark, updater.clean_path()):
         return spark.createDataFrame([], CLEAN_SCHEMA)
     updater.merge_waiting(spark)
-    return read_published(spark, updater.clean_path(), "parquet", CLEAN_SCHEMA)
+    return read_buckets(spark, updater.clean_path(), _STATE_SCHEMA).select(*CLEAN_SCHEMA.names)
 
 
 __all__ = ["CatalogueUpdater", "run_incremental_clean", "listing_stream", "BROADCAST_ROW_LIMIT"]

@@ -1,7 +1,7 @@
 """The operators applied to whole tables of a corpus folder.
 
 Every function takes ``(spark, tables_dir)`` and returns a DataFrame over all
-rows of its table: ``documents``, ``embeddings`` or ``labels`` as Parquet.
+rows of its table: ``documents``, ``embeddings``, ``labels`` or ``pages`` as Parquet.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ from ludex.llm import (
     ngram_join,
     pieces,
     source_divergence,
+    warc,
     whitening,
 )
+from ludex.llm.storage import new_folder
 
 #: File of the SentencePiece model in the folder named by TOKENIZER_DIR.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -99,3 +101,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return neighbour_quality.score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), held_out)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written as archives, and the records read back from them."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    folder = new_folder(spark, "warc")
+    archives = warc.write_warc(warc.plan_revisits(pages), folder)
+    records = warc.read_warc(spark, archives, folder, payloads=False)
+    number = lambda urn: F.regexp_extract(urn, r"urn:page:(-?\d+)", 1).cast("bigint")
+    return records.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )

@@ -26,6 +26,8 @@ from ludex.llm.storage import stored
 
 SPLIT_BYTES = 32 << 20
 READ_BYTES = 1 << 18
+#: Of that, handed to the decoder at once; what a record leaves over stays buffered for the next.
+PIECE_BYTES = 1 << 14
 #: Smaller payloads are stored again rather than referred to.
 LEAST_REVISITED = 100
 MEMBER = b"\x1f\x8b\x08"
@@ -96,18 +98,31 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     return stored(columns.mapInArrow(write, "file string, bytes bigint"), "archives")
 
 
+class _Archive:
+    """An open archive.  The last read stays at hand, so that neighbouring records share it."""
+
+    def __init__(self, file):
+        self.file, self.start, self.data = file, 0, b""
+
+    def piece(self, at: int) -> bytes:
+        """Some bytes from offset ``at`` on; none at the end of the file."""
+        if not self.start <= at < self.start + len(self.data):
+            self.file.seek(at)
+            self.start, self.data = at, self.file.read(READ_BYTES)
+        return self.data[at - self.start : at - self.start + PIECE_BYTES]
+
+
 class _Member:
-    """Reads one gzip member of an open file from an offset on."""
+    """Reads one gzip member of an archive from an offset on."""
 
-    def __init__(self, file, offset: int):
-        self.file, self.unpack, self.end = file, zlib.decompressobj(31), offset
-        file.seek(offset)
+    def __init__(self, archive: _Archive, offset: int):
+        self.archive, self.unpack, self.end = archive, zlib.decompressobj(31), offset
         self.ready = b""
 
     def more(self) -> bool:
         """Decode some more; False at the member's end."""
         while not self.unpack.eof:
-            data = self.file.read(READ_BYTES)
+            data = self.archive.piece(self.end)
             if not data:
                 raise zlib.error("the member is cut off")
             got = self.unpack.decompress(data)
@@ -132,18 +147,17 @@ class _Member:
         return {k.strip().lower(): v.strip() for k, _, v in fields}
 
 
-def _next_member(file, start: int, end: int) -> int | None:
+def _next_member(archive: _Archive, start: int, end: int) -> int | None:
     """Offset of the first record that begins in [start, end)."""
     at, kept = start, b""
     while at - len(kept) < end:
-        file.seek(at)
-        data = file.read(READ_BYTES)
+        data = archive.piece(at)
         if not data:
             return None
         kept, base = kept + data, at - len(kept)
         found = kept.find(MEMBER)
         while found >= 0 and base + found < end:
-            if _Member(file, base + found).header() is not None:
+            if _Member(archive, base + found).header() is not None:
                 return base + found
             found = kept.find(MEMBER, found + 1)
         at += len(data)
@@ -153,12 +167,13 @@ def _next_member(file, start: int, end: int) -> int | None:
 
 def records_of_range(path: str, file, start: int, end: int) -> Iterator[tuple]:
     """All records that begin in [start, end) of an open archive, as ``RECORDS``."""
-    at = _next_member(file, start, end)
+    archive = _Archive(file)
+    at = _next_member(archive, start, end)
     while at is not None and at < end:
-        member = _Member(file, at)
+        member = _Member(archive, at)
         fields = member.header()
         if fields is None:  # damaged or not a record: go on at the next one
-            at = _next_member(file, at + 1, end)
+            at = _next_member(archive, at + 1, end)
             continue
         try:
             parts = [member.ready]
@@ -167,7 +182,7 @@ def records_of_range(path: str, file, start: int, end: int) -> Iterator[tuple]:
                 parts.append(member.ready)
                 member.ready = b""
         except zlib.error:
-            at = _next_member(file, at + 1, end)
+            at = _next_member(archive, at + 1, end)
             continue
         block = b"".join(parts)[: int(fields.get("content-length", 0))]
         head, _, payload = block.partition(b"\r\n\r\n") if "http" in fields.get("content-type", "") else (b"", b"", block)

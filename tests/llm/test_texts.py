@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -125,6 +127,24 @@ def test_archives_read_the_same_in_ranges_of_any_size(spark):
         assert r.refers_to == (f"<urn:page:{i % len(html)}>" if again else None)
 
 
+def test_archives_are_read_about_once():
+    class Counted(io.BytesIO):
+        taken = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.taken += len(data)
+            return data
+
+    chance = random.Random(4)
+    payloads = [bytes(chance.choices(range(256), k=chance.choice([20, 300, 90_000]))) for _ in range(300)]
+    data = b"".join(warc._record(i, None, p, hashlib.sha256(p).hexdigest(), None) for i, p in enumerate(payloads))
+    raw = Counted(data)
+    found = list(warc.records_of_range("x", raw, 0, len(data)))
+    assert [r[-1] for r in found] == payloads
+    assert raw.taken < 1.2 * len(data)
+
+
 def test_lines_with_changing_fields_are_dropped_from_all_but_one(spark):
     names = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn"]
     own = [" ".join(hashlib.sha256(b"%d" % i).hexdigest()[k : k + 5].translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(0, 40, 5)) for i in range(12)]

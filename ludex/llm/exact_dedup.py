@@ -4,8 +4,10 @@ A stream reads the corpus file by file.  Its keyed state lives on disk
 (RocksDB), never expires, and holds per content digest the largest document
 id, where that document's text can be read again (file and row), and how many
 documents had the digest.  Texts stay out of the state.  Where a digest was
-hit again, the full bytes of all its documents are compared, so texts that
-merely share a digest stay apart.
+hit again, the text that the state locates is compared byte by byte with those
+of all other documents with that digest.  If they agree, the state says which
+document stays and how many there are; texts that merely share a digest are
+grouped by their full content.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+#: Documents compared with one copy of the located text; more of them are spread over tasks.
+COMPARED_ROWS = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -99,17 +103,31 @@ def exact_duplicates(
     besides ``doc_id`` and ``text`` are ignored.
     """
     states = stored(digest_states(spark, path, digest, files_per_batch), "states")
-    hits = broadcast_if_small(states.where("copies > 1").select("digest", F.lit(True).alias("hit")))
-    rows = _keyed(spark.read.parquet(path), digest).join(hits, "digest", "left")
-    hit_text = F.when(F.col("hit"), F.col("text")).alias("text")
-    rows = stored(rows.select("doc_id", "locator", "digest", sha256(F.col("text")).alias("text_sha256"), hit_text), "members")
-    single = rows.where("text is null").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+    hits = states.where("copies > 1").select("digest", F.struct("doc_id", "locator").alias("keep"), "copies")
+    rows = _keyed(spark.read.parquet(path), digest).join(broadcast_if_small(hits), "digest", "left")
+    hit_text = F.when(F.col("copies").isNotNull(), F.col("text")).alias("text")
+    rows = stored(rows.select("doc_id", "locator", "digest", "keep", "copies", sha256(F.col("text")).alias("text_sha256"), hit_text), "members")
+
+    several = rows.where("copies is not null").withColumn("parts", F.ceil(F.col("copies") / COMPARED_ROWS))
+    located = several.where(F.col("locator") == F.col("keep.locator"))
+    part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+    located = located.select("digest", part, F.col("text").alias("located_text"))
+    others = several.select("digest", F.pmod(F.xxhash64("locator"), "parts").alias("part"), "text")
+    shared = stored(others.join(located, ["digest", "part"]).where("text != located_text").select("digest").distinct(), "shared-digests")
+
+    agreed = rows.join(broadcast_if_small(shared), "digest", "left_anti")
+    once = F.col("copies").isNull()
+    agreed = agreed.select(
+        "doc_id",
+        F.when(once, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).alias("group_size"),
+        (once | (F.col("locator") == F.col("keep.locator"))).alias("kept"),
+        "text_sha256",
     )
-    # The group key holds the whole text, so grouping compares full bytes.
-    several = rows.where("text is not null")
-    groups = several.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
-    joined = several.join(groups, ["digest", "text"]).select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("locator") == F.col("keep.locator")).alias("kept"), "text_sha256"
+    apart = several.join(broadcast_if_small(shared), "digest", "left_semi").select("digest", "text", "doc_id", "locator", "text_sha256")
+    groups = apart.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
+    return agreed.union(
+        apart.join(groups, ["digest", "text"]).select(
+            "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("locator") == F.col("keep.locator")).alias("kept"), "text_sha256"
+        )
     )
-    return single.union(joined)

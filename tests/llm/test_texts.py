@@ -45,7 +45,8 @@ def test_best_branches_of_a_reply_tree(spark):
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.substring(exact_dedup.sha256(text), 1, 1)])
-def test_exact_duplicates(spark, tmp_path, digest):
+def test_exact_duplicates(spark, tmp_path, monkeypatch, digest):
+    monkeypatch.setattr(exact_dedup, "COMPARED_ROWS", 2)
     texts = ["A b", "a B", "É", "é", "", None, " a b", "a b", "x", "x"] * 3 + ["alone"]
     rows = [(i if i != 3 else None, t, "other") for i, t in enumerate(texts)]
     for part in range(0, len(rows), 7):

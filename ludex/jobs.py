@@ -199,6 +199,12 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.export_clean_csv(spark, tables_dir, clean_catalog_plan(spark, tables_dir))
 
 
+def replace_redelivered_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct the stored clean table for files that partners delivered again; returns the affected titles."""
+    replaced = publishing.replaced_feeds(tables.feed_files(spark, tables_dir), tables.listing_rows(spark, tables_dir))
+    return publishing.replace_redelivered_feeds(spark, tables_dir, all_cleaned_rows(spark, tables_dir), replaced)
+
+
 # ---------------------------------------------------------------- ad-hoc queries
 
 
@@ -514,6 +520,10 @@ def catalog_state_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.catalog_state_by_month(all_cleaned_rows(spark, tables_dir))
 
 
+def price_index_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_index_by_month(all_cleaned_rows(spark, tables_dir))
+
+
 def price_cut_review_response(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_cut_review_response(all_cleaned_rows(spark, tables_dir))
 

@@ -24,6 +24,14 @@ def _exact_weighted_mean(value: Column, weight: Column) -> Column:
     return F.coalesce(round_half_even(exact, 2), round_half_even(F.sum(value * weight) / F.sum(weight), 2))
 
 
+def _monthly_prices(listings: DataFrame) -> DataFrame:
+    """``Name, month, until, Price``: a title's price at the end of ``month`` and of those up to ``until``, the next with a listing."""
+    month = F.trunc(utc_date(F.col("delivered_at")), "month")
+    monthly = keep_last(listings.withColumn("month", month), ["Name", "month"], record_order()).select("Name", "month", "Price")
+    # At most one row a month for any title.
+    return monthly.withColumn("until", F.lead("month").over(Window.partitionBy("Name").orderBy("month")))
+
+
 def catalog_state_by_month(listings: DataFrame) -> DataFrame:
     """The catalogue as it stood at the end of every month: titles, free and paid ones, and paid prices.
 
@@ -32,12 +40,9 @@ def catalog_state_by_month(listings: DataFrame) -> DataFrame:
     in the month of the next one, so a month costs a row for every price that
     occurs, not one for every title.
     """
-    month = F.trunc(utc_date(F.col("delivered_at")), "month")
-    monthly = keep_last(listings.withColumn("month", month), ["Name", "month"], record_order()).select("Name", "month", "Price")
-    # At most one row a month for any title.
-    until = F.lead("month").over(Window.partitionBy("Name").orderBy("month"))
+    monthly = _monthly_prices(listings)
     enters, leaves = F.struct("month", F.lit(1).alias("n")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("n"))
-    moves = monthly.withColumn("until", until).select("Price", F.explode(F.array(enters, leaves)).alias("move"))
+    moves = monthly.select("Price", F.explode(F.array(enters, leaves)).alias("move"))
     moves = moves.select("Price", "move.*").where("month is not null").groupBy("Price", "month").agg(F.sum("n").alias("n"))
 
     by_price = Window.partitionBy("Price").orderBy("month")
@@ -65,6 +70,33 @@ def catalog_state_by_month(listings: DataFrame) -> DataFrame:
     )
 
 
+def price_index_by_month(listings: DataFrame) -> DataFrame:
+    """Monthly price index of titles that have a price above 0 in both of two successive months.
+
+    Titles whose price stands from one month to the next are only counted,
+    through the months in which they begin and cease to be; only a new listing
+    adds a change of price.
+    """
+    by_name = Window.partitionBy("Name").orderBy("month")
+    prices = _monthly_prices(listings).withColumn("before", F.lag("Price").over(by_name))
+    paid, paid_before = F.col("Price") > 0, F.coalesce(F.col("before") > 0, F.lit(False))
+    change = F.when(paid & paid_before, F.log(F.col("Price") / F.col("before")))
+    moves = F.array(
+        F.struct("month", F.when(paid & paid_before, 1).otherwise(0).alias("n"), change.alias("change")),
+        F.struct(F.add_months("month", 1).alias("month"), F.when(paid & ~paid_before, 1).otherwise(0).alias("n"), F.lit(None).cast("double").alias("change")),
+        F.struct(F.col("until").alias("month"), F.when(paid, -1).otherwise(0).alias("n"), F.lit(None).cast("double").alias("change")),
+    )
+    moves = prices.select(F.explode(moves).alias("move")).select("move.*").where("month is not null")
+    moves = moves.groupBy("month").agg(F.sum("n").alias("n"), F.coalesce(F.sum("change"), F.lit(0.0)).alias("change"))
+    span = prices.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    # One row a month from here on.
+    upto = Window.partitionBy(F.lit(1)).orderBy("month")
+    rows = months.join(moves, "month", "left").select("month", "change", F.sum(F.coalesce("n", F.lit(0))).over(upto).alias("matched_titles"))
+    step = F.coalesce(F.try_divide("change", F.col("matched_titles").cast("double")), F.lit(0.0))
+    return rows.select("month", "matched_titles", (F.exp(F.sum(step).over(upto)) * 100).alias("price_index"))
+
+
 def _counted(listings: DataFrame) -> DataFrame:
     """Listings whose two review counts were numbers."""
     numbers = [coerce_double(F.col(f"raw_{c}")).isNotNull() for c in ("PositiveReviews", "NegativeReviews")]

@@ -24,6 +24,34 @@ SELECT s.month, CAST(count(*) AS BIGINT) AS titles, CAST(count(*) FILTER (WHERE
 FROM state s LEFT JOIN means USING (month) LEFT JOIN m USING (month) GROUP BY s.month"""
 )
 
+PRICE_INDEX_BY_MONTH_SQL = with_distinct(
+    f""", months AS (
+  SELECT CAST(m AS DATE) AS month FROM (SELECT unnest(generate_series(
+    date_trunc('month', min(delivered_at::TIMESTAMP)), date_trunc('month', max(delivered_at::TIMESTAMP)), INTERVAL 1 MONTH)) AS m FROM listings)),
+state AS (SELECT * FROM (
+  SELECT month, Name, Price, row_number() OVER (PARTITION BY month, Name ORDER BY {duckdb_sql._ORDER_DESC}) AS rn
+  FROM months JOIN listings ON delivered_at::TIMESTAMP < month + INTERVAL 1 MONTH) WHERE rn = 1),
+steps AS (
+  SELECT now.month, count(*) AS n, avg(ln(now.Price / before.Price)) AS step
+  FROM state now JOIN state before ON before.Name = now.Name AND before.month + INTERVAL 1 MONTH = now.month
+  WHERE now.Price > 0 AND before.Price > 0 GROUP BY now.month)
+SELECT month, CAST(coalesce(n, 0) AS BIGINT) AS matched_titles, 100 * exp(sum(coalesce(step, 0)) OVER (ORDER BY month)) AS price_index
+FROM months LEFT JOIN steps USING (month)"""
+)
+
+REPLACE_REDELIVERED_FEEDS_SQL = with_distinct(
+    f""", delivered AS (
+  SELECT feed_id, lead(feed_id) OVER (PARTITION BY file_name ORDER BY delivered_at, feed_id) IS NOT NULL AS replaced
+  FROM feed_files WHERE format = 'fields' AND feed_id IN (SELECT feed_id FROM listing_rows)),
+before AS (SELECT * FROM clean JOIN delivered USING (feed_id) WHERE replaced),
+after AS (SELECT * FROM (
+  SELECT l.*, row_number() OVER (PARTITION BY Name ORDER BY {duckdb_sql._ORDER}) AS rn
+  FROM listings l JOIN delivered d USING (feed_id) WHERE NOT replaced) WHERE rn = 1)
+SELECT b.Name, CASE WHEN a.Name IS NULL THEN 'removed' ELSE 'replaced' END AS action, b.feed_id AS old_feed_id, b.row_no AS old_row_no,
+  b.Price AS old_price, a.feed_id AS new_feed_id, a.row_no AS new_row_no, a.Price AS new_price
+FROM before b LEFT JOIN after a USING (Name)"""
+)
+
 PRICE_CUT_REVIEW_RESPONSE_SQL = with_distinct(
     f""", standing AS (SELECT * FROM (
   SELECT Name, delivered_at, Price, TotalReviews, row_number() OVER (PARTITION BY Name, delivered_at ORDER BY {duckdb_sql._ORDER_DESC}) AS rn
@@ -84,6 +112,8 @@ PUBLISH_DASHBOARD_DATA_SQL = "\nUNION ALL\n".join(
 
 # Query name -> statement.
 STATEMENTS = {
+    "price_index_by_month": PRICE_INDEX_BY_MONTH_SQL,
+    "replace_redelivered_feeds": REPLACE_REDELIVERED_FEEDS_SQL,
     "catalog_state_by_month": CATALOG_STATE_BY_MONTH_SQL,
     "price_cut_review_response": PRICE_CUT_REVIEW_RESPONSE_SQL,
     "owner_range_consistency": OWNER_RANGE_CONSISTENCY_SQL,

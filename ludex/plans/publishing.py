@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludex.plans import adhoc, cleaning, marts
-from ludex.runtime import output_root
+from ludex.runtime import broadcast_if_small, output_root
 from ludex.sources.publish import latest_version, new_version_name, publish, publish_together, read_published
 
 CLEAN_TABLE = "games_clean"
@@ -267,3 +267,37 @@ def publish_dashboard_data(
         for name, rows in numbered.items()
     ]
     return reduce(DataFrame.union, labels)
+
+
+REDELIVERY_REPORT = "replaced_feeds"
+
+
+def replaced_feeds(feed_files: DataFrame, listing_rows: DataFrame) -> DataFrame:
+    """``feed_id, replaced_by`` of split-field feeds whose file was delivered again, by the next delivery that has rows."""
+    feeds = feed_files.where("format = 'fields'").join(listing_rows.select("feed_id").distinct(), "feed_id", "left_semi")
+    following = F.lead("feed_id").over(Window.partitionBy("file_name").orderBy("delivered_at", "feed_id"))
+    return feeds.select("feed_id", following.alias("replaced_by")).where("replaced_by is not null")
+
+
+def replace_redelivered_feeds(spark: SparkSession, tables_dir: str, listings: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Withdraw replaced feeds' rows from the stored clean table and restore each title's next valid listing.
+
+    Publishes the corrected table if any title is affected, and which feeds
+    were replaced.  Returns one row for every affected title.  The corrected
+    table stands until the catalogue is built from the raw feeds again, which
+    keeps every title's first listing whatever feed it came from.
+    """
+    replaced = publish_table(spark, tables_dir, REDELIVERY_REPORT, replaced)
+    withdrawn = broadcast_if_small(replaced.select("feed_id"))
+    clean = read_clean_table(spark, tables_dir)
+    # Read from the version that is current now, also after a new one is published.
+    old = clean.join(withdrawn, "feed_id", "left_semi")
+    names = broadcast_if_small(old.select("Name"))
+    valid = listings.join(withdrawn, "feed_id", "left_anti").join(names, "Name", "left_semi")
+    new = cleaning.clean_catalog_from_records(valid).select(*clean.columns).persist()
+    if not old.isEmpty():
+        publish_clean_table(spark, tables_dir, clean.join(names, "Name", "left_anti").unionByName(new))
+    columns = lambda side, rows: rows.select("Name", *[F.col(c).alias(f"{side}_{n}") for c, n in (("feed_id", "feed_id"), ("row_no", "row_no"), ("Price", "price"))])
+    action = F.when(F.col("new_feed_id").isNull(), "removed").otherwise("replaced").alias("action")
+    report = columns("old", old).join(columns("new", new), "Name", "left")
+    return report.select("Name", action, "old_feed_id", "old_row_no", "old_price", "new_feed_id", "new_row_no", "new_price")

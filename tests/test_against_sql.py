@@ -14,7 +14,7 @@ STATEMENTS = duckdb_sql.STATEMENTS | market_sql.STATEMENTS
 # Statements whose jobs consume a stream or publish; compared like the others.
 NAMES = sorted(STATEMENTS)
 # Jobs that fail unless the clean table is stored.
-FROM_STORED_TABLE = {"publish_dashboard_data"}
+FROM_STORED_TABLE = {"publish_dashboard_data", "replace_redelivered_feeds"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -278,6 +278,13 @@ def price_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.price_recommendation(clean_catalog_plan(spark, tables_dir))
 
 
+def forecast_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast every title's reviews half a year ahead (published); returns the same for the half year gone by."""
+    proof, coming = models.forecast_reviews(listings_plan(spark, tables_dir))
+    publishing.publish_table(spark, tables_dir, "review_forecasts", coming)
+    return proof
+
+
 # ---------------------------------------------------------------- streams
 
 

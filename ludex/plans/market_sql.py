@@ -64,6 +64,16 @@ SELECT Name, delivered_at AS cut_at, old_price, Price AS new_price, rate AS revi
 FROM (SELECT *, lead(rate) OVER (PARTITION BY Name ORDER BY delivered_at) AS after FROM rated) WHERE Price < old_price"""
 )
 
+# What review forecasts are measured by: each title's last count before and after the cutoff.
+FORECAST_ACTUALS_SQL = with_distinct(
+    f""", counted AS (
+  SELECT *, delivered_at > (SELECT max(delivered_at) FROM listings) - INTERVAL 180 DAY AS later FROM listings WHERE {_COUNTED} AND TotalReviews >= 0),
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY Name, later ORDER BY {duckdb_sql._ORDER_DESC}) AS rn FROM counted) WHERE rn = 1)
+SELECT a.Name, a.delivered_at AS forecast_at, a.TotalReviews AS actual_reviews, b.TotalReviews AS last_reviews
+FROM latest a JOIN latest b USING (Name) WHERE a.later AND NOT b.later"""
+)
+
 OWNER_RANGE_CONSISTENCY_SQL = with_distinct(
     f""", counted AS (
   SELECT *, TRY_CAST(regexp_extract(EstimatedOwners, '^\\s*(\\d+)\\s*-\\s*(\\d+)\\s*$', 1) AS BIGINT) AS lo,

@@ -9,8 +9,10 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from compare import diff, duckdb_rows
 from ludex import jobs
 from ludex.plans import models
+from ludex.plans.market_sql import FORECAST_ACTUALS_SQL
 
 
 def test_kmeans_assigns_every_rated_priced_game(spark, data_root):
@@ -82,3 +84,14 @@ def test_recommended_prices_are_no_worse_than_the_genre_median(spark, data_root)
     clean = jobs.clean_catalog_plan(spark, tables_dir).where("Price > 0").select("Name", "Genres")
     recommended, plain = _price_errors(jobs.price_recommendation(spark, tables_dir).where("Price > 0").join(clean, "Name").collect())
     assert recommended <= plain * 1.001
+
+
+def test_forecast_beats_the_last_count(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.1")
+    found = jobs.forecast_reviews(spark, tables_dir).collect()
+    columns, rows = duckdb_rows(tables_dir, FORECAST_ACTUALS_SQL)
+    only_spark, only_sql, n_spark, n_sql = diff([tuple(r)[:4] for r in found], rows)
+    assert len(rows) > 300 and (n_spark, n_sql) == (0, 0), (only_spark, only_sql)
+    error = lambda r, forecast: abs(math.log1p(forecast) - math.log1p(r.actual_reviews))
+    assert all(r.predicted_reviews >= 0 for r in found)
+    assert sum(error(r, r.predicted_reviews) for r in found) < sum(error(r, r.last_reviews) for r in found)

@@ -42,6 +42,7 @@ def cluster(spark, monkeypatch):
 
 STORING_JOBS = [
     "avg_price_by_genre",
+    "build_review_marts",
 ]
 
 

@@ -43,6 +43,7 @@ def cluster(spark, monkeypatch):
 STORING_JOBS = [
     "avg_price_by_genre",
     "build_review_marts",
+    "build_pricing_marts",
 ]
 
 

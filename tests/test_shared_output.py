@@ -44,6 +44,7 @@ STORING_JOBS = [
     "avg_price_by_genre",
     "build_review_marts",
     "build_pricing_marts",
+    "clean_catalog",
 ]
 
 

@@ -45,6 +45,7 @@ STORING_JOBS = [
     "build_review_marts",
     "build_pricing_marts",
     "clean_catalog",
+    "catalog_history_scd2",
 ]
 
 

@@ -46,6 +46,7 @@ STORING_JOBS = [
     "build_pricing_marts",
     "clean_catalog",
     "catalog_history_scd2",
+    "build_segment_marts",
 ]
 
 

@@ -47,6 +47,7 @@ STORING_JOBS = [
     "clean_catalog",
     "catalog_history_scd2",
     "build_segment_marts",
+    "clean_catalog_all_feeds",
 ]
 
 

@@ -48,6 +48,7 @@ STORING_JOBS = [
     "catalog_history_scd2",
     "build_segment_marts",
     "clean_catalog_all_feeds",
+    "clean_csv_files",
 ]
 
 

@@ -49,6 +49,7 @@ STORING_JOBS = [
     "build_segment_marts",
     "clean_catalog_all_feeds",
     "clean_csv_files",
+    "current_catalog_latest",
 ]
 
 

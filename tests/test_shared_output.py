@@ -51,6 +51,7 @@ STORING_JOBS = [
     "clean_csv_files",
     "current_catalog_latest",
     "feed_row_count_check",
+    "export_clean_csv",
 ]
 
 

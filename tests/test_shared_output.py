@@ -52,6 +52,7 @@ STORING_JOBS = [
     "current_catalog_latest",
     "feed_row_count_check",
     "export_clean_csv",
+    "free_vs_paid",
 ]
 
 

@@ -53,6 +53,7 @@ STORING_JOBS = [
     "feed_row_count_check",
     "export_clean_csv",
     "free_vs_paid",
+    "incremental_clean_catalog",
 ]
 
 

@@ -54,6 +54,7 @@ STORING_JOBS = [
     "export_clean_csv",
     "free_vs_paid",
     "incremental_clean_catalog",
+    "forecast_reviews",
 ]
 
 

@@ -63,6 +63,7 @@ STORING_JOBS = [
     "mart_review_features",
     "mart_pricing_by_season",
     "price_vs_review_ratio",
+    "pricing_by_month",
 ]
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.llm.storage import new_folder, stored
+from ludex.llm.storage import stored
 from ludex.llm.words import mix, text_slices, word_hashes
 
 LARGEST_DISCOUNTED = 5
@@ -268,10 +268,8 @@ def katz_scores(documents: DataFrame, trained: Column) -> DataFrame:
     size = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
     bits = int(np.ceil(np.log2(max(size / RANGE_TOKENS, int(spark.conf.get("spark.sql.shuffle.partitions"))))))
 
-    folder = new_folder(spark, "ngram-counts")
     answers = _requests(blocks, bits).groupBy("kind", "range").applyInPandas(_add_up, ANSWER)
-    answers.write.partitionBy("kind").option("compression", "zstd").parquet(folder)
-    counts = spark.read.schema(ANSWER).parquet(folder)
+    counts = stored(answers, "ngram-counts", partition_by="kind")
     sums = [F.sum(F.get("statistics", F.lit(i))) for i in range(LARGEST_DISCOUNTED + 3)]
     model = Model({r[0]: list(r[1:]) for r in counts.groupBy("kind").agg(*sums).collect()}, texts)
 

@@ -7,13 +7,14 @@ import io
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ludex.llm import chat, exact_dedup, language_crf, line_templates, mixing, pieces, warc
-from ludex.llm.storage import new_folder
+from ludex.llm.storage import new_folder, stored
 
 
 def test_conversations_read_back_as_they_were(spark):
@@ -186,6 +187,18 @@ def test_which_lines_recur(spark):
     assert dropped == {(1, "passage")} | {(i, kind) for i in range(1, 12) for kind in ("one", "other")}
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}
+    before = files()
+    counts = stored(spark.range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    until = time.monotonic() + 20
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert counts.count() == 7
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": [500] * 40, "b": [30] * 30, "c": [7, 0, 900], None: [100] * 9}
     rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_n in sizes.items() for n in all_n)]

@@ -35,6 +35,9 @@ LEAST_DOCUMENTS = 10
 LEAST_CONSTANT = 0.6
 #: A word this much rarer than a line's least frequent necessary constant is a field.
 MAJORITY = 0.5
+#: Bits for each leaf in the filter of ``_in_leaves``, and the most of them in all (128 MB).
+LEAF_BITS = 16
+MOST_BITS = 1 << 30
 
 
 def row_key() -> Column:
@@ -65,6 +68,20 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.select("*", leaf, F.xxhash64("words").alias("line"))
 
 
+def _in_leaves(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The lines of ``leaves``, and a few others whose leaf falls on the same bit.
+
+    Every task gets the leaves as bits, which are far smaller than the leaves
+    themselves, so that no line has to be moved to be found in none of them.
+    """
+    cell = F.pmod("leaf", F.lit(min(LEAF_BITS * max(leaves.count(), 1), MOST_BITS)))
+    bucket, bit = F.bitmap_bucket_number(cell).alias("bucket"), F.bitmap_bit_position(cell)
+    bits = leaves.select(bucket, bit.alias("bit")).repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = lines.select("*", bucket).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(lines.columns)
+
+
 def _templates(lines: DataFrame) -> DataFrame:
     """``line, template, constants`` for lines that may share a template with others of their leaf."""
     lines = lines.where(F.col("fixed") >= LEAST_WORDS)
@@ -95,9 +112,11 @@ def recurring_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS
     spread = lambda rows, by: rows.groupBy(by, "document").agg(F.max("fixed").alias("fixed")).groupBy(by).agg(
         F.count("*").alias("documents"), F.min("document").alias("first"), F.max("fixed").alias("fixed")
     ).where(F.col("documents") >= least)
-    leaves = stored(spread(narrow, "leaf").select("leaf"), "leaves")
-    templates = stored(_templates(lines.join(broadcast_if_small(leaves), "leaf")), "templates")
-    shared = narrow.join(broadcast_if_small(leaves), "leaf").join(broadcast_if_small(templates), "line", "left")
+    several = lambda column: F.min(column) != F.max(column)
+    leaves = narrow.groupBy("leaf").agg(several(F.xxhash64("document")).alias("shared"), several("line").alias("varied"))
+    leaves = stored(leaves.where("shared").select("leaf", "varied"), "leaves")
+    templates = stored(_templates(_in_leaves(lines, leaves.where("varied"))), "templates")
+    shared = _in_leaves(narrow, leaves).join(broadcast_if_small(templates), "line", "left")
     shared = stored(
         shared.select("document", "at", F.coalesce("template", "line").alias("template"), F.coalesce("constants", "fixed").alias("fixed")), "templated"
     )

@@ -187,6 +187,28 @@ def test_which_lines_recur(spark):
     assert dropped == {(1, "passage")} | {(i, kind) for i in range(1, 12) for kind in ("one", "other")}
 
 
+def test_lines_are_not_moved_to_find_their_leaf(spark, monkeypatch):
+    plans, keep = {}, line_templates.stored
+
+    def stored(frame, name):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return keep(frame, name)
+
+    monkeypatch.setattr(line_templates, "stored", stored)
+    monkeypatch.setattr(line_templates, "broadcast_if_small", lambda frame: frame)  # as for many leaves
+    letters = lambda *key: hashlib.sha256(repr(key).encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop"))
+    alone = lambda i: "\n".join(" ".join(letters(i, k, j)[:6] for j in range(6)) for k in range(20))
+    texts = [(i, f"{alone(i)}\nRead more about {letters(i)[:6]} in our free weekly letter") for i in range(12)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.text for r in found} == {i: alone(i) if i else text for i, text in texts}
+    assert "SortMergeJoin" not in plans["leaf-lines"]
+
+
 def test_a_stored_step_leaves_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}

@@ -10,6 +10,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,17 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     assert counts.count() == 7
 
 
+def test_a_stored_step_gives_python_few_long_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["texts", "bytes"])
+
+    texts = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("x"), 1 << 19).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "texts long, bytes long"), "sizes").collect()
+    assert sum(r.texts for r in found) == 24
+    assert max(r.bytes for r in found) < 5 << 20
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": [500] * 40, "b": [30] * 30, "c": [7, 0, 900], None: [100] * 9}
     rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, all_n in sizes.items() for n in all_n)]
